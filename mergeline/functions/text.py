@@ -7,7 +7,9 @@ generation. Null in gives null out unless a docstring says otherwise.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -17,21 +19,38 @@ from pyspark.sql import functions as F
 ACCENTED_LOWER = "áàâãäéèêëíîïóôöúùûüýçčďěĺľňŕšťůž"
 UNACCENTED_LOWER = "aaaaaeeeeiiiooouuuuyccdellnrstuz"
 
-# Street-type abbreviations, applied in this order after title-casing. Each is
-# (regex, replacement). A word boundary is a change between a letter, digit or
-# underscore and any other character; accented letters count as letters.
+
+@dataclass(frozen=True)
+class StreetRule:
+    """Replace ``abbreviation`` by ``expansion`` where it starts a word and,
+    with ``whole_word``, also ends one. A word boundary is a change between a
+    letter, digit or underscore (accented letters count as letters) and any
+    other character. Matching is case-sensitive."""
+
+    abbreviation: str
+    expansion: str
+    whole_word: bool = True
+
+    def pattern(self) -> str:
+        body = rf"(?<!{_WORD}){re.escape(self.abbreviation)}"
+        return body + (rf"(?!{_WORD})" if self.whole_word else "")
+
+
 _WORD = r"[\p{L}\p{Nd}_]"
-STREET_ABBREVIATIONS: tuple[tuple[str, str], ...] = (
-    (rf"(?<!{_WORD})Bd(?!{_WORD})", "Boulevard"),
-    (rf"(?<!{_WORD})Bld(?!{_WORD})", "Boulevard"),
-    (rf"(?<!{_WORD})Av(?!{_WORD})", "Avenue"),
-    (rf"(?<!{_WORD})R\.", "Rue"),
+
+# Street-type abbreviations, applied in this order after title-casing.
+STREET_ABBREVIATIONS: tuple[StreetRule, ...] = (
+    StreetRule("Bd", "Boulevard"),
+    StreetRule("Bld", "Boulevard"),
+    StreetRule("Av", "Avenue"),
+    StreetRule("R.", "Rue", whole_word=False),
 )
 
 # Leading or trailing Unicode whitespace (spaces, tabs, newlines, no-break spaces).
 _OUTER_WHITESPACE = r"(?U)^\s+|\s+$"
-# A maximal run of letters, or a maximal run of anything else.
-_LETTER_OR_OTHER_RUN = r"\p{L}+|\P{L}+"
+# Private-use character placed, with a space, after every non-letter so that
+# initcap starts a new word there; removed again afterwards.
+_RUN_MARK = "\ue000"
 
 
 def _col(c: Column | str) -> Column:
@@ -59,11 +78,12 @@ def title_case(c: Column | str) -> Column:
 
     Any non-letter (hyphen, apostrophe, digit, space) ends a run, so
     ``aix-en-provence`` becomes ``Aix-En-Provence`` and ``221b`` becomes ``221B``.
-    Spark's ``initcap`` only restarts after spaces, hence the run split.
+    Spark's ``initcap`` only starts words after a space, so a marker and a
+    space are put after every non-letter, ``initcap`` runs, and the markers
+    are removed: three code-generated string passes, no per-row arrays.
     """
-    runs = F.regexp_extract_all(strip_outer_whitespace(c), F.lit(_LETTER_OR_OTHER_RUN), 0)
-    recased = F.transform(runs, lambda w: F.concat(F.upper(F.left(w, F.lit(1))), F.lower(F.substring(w, 2, 1 << 30))))
-    return F.array_join(recased, "")
+    marked = F.regexp_replace(strip_outer_whitespace(c), r"(\P{L})", "$1" + _RUN_MARK + " ")
+    return F.regexp_replace(F.initcap(marked), _RUN_MARK + " ", "")
 
 
 def upper_trimmed(c: Column | str) -> Column:
@@ -86,12 +106,20 @@ def fold_accents(
     return F.translate(_col(c), accented + accented.upper(), base + base.upper())
 
 
-def expand_street(
-    c: Column | str,
-    rules: Sequence[tuple[str, str]] = STREET_ABBREVIATIONS,
-) -> Column:
-    """Title-case a street line, then apply the abbreviation rules in order."""
-    out = title_case(c)
-    for pattern, replacement in rules:
-        out = F.regexp_replace(out, pattern, replacement)
-    return out
+def expand_street(c: Column | str, rules: Sequence[StreetRule] = STREET_ABBREVIATIONS) -> Column:
+    """Title-case a street line, then apply the abbreviation rules in order.
+
+    The rule regexes only run on lines that contain one of the abbreviations
+    as plain text; the title-cased line is one common subexpression.
+    """
+    titled = title_case(c)
+    expanded = titled
+    for rule in rules:
+        expanded = F.regexp_replace(expanded, rule.pattern(), rule.expansion)
+    if not rules:
+        return titled
+    mentions = None
+    for rule in rules:
+        has = F.contains(titled, F.lit(rule.abbreviation))
+        mentions = has if mentions is None else (mentions | has)
+    return F.when(mentions, expanded).otherwise(titled)

@@ -20,6 +20,7 @@ from mergeline.functions.dates import DATE_FORMATS, as_of_date, iso_date, parse_
 from mergeline.functions.json_arrays import decode_json_array, title_case_array
 from mergeline.functions.text import (
     STREET_ABBREVIATIONS,
+    StreetRule,
     blank_to_null,
     expand_street,
     fold_accents,
@@ -87,7 +88,7 @@ def fold_status_accents(raw: DataFrame) -> DataFrame:
     return raw.select("record_id", fold_accents("status").alias("status_folded"))
 
 
-def expand_street_lines(raw: DataFrame, rules: Sequence[tuple[str, str]] = STREET_ABBREVIATIONS) -> DataFrame:
+def expand_street_lines(raw: DataFrame, rules: Sequence[StreetRule] = STREET_ABBREVIATIONS) -> DataFrame:
     """Street lines title-cased with street-type abbreviations spelled out."""
     return raw.select("record_id", expand_street("line", rules).alias("line"))
 
@@ -148,7 +149,7 @@ def clean_patients(raw: DataFrame, formats: Sequence[str] = DATE_FORMATS) -> Dat
 def clean_addresses(
     raw: DataFrame,
     formats: Sequence[str] = DATE_FORMATS,
-    rules: Sequence[tuple[str, str]] = STREET_ABBREVIATIONS,
+    rules: Sequence[StreetRule] = STREET_ABBREVIATIONS,
 ) -> DataFrame:
     """Cleanse every address row; row count unchanged, repeats kept."""
     return raw.select(

@@ -27,7 +27,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from mergeline.functions.dates import DATE_FORMATS
-from mergeline.functions.text import STREET_ABBREVIATIONS
+from mergeline.functions.text import STREET_ABBREVIATIONS, StreetRule, blank_to_null, strip_spaces
 from mergeline.operators import chains, cleanse, history, identity
 from mergeline.operators.fhir import DEFAULT_IDENTIFIER_SYSTEM, DEFAULT_OPTOUT_URL, patient_json
 from mergeline.operators.ranking import HOT_GROUP_ROWS, hot_groups
@@ -49,27 +49,26 @@ class RegistrySettings:
     identifier_system: str = DEFAULT_IDENTIFIER_SYSTEM
     optout_url: str = DEFAULT_OPTOUT_URL
     date_formats: tuple[str, ...] = DATE_FORMATS
-    street_rules: tuple[tuple[str, str], ...] = STREET_ABBREVIATIONS
+    street_rules: tuple[StreetRule, ...] = STREET_ABBREVIATIONS
     follow_chains: bool = False
     hot_group_rows: int | None = HOT_GROUP_ROWS
 
 
 def keep_rows_of(rows: DataFrame, persons: DataFrame, key: str = "master_id",
-                 hot_group_rows: int | None = HOT_GROUP_ROWS) -> DataFrame:
+                 hot_keys: DataFrame | None = None) -> DataFrame:
     """The rows whose ``key`` is a person, skew-safe.
 
     A placeholder id can hold a large share of child rows without being a
     person. Shuffling those rows for the semi-join would land them all in one
-    task, so hot keys that are not persons are first dropped map-side with a
-    broadcast anti-join. The hot-key table is bounded by rows / hot_group_rows.
+    task, so the ``hot_keys`` that are not persons are first dropped map-side
+    with a broadcast anti-join. ``hot_keys`` must be small (see
+    :meth:`Registry.hot_address_masters`).
     """
     people = persons.select(key)
-    if hot_group_rows is not None:
-        hot = hot_groups(rows.select(key).filter(F.col(key).isNotNull()), [key], hot_group_rows)
-        if not hot.isEmpty():
-            hot_people = people.join(F.broadcast(hot), key, "left_semi")
-            hot_strangers = hot.join(F.broadcast(hot_people), key, "left_anti")
-            rows = rows.join(F.broadcast(hot_strangers), key, "left_anti")
+    if hot_keys is not None:
+        hot_people = people.join(F.broadcast(hot_keys), key, "left_semi")
+        strangers = hot_keys.join(F.broadcast(hot_people), key, "left_anti")
+        rows = rows.join(F.broadcast(strangers), key, "left_anti")
     return rows.join(people, key, "left_semi")
 
 
@@ -134,11 +133,29 @@ class Registry:
     def addresses_labelled(self) -> DataFrame:
         return history.label_current(self.addresses_kept, hot_group_rows=self.settings.hot_group_rows)
 
+    @cached_property
+    def hot_address_masters(self) -> DataFrame | None:
+        """Masters of the ids holding more than ``hot_group_rows`` address
+        rows, or None when there are none.
+
+        Found from a one-column scan of the raw ids, counted with map-side
+        combining, then mapped through the crosswalk. The result has at most
+        rows / hot_group_rows entries, so it may be broadcast.
+        """
+        threshold = self.settings.hot_group_rows
+        if threshold is None:
+            return None
+        ids = self.feeds.addresses.select(blank_to_null(strip_spaces("record_id")).alias("record_id"))
+        hot_ids = hot_groups(ids.filter(F.col("record_id").isNotNull()), ["record_id"], threshold)
+        if hot_ids.isEmpty():
+            return None
+        return identity.resolve_master_id(hot_ids, self.edges).select("master_id").distinct()
+
     @cached_property
     def person_addresses_kept(self) -> DataFrame:
         """Kept address rows of persons only; other masters never reach the
         per-person steps."""
-        rows = keep_rows_of(self.addresses_resolved, self.persons, hot_group_rows=self.settings.hot_group_rows)
+        rows = keep_rows_of(self.addresses_resolved, self.persons, hot_keys=self.hot_address_masters)
         return history.dedup_open_periods(rows)
 
     @cached_property
