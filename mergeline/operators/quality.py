@@ -235,13 +235,13 @@ def document_invariants(docs: DataFrame) -> DataFrame:
     checks = [
         _violation(
             "usual_identifier",
-            F.coalesce((F.size(usual) != 1) | (usual[0]["value"] != d["id"]), F.lit(True)),
+            F.coalesce((F.size(usual) != 1) | (F.get(usual, 0)["value"] != d["id"]), F.lit(True)),
             F.lit(None),
         ),
         _violation(
             "official_name",
             F.coalesce(
-                (F.size(F.filter(names, lambda x: x["use"] == "official")) != 1) | (names[0]["use"] != "official"),
+                (F.size(F.filter(names, lambda x: x["use"] == "official")) != 1) | (F.get(names, 0)["use"] != "official"),
                 F.lit(True),
             ),
             F.lit(None),
@@ -250,7 +250,7 @@ def document_invariants(docs: DataFrame) -> DataFrame:
         _violation(
             "one_home",
             addresses.isNotNull()
-            & F.coalesce((F.size(homes) != 1) | (addresses[0]["use"] != "home"), F.lit(True)),
+            & F.coalesce((F.size(homes) != 1) | (F.get(addresses, 0)["use"] != "home"), F.lit(True)),
             F.lit(None),
         ),
         _violation(

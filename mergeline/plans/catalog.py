@@ -18,10 +18,13 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from mergeline.operators import chains, cleanse, history, identity, quality, sketches
+from mergeline.operators import chains, cleanse, history, identity, matching, quality, sketches
 from mergeline.operators.fhir import fhir_extension, fhir_identifiers, fhir_names
+from mergeline.plans import incremental
 from mergeline.plans.registry import Registry, RegistrySettings
-from mergeline.sources.tables import ADDRESSES, IDENTIFIERS, OPTOUTS, PATIENTS, read_feeds, read_table
+from mergeline.session import fresh_work_path
+from mergeline.streaming import jobs
+from mergeline.sources.tables import ADDRESSES, IDENTIFIERS, OPTOUTS, PATIENTS, REVIEWS, read_feeds, read_table
 
 REPORT_AS_OF = date(2025, 1, 1)
 REPORT_IDENTIFIER_SYSTEM = "urn:test:patient-id"
@@ -300,3 +303,72 @@ def hot_ids(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def sample_documents(spark: SparkSession, base_dir: str) -> DataFrame:
     return sketches.sample_documents(registry(spark, base_dir).documents, 0.01, 0)
+
+
+# Matching -------------------------------------------------------------------
+def duplicate_candidates(spark: SparkSession, base_dir: str) -> DataFrame:
+    return matching.duplicate_candidates(registry(spark, base_dir).persons)
+
+
+def match_scores(spark: SparkSession, base_dir: str) -> DataFrame:
+    reg = registry(spark, base_dir)
+    return matching.match_scores(reg.patients_clean, reg.persons, read_table(spark, base_dir, REVIEWS))
+
+
+# Incremental publishing -------------------------------------------------------
+# Two load cutoffs on received_at for the incremental reports.
+REPORT_CUTOFF_BEFORE = "2023-12-31 23:59:59"
+REPORT_CUTOFF_AFTER = "2025-06-30 23:59:59"
+
+
+def changed_documents(spark: SparkSession, base_dir: str) -> DataFrame:
+    feeds = read_feeds(spark, base_dir)
+    return incremental.changed_documents(
+        incremental.documents_at(feeds, REPORT_CUTOFF_BEFORE, REPORT_SETTINGS),
+        incremental.documents_at(feeds, REPORT_CUTOFF_AFTER, REPORT_SETTINGS),
+    )
+
+
+def registry_upsert(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Publish the registry as of the first cutoff into a new document table,
+    then upsert it to the second cutoff; returns the table's content."""
+    feeds = read_feeds(spark, base_dir)
+    path = fresh_work_path(spark, "documents")
+    incremental.upsert_registry(spark, feeds, path, REPORT_SETTINGS, REPORT_CUTOFF_BEFORE)
+    return incremental.upsert_registry(spark, feeds, path, REPORT_SETTINGS, REPORT_CUTOFF_AFTER)
+
+
+# Streaming ------------------------------------------------------------------
+def _stream_run(spark: SparkSession, label: str) -> jobs.StreamRun:
+    return jobs.StreamRun(
+        checkpoint=fresh_work_path(spark, f"{label}-checkpoint"),
+        output=fresh_work_path(spark, label),
+    )
+
+
+def _feed(spark: SparkSession, base_dir: str, table: str) -> DataFrame:
+    return jobs.feed_stream(spark, base_dir, table, file_glob=f"{table}.parquet")
+
+
+def streaming_latest_optout(spark: SparkSession, base_dir: str) -> DataFrame:
+    edges = identity.retired_crosswalk(read_table(spark, base_dir, IDENTIFIERS))
+    table = jobs.run_latest_optout(_feed(spark, base_dir, OPTOUTS), edges, _stream_run(spark, "latest-optout"))
+    return table.current(spark)
+
+
+def streaming_current_address(spark: SparkSession, base_dir: str) -> DataFrame:
+    edges = identity.retired_crosswalk(read_table(spark, base_dir, IDENTIFIERS))
+    table = jobs.run_current_address(_feed(spark, base_dir, ADDRESSES), edges, _stream_run(spark, "current-address"))
+    return jobs.current_address_view(table, spark)
+
+
+def daily_arrivals(spark: SparkSession, base_dir: str) -> DataFrame:
+    feeds = {t: _feed(spark, base_dir, t) for t in (PATIENTS, IDENTIFIERS, ADDRESSES, OPTOUTS)}
+    return jobs.run_daily_arrivals(feeds, _stream_run(spark, "daily-arrivals")).current(spark)
+
+
+def streaming_registry(spark: SparkSession, base_dir: str) -> DataFrame:
+    feeds = {t: _feed(spark, base_dir, t) for t in (PATIENTS, IDENTIFIERS, ADDRESSES, OPTOUTS)}
+    run = _stream_run(spark, "registry-documents")
+    landing = fresh_work_path(spark, "registry-landing")
+    return jobs.run_registry(spark, feeds, run, landing, REPORT_SETTINGS).current(spark)
