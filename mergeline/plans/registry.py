@@ -23,7 +23,7 @@ from dataclasses import dataclass
 from datetime import date
 from functools import cached_property
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mergeline.functions.dates import DATE_FORMATS
@@ -31,8 +31,9 @@ from mergeline.functions.text import STREET_ABBREVIATIONS, StreetRule, blank_to_
 from mergeline.operators import chains, cleanse, history, identity
 from mergeline.operators.fhir import DEFAULT_IDENTIFIER_SYSTEM, DEFAULT_OPTOUT_URL, patient_json
 from mergeline.operators.ranking import HOT_GROUP_ROWS, hot_groups
+from mergeline.sources.csv_extracts import read_csv_extract
 from mergeline.sources.ndjson import publish_lines
-from mergeline.sources.tables import Feeds
+from mergeline.sources.tables import ADDRESSES, FEED_SCHEMAS, IDENTIFIERS, OPTOUTS, PATIENTS, Feeds
 
 
 @dataclass(frozen=True)
@@ -213,3 +214,41 @@ class Registry:
         for p in parts[1:]:
             out = out.unionByName(p)
         return out
+
+
+@dataclass(frozen=True)
+class ExtractPaths:
+    """Locations of the four comma-separated extracts of one registry run."""
+
+    patients: str
+    identifiers: str
+    addresses: str
+    optouts: str
+
+
+def read_extracts(spark: SparkSession, paths: ExtractPaths, *, multi_line: bool = True) -> Feeds:
+    """The four extracts read with their declared all-string schemas."""
+    return Feeds(
+        read_csv_extract(spark, paths.patients, FEED_SCHEMAS[PATIENTS], multi_line=multi_line),
+        read_csv_extract(spark, paths.identifiers, FEED_SCHEMAS[IDENTIFIERS], multi_line=multi_line),
+        read_csv_extract(spark, paths.addresses, FEED_SCHEMAS[ADDRESSES], multi_line=multi_line),
+        read_csv_extract(spark, paths.optouts, FEED_SCHEMAS[OPTOUTS], multi_line=multi_line),
+    )
+
+
+def run_registry(
+    spark: SparkSession,
+    paths: ExtractPaths,
+    output: str,
+    settings: RegistrySettings | None = None,
+) -> list[tuple[str, int]]:
+    """The registry job: read the extracts, cleanse, resolve and merge,
+    build histories, publish one document per person at ``output``.
+
+    The previous content of ``output`` is replaced atomically; a run stopped
+    part-way leaves it untouched, and running again publishes a complete
+    set. Returns the stage counts ``[(stage, n_rows), ...]``.
+    """
+    registry = Registry(read_extracts(spark, paths), settings)
+    registry.publish(output)
+    return [(r["stage"], r["n_rows"]) for r in registry.stage_counts().collect()]
