@@ -15,11 +15,19 @@ explicitly), and date shapes are checked with full-match regexes before
 
 from __future__ import annotations
 
+import re
+
 from mergeline.functions.codes import GENDER_CODES, OPT_OUT_FALSE, OPT_OUT_TRUE
 from mergeline.functions.dates import DATE_FORMATS
 from mergeline.functions.text import ACCENTED_LOWER, UNACCENTED_LOWER
 
-from mergeline.plans.catalog import REPORT_AS_OF, REPORT_IDENTIFIER_SYSTEM, REPORT_OPTOUT_URL
+from mergeline.plans.catalog import (
+    REPORT_AS_OF,
+    REPORT_CUTOFF_AFTER,
+    REPORT_CUTOFF_BEFORE,
+    REPORT_IDENTIFIER_SYSTEM,
+    REPORT_OPTOUT_URL,
+)
 
 # Unicode White_Space, spelled out for RE2.
 _WS = r"[\t\n\x{0B}\f\r \x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]"
@@ -146,11 +154,11 @@ _CTES: dict[str, tuple[tuple[str, ...], str]] = {
         FROM patients_clean p LEFT JOIN crosswalk c ON p.record_id = c.retired_id"""),
     "survivors": (("patients_resolved",), """
         SELECT * FROM patients_resolved WHERE record_id IS NOT NULL AND record_id = master_id"""),
-    "known_ids": (("patients_resolved",), """
+    "ids_per_master": (("patients_resolved",), """
         SELECT master_id,
                list_sort(list_distinct(list(record_id) FILTER (WHERE record_id IS NOT NULL))) AS ids
         FROM patients_resolved WHERE master_id IS NOT NULL GROUP BY master_id"""),
-    "persons": (("survivors", "known_ids"), """
+    "persons": (("survivors", "ids_per_master"), """
         SELECT s.master_id, s.birth_name, s.usual_name, s.given_names, s.birth_date, s.gender,
                s.death_date, s.valid_until,
                list_concat([s.master_id], list_filter(k.ids, lambda x: x <> s.master_id)) AS known_ids
@@ -161,7 +169,7 @@ _CTES: dict[str, tuple[tuple[str, ...], str]] = {
                            gender ASC NULLS LAST, death_date ASC NULLS LAST,
                            valid_until ASC NULLS LAST) AS rn
               FROM survivors) s
-        JOIN known_ids k ON s.master_id = k.master_id
+        JOIN ids_per_master k ON s.master_id = k.master_id
         WHERE s.rn = 1"""),
     "addresses_clean": ((), f"""
         SELECT {nn(strip('record_id'))} AS record_id,
@@ -216,22 +224,98 @@ _CTES: dict[str, tuple[tuple[str, ...], str]] = {
 }
 
 
-def _with(needed: tuple[str, ...], body: str) -> str:
+_CTES.update({
+    "latest_flags": (("persons", "latest_optouts"), """
+        SELECT p.master_id, l.opted_out
+        FROM persons p LEFT JOIN latest_optouts l ON p.master_id = l.master_id"""),
+    "documents": (("persons", "person_addresses", "latest_flags"), f"""
+        SELECT p.master_id,
+               json_merge_patch('{{}}', to_json(struct_pack(
+                   resourceType := 'Patient',
+                   id := p.master_id,
+                   identifier := list_transform(p.known_ids, lambda x: struct_pack(
+                       system := '{REPORT_IDENTIFIER_SYSTEM}',
+                       use := CASE WHEN x = p.master_id THEN 'usual' ELSE 'old' END,
+                       value := x)),
+                   active := (p.valid_until IS NULL OR p.valid_until >= DATE '{REPORT_AS_OF}'),
+                   name := list_transform(
+                       CASE WHEN p.usual_name IS NULL
+                            THEN [struct_pack(use := 'official', family := p.birth_name, given := p.given_names)]
+                            ELSE [struct_pack(use := 'official', family := p.birth_name, given := p.given_names),
+                                  struct_pack(use := 'usual', family := p.usual_name, given := p.given_names)] END,
+                       lambda n: json_merge_patch('{{}}', to_json(n))),
+                   gender := p.gender,
+                   birthDate := {iso('p.birth_date')},
+                   deceasedDateTime := {iso('p.death_date')},
+                   address := list_transform(a.addresses, lambda e: json_merge_patch('{{}}', to_json(e))),
+                   extension := CASE WHEN f.opted_out IS NOT NULL
+                                     THEN [struct_pack(url := '{REPORT_OPTOUT_URL}', valueBoolean := f.opted_out)] END
+               )))::VARCHAR AS patient_fhir
+        FROM persons p
+        LEFT JOIN person_addresses a ON p.master_id = a.master_id
+        LEFT JOIN latest_flags f ON p.master_id = f.master_id"""),
+})
+
+# Retirement chains walked to their end; a walk that revisits an id stops.
+_CHAIN_WALK = """
+walk(start_id, cur, hops, visited) AS (
+    SELECT retired_id, successor_id, 1, [retired_id] FROM crosswalk
+    UNION ALL
+    SELECT w.start_id, c.successor_id, w.hops + 1, list_append(w.visited, w.cur)
+    FROM walk w JOIN crosswalk c ON w.cur = c.retired_id
+    WHERE NOT list_contains(w.visited, w.cur)
+)"""
+
+_CHAIN_ENDS = """
+    SELECT start_id AS retired_id,
+           CASE WHEN cur IN (SELECT retired_id FROM crosswalk) THEN NULL ELSE cur END AS final_id,
+           CASE WHEN cur IN (SELECT retired_id FROM crosswalk) THEN NULL ELSE hops END::BIGINT AS hops,
+           cur IN (SELECT retired_id FROM crosswalk) AS endless
+    FROM (SELECT *, row_number() OVER (PARTITION BY start_id ORDER BY hops DESC) AS rn FROM walk)
+    WHERE rn = 1"""
+
+
+def _cte_text(
+    needed: tuple[str, ...],
+    overrides: dict[str, tuple[tuple[str, ...], str]] | None = None,
+    suffix: str = "",
+    sources: dict[str, str] | None = None,
+) -> list[str]:
+    """CTE definitions for ``needed`` and their dependencies, in order.
+
+    ``overrides`` replaces definitions; ``suffix`` renames every CTE so two
+    variants can live in one statement; ``sources`` replaces table names
+    (for instance by a filtered subquery).
+    """
+    defs = {**_CTES, **(overrides or {})}
     order: list[str] = []
 
     def visit(name: str) -> None:
         if name in order:
             return
-        for dep in _CTES[name][0]:
+        for dep in defs[name][0]:
             visit(dep)
         order.append(name)
 
     for n in needed:
         visit(n)
-    if not order:
+    out = []
+    for n in order:
+        body = defs[n][1]
+        for table, replacement in (sources or {}).items():
+            body = re.sub(rf"\bFROM {table}\b", f"FROM {replacement}", body)
+        if suffix:
+            for other in order:
+                body = re.sub(rf"\b{other}\b", f"{other}{suffix}", body)
+        out.append(f"{n}{suffix} AS ({body}\n)")
+    return out
+
+
+def _with(needed: tuple[str, ...], body: str, overrides=None) -> str:
+    ctes = _cte_text(needed, overrides)
+    if not ctes:
         return body.strip()
-    ctes = ",\n".join(f"{n} AS ({_CTES[n][1]}\n)" for n in order)
-    return f"WITH {ctes}\n{body.strip()}"
+    return "WITH " + ",\n".join(ctes) + "\n" + body.strip()
 
 
 TRIM_COLUMNS_SQL = f"""
@@ -281,12 +365,12 @@ DEDUP_ROWS_SQL = _with(("optouts_clean",), "SELECT DISTINCT * FROM optouts_clean
 RETIRED_CROSSWALK_SQL = _with(("crosswalk",), "SELECT * FROM crosswalk")
 RESOLVE_MASTER_ID_SQL = _with(("addresses_resolved",), "SELECT * FROM addresses_resolved")
 SURVIVING_ROWS_SQL = _with(("survivors",), "SELECT * FROM survivors")
-COLLECT_KNOWN_IDS_SQL = _with(("known_ids",), """
+COLLECT_KNOWN_IDS_SQL = _with(("ids_per_master",), """
 SELECT master_id,
        CASE WHEN list_contains(ids, master_id)
             THEN list_concat([master_id], list_filter(ids, lambda x: x <> master_id))
             ELSE ids END AS known_ids
-FROM known_ids""")
+FROM ids_per_master""")
 MERGE_RECORDS_SQL = _with(("persons",), "SELECT * FROM persons")
 DISTINCT_PATIENTS_SQL = _with(("persons",), """
 SELECT master_id, birth_name, array_to_string(known_ids, ',') AS known_ids FROM persons""")
@@ -458,6 +542,122 @@ GROUP BY ALL""",
 LOST_ROWS_SQL = LOST_ROWS_SQL.replace("\n, lost AS", ",\nlost AS", 1)
 
 
+
+def _recursive(ctes: list[str], body: str) -> str:
+    return "WITH RECURSIVE " + ",\n".join(ctes) + "\n" + body.strip()
+
+
+FOLLOW_ID_CHAINS_SQL = _recursive(_cte_text(("crosswalk",)) + [_CHAIN_WALK.strip()], _CHAIN_ENDS)
+
+_CHAIN_END_EDGES = {"crosswalk": ((), """
+        SELECT retired_id, final_id AS successor_id FROM chain_ends WHERE NOT endless""")}
+MULTI_HOP_REGISTRY_SQL = _recursive(
+    _cte_text(("crosswalk",), suffix="_hop")
+    + [_CHAIN_WALK.replace("crosswalk", "crosswalk_hop").strip(),
+       "chain_ends AS (" + _CHAIN_ENDS.replace("crosswalk", "crosswalk_hop") + "\n)"]
+    + _cte_text(("documents",), overrides=_CHAIN_END_EDGES),
+    "SELECT master_id, patient_fhir FROM documents",
+)
+
+ID_CLUSTERS_SQL = _recursive(
+    _cte_text(("retirements",)) + [f"""
+nodes AS (
+    SELECT DISTINCT id AS node FROM (
+        SELECT {nn(strip('record_id'))} AS id FROM id_registry
+        UNION ALL SELECT {nn(strip('successor_id'))} FROM id_registry)
+    WHERE id IS NOT NULL)""", """
+links AS (
+    SELECT retired_id AS u, successor_id AS v FROM retirements
+    WHERE retired_id IS NOT NULL AND successor_id IS NOT NULL
+    UNION
+    SELECT successor_id, retired_id FROM retirements
+    WHERE retired_id IS NOT NULL AND successor_id IS NOT NULL)""", """
+reach(node, other) AS (
+    SELECT node, node FROM nodes
+    UNION
+    SELECT r.node, l.v FROM reach r JOIN links l ON r.other = l.u)"""],
+    """
+SELECT node AS record_id, min(other) AS cluster_id, count(DISTINCT other) AS cluster_size
+FROM reach GROUP BY node""",
+)
+
+FHIR_PATIENT_JSON_SQL = _with(("documents",), "SELECT master_id, patient_fhir FROM documents")
+NDJSON_SINK_SQL = _with(("documents",), "SELECT patient_fhir AS value FROM documents")
+
+REGISTRY_TOTALS_SQL = _with(("persons", "person_addresses", "latest_flags"), f"""
+SELECT measure, n FROM (
+    SELECT count(*)::BIGINT AS documents,
+           (count(*) FILTER (WHERE p.valid_until IS NULL OR p.valid_until >= DATE '{REPORT_AS_OF}'))::BIGINT AS active,
+           count(*)::BIGINT AS identifiers_usual,
+           sum(len(p.known_ids) - 1)::BIGINT AS identifiers_old,
+           count(p.usual_name)::BIGINT AS names_usual,
+           (count(*) FILTER (WHERE p.gender = 'male'))::BIGINT AS gender_male,
+           (count(*) FILTER (WHERE p.gender = 'female'))::BIGINT AS gender_female,
+           (count(*) FILTER (WHERE p.gender = 'unknown'))::BIGINT AS gender_unknown,
+           count(p.birth_date)::BIGINT AS birth_dates,
+           count(p.death_date)::BIGINT AS deaths,
+           count(a.addresses)::BIGINT AS addresses_home,
+           coalesce(sum(len(a.addresses) - 1), 0)::BIGINT AS addresses_old,
+           (count(*) FILTER (WHERE f.opted_out))::BIGINT AS optout_true,
+           (count(*) FILTER (WHERE NOT f.opted_out))::BIGINT AS optout_false
+    FROM persons p
+    LEFT JOIN person_addresses a ON p.master_id = a.master_id
+    LEFT JOIN latest_flags f ON p.master_id = f.master_id
+) UNPIVOT (n FOR measure IN (documents, active, identifiers_usual, identifiers_old, names_usual,
+                             gender_male, gender_female, gender_unknown, birth_dates, deaths,
+                             addresses_home, addresses_old, optout_true, optout_false))""")
+
+DUPLICATE_CANDIDATES_SQL = _with(("persons",), """
+, keyed AS (
+    SELECT master_id, birth_name, birth_date, given_names[1] AS first_given FROM persons
+    WHERE birth_name IS NOT NULL AND birth_date IS NOT NULL AND given_names[1] IS NOT NULL)
+SELECT a.master_id AS left_id, b.master_id AS right_id
+FROM keyed a JOIN keyed b
+  ON a.birth_name = b.birth_name AND a.birth_date = b.birth_date AND a.first_given = b.first_given
+ AND a.master_id < b.master_id""").replace("\n, keyed AS", ",\nkeyed AS", 1)
+
+STREAMING_CURRENT_ADDRESS_SQL = _with(("addresses_labelled",), """
+SELECT master_id, line, postal_code, city, country, start_date, end_date, end_date IS NULL AS is_open
+FROM addresses_labelled WHERE rank = 1""")
+
+DAILY_ARRIVALS_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{src}' AS source, received_at::DATE AS day, count(*) AS n_rows FROM {table} GROUP BY 2"
+    for src, table, _ in _DATE_COLUMN_SOURCES
+)
+
+CSV_SCAN_SQL = """
+SELECT nullif(record_id, '') AS record_id, nullif(line, '') AS line, nullif(postal_code, '') AS postal_code,
+       nullif(city, '') AS city, nullif(country, '') AS country, nullif(address_type, '') AS address_type,
+       nullif(start_date, '') AS start_date, nullif(end_date, '') AS end_date
+FROM address_rows"""
+
+
+def _as_of_cutoff(cutoff: str) -> dict[str, str]:
+    return {
+        t: f"(SELECT * FROM {t} WHERE received_at <= TIMESTAMP '{cutoff}') AS {t}"
+        for t in ("patient_rows", "id_registry", "address_rows", "research_optouts")
+    }
+
+
+def _documents_at(cutoff: str, suffix: str) -> list[str]:
+    return _cte_text(("documents",), suffix=suffix, sources=_as_of_cutoff(cutoff))
+
+
+REGISTRY_UPSERT_SQL = "WITH " + ",\n".join(_documents_at(REPORT_CUTOFF_AFTER, "_after")) + """
+SELECT master_id, patient_fhir FROM documents_after"""
+
+CHANGED_DOCUMENTS_SQL = "WITH " + ",\n".join(
+    _documents_at(REPORT_CUTOFF_BEFORE, "_before") + _documents_at(REPORT_CUTOFF_AFTER, "_after")
+) + """
+SELECT coalesce(a.master_id, b.master_id) AS master_id,
+       CASE WHEN b.master_id IS NULL THEN 'added'
+            WHEN a.master_id IS NULL THEN 'removed'
+            ELSE 'changed' END AS change,
+       a.patient_fhir
+FROM documents_after a FULL OUTER JOIN documents_before b ON a.master_id = b.master_id
+WHERE a.patient_fhir IS DISTINCT FROM b.patient_fhir"""
+
+
 def oracle_queries() -> dict[str, str]:
     """Report name to DuckDB SQL."""
     return {
@@ -510,4 +710,20 @@ def oracle_queries() -> dict[str, str]:
         "anomaly_counts": ANOMALY_COUNTS_SQL,
         "hot_ids": HOT_IDS_SQL,
         "lost_rows": LOST_ROWS_SQL,
+        "follow_id_chains": FOLLOW_ID_CHAINS_SQL,
+        "id_clusters": ID_CLUSTERS_SQL,
+        "fhir_patient_json": FHIR_PATIENT_JSON_SQL,
+        "patient_registry": FHIR_PATIENT_JSON_SQL,
+        "registry_restart": FHIR_PATIENT_JSON_SQL,
+        "streaming_registry": FHIR_PATIENT_JSON_SQL,
+        "ndjson_sink": NDJSON_SINK_SQL,
+        "multi_hop_registry": MULTI_HOP_REGISTRY_SQL,
+        "registry_totals": REGISTRY_TOTALS_SQL,
+        "duplicate_candidates": DUPLICATE_CANDIDATES_SQL,
+        "streaming_latest_optout": LATEST_PER_KEY_SQL,
+        "streaming_current_address": STREAMING_CURRENT_ADDRESS_SQL,
+        "daily_arrivals": DAILY_ARRIVALS_SQL,
+        "csv_scan": CSV_SCAN_SQL,
+        "registry_upsert": REGISTRY_UPSERT_SQL,
+        "changed_documents": CHANGED_DOCUMENTS_SQL,
     }
