@@ -130,7 +130,7 @@ def test_current_address_stream_matches_batch_home_rows(spark, sf001, scratch):
 def test_registry_stream_matches_batch(spark, sf0001, scratch):
     feeds = {}
     for t in (PATIENTS, IDENTIFIERS, ADDRESSES, OPTOUTS):
-        split_into_files(spark, sf0001, t, f"{scratch}/{t}", 2)
+        split_into_files(spark, sf0001, t, f"{scratch}/{t}", 4)
         feeds[t] = jobs.feed_stream(spark, f"{scratch}/{t}", t, max_files_per_trigger=1)
     run = jobs.StreamRun(checkpoint=f"{scratch}/cp", output=f"{scratch}/docs")
     table = jobs.run_registry(spark, feeds, run, f"{scratch}/landing", catalog.REPORT_SETTINGS)
