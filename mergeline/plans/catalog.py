@@ -285,7 +285,7 @@ def lost_rows(spark: SparkSession, base_dir: str) -> DataFrame:
         "addresses": reg.addresses_resolved,
         "optouts": reg.optouts_resolved,
     }
-    return quality.lost_rows(reg.feeds, resolved, reg.persons, reg.crosswalk)
+    return quality.lost_rows(reg.feeds, resolved, reg.person_ids, reg.crosswalk)
 
 
 # Sketches -----------------------------------------------------------------

@@ -114,6 +114,13 @@ class Registry:
         """Merged persons: survivor identity plus ``known_ids``."""
         return identity.merge_records(self.patients_resolved)
 
+    @cached_property
+    def person_ids(self) -> DataFrame:
+        """The master ids of persons: masters with a surviving row of their
+        own. A plain distinct, lighter than the merge when only the keys are
+        needed (to keep the child rows of persons)."""
+        return self.survivors.select("master_id").distinct()
+
     # Addresses ----------------------------------------------------------
     @cached_property
     def addresses_clean(self) -> DataFrame:
@@ -156,7 +163,7 @@ class Registry:
     def person_addresses_kept(self) -> DataFrame:
         """Kept address rows of persons only; other masters never reach the
         per-person steps."""
-        rows = keep_rows_of(self.addresses_resolved, self.persons, hot_keys=self.hot_address_masters)
+        rows = keep_rows_of(self.addresses_resolved, self.person_ids, hot_keys=self.hot_address_masters)
         return history.dedup_open_periods(rows)
 
     @cached_property
