@@ -84,10 +84,19 @@ def open_period_merge(resolved_addresses: DataFrame) -> DataFrame:
     return closed.unionByName(firsts.select(*ADDRESS_ROW))
 
 
-def label_current(kept: DataFrame, *, hot_group_rows: int | None = HOT_GROUP_ROWS) -> DataFrame:
+def label_current(
+    kept: DataFrame,
+    *,
+    hot_group_rows: int | None = HOT_GROUP_ROWS,
+    hot_masters: DataFrame | None = None,
+) -> DataFrame:
     """Rank each person's kept addresses from 1, newest first; rank 1 is
-    ``home``, the rest ``old``."""
-    ranked = number_rows(kept.select(*ADDRESS_ROW), ["master_id"], address_sort_exprs(), "rank", hot_group_rows=hot_group_rows)
+    ``home``, the rest ``old``. ``hot_masters``, when known, are the masters
+    whose ranking is split over many tasks."""
+    ranked = number_rows(
+        kept.select(*ADDRESS_ROW), ["master_id"], address_sort_exprs(), "rank",
+        hot_group_rows=hot_group_rows, hot_keys=hot_masters,
+    )
     return ranked.withColumn(
         "use", F.when(F.col("rank") == 1, F.lit("home")).otherwise(F.lit("old"))
     )

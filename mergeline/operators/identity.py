@@ -71,16 +71,32 @@ def resolve_master_id(
     edges: DataFrame,
     id_col: str = "record_id",
     master_col: str = "master_id",
+    hot_ids: DataFrame | None = None,
 ) -> DataFrame:
     """Add ``master_col``: the successor of the row's id if it is retired, else
     the id itself. One hop only. Row count is unchanged because ``edges`` has
     one row per retired id.
+
+    ``hot_ids`` (a small ``record_id`` table, such as a placeholder id holding
+    a large share of rows) keeps those rows out of the shuffle on the id: they
+    are looked up in a broadcast of their own few edges, and only the other
+    rows take the shuffled join.
     """
     lookup = edges.select(F.col("retired_id").alias("_retired"), F.col("successor_id").alias("_successor"))
-    joined = df.join(lookup, F.col(id_col) == F.col("_retired"), "left")
-    return joined.withColumn(master_col, F.coalesce(F.col("_successor"), F.col(id_col))).drop(
-        "_retired", "_successor"
-    )
+
+    def resolve(rows: DataFrame, table: DataFrame) -> DataFrame:
+        joined = rows.join(table, F.col(id_col) == F.col("_retired"), "left")
+        return joined.withColumn(master_col, F.coalesce(F.col("_successor"), F.col(id_col))).drop(
+            "_retired", "_successor"
+        )
+
+    if hot_ids is None:
+        return resolve(df, lookup)
+    hot = F.broadcast(hot_ids.select(F.col("record_id").alias(id_col)))
+    hot_edges = lookup.join(hot.select(F.col(id_col).alias("_retired")), "_retired", "left_semi")
+    hot_rows = resolve(df.join(hot, id_col, "left_semi"), F.broadcast(hot_edges))
+    cold_rows = resolve(df.join(hot, id_col, "left_anti"), lookup)
+    return cold_rows.unionByName(hot_rows)
 
 
 def surviving_rows(resolved_patients: DataFrame) -> DataFrame:

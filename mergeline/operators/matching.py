@@ -19,12 +19,13 @@ from __future__ import annotations
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from mergeline.functions.text import blank_to_null, strip_spaces
 from mergeline.operators.identity import IDENTITY_COLUMNS, survivor_order
-from mergeline.operators.ranking import first_per_group
+from mergeline.operators.ranking import HOT_GROUP_ROWS, first_per_group, hot_groups
 
 MAX_BLOCK = 50
 BLOCK = ("birth_name", "birth_date", "first_given")
@@ -34,18 +35,39 @@ def _ordered_pair(a: Column, b: Column) -> list[Column]:
     return [F.least(a, b).alias("left_id"), F.greatest(a, b).alias("right_id")]
 
 
-def duplicate_candidates(persons: DataFrame, max_block: int = MAX_BLOCK) -> DataFrame:
+def duplicate_candidates(
+    persons: DataFrame,
+    max_block: int = MAX_BLOCK,
+    hot_block_rows: int | None = HOT_GROUP_ROWS,
+) -> DataFrame:
     """Unordered pairs of distinct persons with equal, non-null birth name,
-    birth date and first given name; ``left_id`` < ``right_id``."""
+    birth date and first given name; ``left_id`` < ``right_id``.
+
+    Blocks above ``hot_block_rows`` persons (at most persons / hot_block_rows
+    of them) are found first and paired with their anchor through a
+    broadcast, so their rows never enter a shuffle on the block key.
+    """
     keyed = persons.select(
         "master_id", "birth_name", "birth_date", F.get("given_names", 0).alias("first_given")
     ).filter(F.col("birth_name").isNotNull() & F.col("birth_date").isNotNull() & F.col("first_given").isNotNull())
+    hot_pairs = None
+    if hot_block_rows is not None:
+        hot = hot_groups(keyed, list(BLOCK), hot_block_rows)
+        if not hot.isEmpty():
+            anchors = keyed.join(F.broadcast(hot), list(BLOCK), "left_semi").groupBy(*BLOCK).agg(
+                F.min("master_id").alias("_anchor")
+            )
+            hot_pairs = (
+                keyed.join(F.broadcast(anchors), list(BLOCK))
+                .filter(F.col("master_id") != F.col("_anchor"))
+                .select(F.col("_anchor").alias("left_id"), F.col("master_id").alias("right_id"))
+            )
+            keyed = keyed.join(F.broadcast(hot), list(BLOCK), "left_anti")
     blocks = keyed.groupBy(*BLOCK).agg(
         F.count(F.lit(1)).alias("_n"), F.min("master_id").alias("_anchor")
     ).filter(F.col("_n") >= 2)
-    members = keyed.join(blocks, list(BLOCK))
     small = (
-        members.filter(F.col("_n") <= max_block)
+        keyed.join(blocks.filter(F.col("_n") <= max_block).select(*BLOCK), list(BLOCK), "left_semi")
         .groupBy(*BLOCK)
         .agg(F.array_sort(F.collect_list("master_id")).alias("_ids"))
         .select(F.inline(F.flatten(F.transform(
@@ -57,10 +79,12 @@ def duplicate_candidates(persons: DataFrame, max_block: int = MAX_BLOCK) -> Data
         ))))
     )
     large = (
-        members.filter((F.col("_n") > max_block) & (F.col("master_id") != F.col("_anchor")))
+        keyed.join(blocks.filter(F.col("_n") > max_block).select(*BLOCK, "_anchor"), list(BLOCK))
+        .filter(F.col("master_id") != F.col("_anchor"))
         .select(F.col("_anchor").alias("left_id"), F.col("master_id").alias("right_id"))
     )
-    return small.unionByName(large)
+    out = small.unionByName(large)
+    return out if hot_pairs is None else out.unionByName(hot_pairs)
 
 
 # Features of a pair of patient profiles, each in [0, 1] or an indicator.
@@ -143,8 +167,6 @@ def train_match_model(labelled_features: DataFrame) -> PipelineModel:
 def positive_probability(model: PipelineModel, features: DataFrame) -> DataFrame:
     """``features`` with ``score`` = modelled probability of the same person."""
     scored = model.transform(features)
-    from pyspark.ml.functions import vector_to_array
-
     return scored.withColumn("score", vector_to_array("probability")[1]).drop("features", "rawPrediction", "probability", "prediction")
 
 

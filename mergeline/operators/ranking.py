@@ -168,21 +168,29 @@ def number_rows(
     *,
     hot_group_rows: int | None = HOT_GROUP_ROWS,
     partitions: int | None = None,
+    hot_keys: DataFrame | None = None,
 ) -> DataFrame:
     """Add ``rank_col`` = 1..n within each group of non-null ``keys``.
 
     ``order`` holds sort expressions (``Column.desc_nulls_last()`` and the
     like). Rows that tie on every column get distinct numbers in no
     particular order, which cannot be told apart in the output.
+
+    The hot groups are ``hot_keys`` when given (a small, already known key
+    table), else those above ``hot_group_rows`` rows, counted here. With
+    ``hot_group_rows=None`` and no ``hot_keys`` every group uses the window.
     """
-    if hot_group_rows is None:
-        return _window_numbers(df, keys, order, rank_col)
     spark = df.sparkSession
     if partitions is None:
         partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    hot = hot_groups(df, keys, hot_group_rows)
-    if hot.isEmpty():
+    if hot_keys is not None:
+        hot = hot_keys.select(*keys)
+    elif hot_group_rows is None:
         return _window_numbers(df, keys, order, rank_col)
+    else:
+        hot = hot_groups(df, keys, hot_group_rows)
+        if hot.isEmpty():
+            return _window_numbers(df, keys, order, rank_col)
     hot = F.broadcast(hot)
     ordinary = _window_numbers(df.join(hot, list(keys), "left_anti"), keys, order, rank_col)
     heavy = _split_numbers(df.join(hot, list(keys), "left_semi"), keys, order, rank_col, partitions)

@@ -101,9 +101,34 @@ class Registry:
     def patients_clean(self) -> DataFrame:
         return cleanse.clean_patients(self.feeds.patients, self.settings.date_formats)
 
+    @cached_property
+    def hot_ids(self) -> DataFrame | None:
+        """``(source, record_id)`` of ids holding more than ``hot_group_rows``
+        rows of a child feed (patients, addresses, opt-outs), or None.
+
+        One job over the id columns only, combined map-side; at most
+        rows / hot_group_rows entries, so safe to broadcast.
+        """
+        threshold = self.settings.hot_group_rows
+        if threshold is None:
+            return None
+        ids = None
+        for source, df in (("patients", self.feeds.patients), ("addresses", self.feeds.addresses),
+                           ("optouts", self.feeds.optouts)):
+            part = df.select(F.lit(source).alias("source"), blank_to_null(strip_spaces("record_id")).alias("record_id"))
+            ids = part if ids is None else ids.unionByName(part)
+        hot = hot_groups(ids.filter(F.col("record_id").isNotNull()), ["source", "record_id"], threshold)
+        return None if hot.isEmpty() else hot
+
+    def _hot_ids_of(self, source: str) -> DataFrame | None:
+        if self.hot_ids is None:
+            return None
+        return self.hot_ids.filter(F.col("source") == source).select("record_id")
+
     @cached_property
     def patients_resolved(self) -> DataFrame:
-        return identity.resolved_clean_patients(self.patients_clean, self.edges)
+        resolved = identity.resolve_master_id(self.patients_clean, self.edges, hot_ids=self._hot_ids_of("patients"))
+        return resolved.select("record_id", "master_id", *[c for c in cleanse.CLEAN_PATIENT_COLUMNS if c != "record_id"])
 
     @cached_property
     def survivors(self) -> DataFrame:
@@ -129,7 +154,7 @@ class Registry:
 
     @cached_property
     def addresses_resolved(self) -> DataFrame:
-        resolved = identity.resolve_master_id(self.addresses_clean, self.edges)
+        resolved = identity.resolve_master_id(self.addresses_clean, self.edges, hot_ids=self._hot_ids_of("addresses"))
         return resolved.select("record_id", "master_id", *[c for c in cleanse.CLEAN_ADDRESS_COLUMNS if c != "record_id"])
 
     @cached_property
@@ -139,25 +164,17 @@ class Registry:
 
     @cached_property
     def addresses_labelled(self) -> DataFrame:
-        return history.label_current(self.addresses_kept, hot_group_rows=self.settings.hot_group_rows)
+        return history.label_current(
+            self.addresses_kept, hot_group_rows=None, hot_masters=self.hot_address_masters
+        )
 
     @cached_property
     def hot_address_masters(self) -> DataFrame | None:
-        """Masters of the ids holding more than ``hot_group_rows`` address
-        rows, or None when there are none.
-
-        Found from a one-column scan of the raw ids, counted with map-side
-        combining, then mapped through the crosswalk. The result has at most
-        rows / hot_group_rows entries, so it may be broadcast.
-        """
-        threshold = self.settings.hot_group_rows
-        if threshold is None:
-            return None
-        ids = self.feeds.addresses.select(blank_to_null(strip_spaces("record_id")).alias("record_id"))
-        hot_ids = hot_groups(ids.filter(F.col("record_id").isNotNull()), ["record_id"], threshold)
-        if hot_ids.isEmpty():
+        """Masters of the hot address ids (see :attr:`hot_ids`), or None."""
+        hot = self._hot_ids_of("addresses")
+        if hot is None:
             return None
-        return identity.resolve_master_id(hot_ids, self.edges).select("master_id").distinct()
+        return identity.resolve_master_id(hot, self.edges).select("master_id").distinct()
 
     @cached_property
     def person_addresses_kept(self) -> DataFrame:
@@ -178,7 +195,7 @@ class Registry:
 
     @cached_property
     def optouts_resolved(self) -> DataFrame:
-        return identity.resolve_master_id(self.optouts_clean, self.edges)
+        return identity.resolve_master_id(self.optouts_clean, self.edges, hot_ids=self._hot_ids_of("optouts"))
 
     @cached_property
     def latest_optouts(self) -> DataFrame:

@@ -89,3 +89,16 @@ def test_match_scores_rank_held_out_reviews(spark, sf001):
     assert held.count() == reviews.filter(matching.is_holdout("review_id")).count()
     auc = BinaryClassificationEvaluator(rawPredictionCol="score", labelCol="label").evaluate(held)
     assert auc >= 0.95
+
+
+def test_hot_blocks_take_the_broadcast_path(spark):
+    # Made-up persons: one block of eight, one of three, one of two.
+    rows = ([(f"{i:09d}", "DOE", "2000-01-01", ["Jo"]) for i in range(8)]
+            + [(f"5000000{i:02d}", "ROE", "1990-05-05", ["Al"]) for i in range(3)]
+            + [("900000001", "POE", "1980-01-01", ["Ed"]), ("900000002", "POE", "1980-01-01", ["Ed"])])
+    persons = spark.createDataFrame(rows, "master_id string, birth_name string, birth_date string, given_names array<string>")
+    got = sorted((r.left_id, r.right_id) for r in matching.duplicate_candidates(persons, max_block=2, hot_block_rows=5).collect())
+    expected = sorted([("000000000", f"{i:09d}") for i in range(1, 8)]
+                      + [("500000000", "500000001"), ("500000000", "500000002")]
+                      + [("900000001", "900000002")])
+    assert got == expected

@@ -8,6 +8,8 @@ from collections import Counter
 
 from pyspark.sql import functions as F
 
+import compare
+
 from mergeline.operators import quality
 from mergeline.plans import catalog
 from mergeline.plans.registry import Registry, RegistrySettings
@@ -102,3 +104,16 @@ def test_cleansing_prunes_columns_at_the_scan(spark, sf0001):
     plan = df._jdf.queryExecution().executedPlan().toString()
     scans = re.findall(r"ReadSchema: struct<([^>]*)>", plan)
     assert scans and all("received_at" not in s and "address_type" not in s for s in scans)
+
+
+def test_hot_key_paths_give_the_same_results(spark, sf001):
+    feeds = read_feeds(spark, sf001)
+    plain = Registry(feeds, RegistrySettings(**{**SETTINGS.__dict__, "hot_group_rows": None}))
+    hot = Registry(feeds, RegistrySettings(**{**SETTINGS.__dict__, "hot_group_rows": 30}))
+    assert hot.hot_ids is not None
+    assert "999999999" in {r.record_id for r in hot.hot_ids.collect()}
+    for stage in ("patients_resolved", "addresses_resolved", "optouts_resolved", "addresses_labelled",
+                  "person_addresses", "documents"):
+        a = compare.spark_rows(getattr(plain, stage))
+        b = compare.spark_rows(getattr(hot, stage))
+        assert a == b, stage
