@@ -53,7 +53,7 @@ def duplicate_candidates(
     hot_pairs = None
     if hot_block_rows is not None:
         hot = hot_groups(keyed, list(BLOCK), hot_block_rows)
-        if not hot.isEmpty():
+        if hot is not None:
             anchors = keyed.join(F.broadcast(hot), list(BLOCK), "left_semi").groupBy(*BLOCK).agg(
                 F.min("master_id").alias("_anchor")
             )

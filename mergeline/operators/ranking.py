@@ -189,7 +189,7 @@ def number_rows(
         return _window_numbers(df, keys, order, rank_col)
     else:
         hot = hot_groups(df, keys, hot_group_rows)
-        if hot.isEmpty():
+        if hot is None:
             return _window_numbers(df, keys, order, rank_col)
     hot = F.broadcast(hot)
     ordinary = _window_numbers(df.join(hot, list(keys), "left_anti"), keys, order, rank_col)
@@ -197,12 +197,16 @@ def number_rows(
     return ordinary.unionByName(heavy)
 
 
-def hot_groups(df: DataFrame, keys: Sequence[str], min_rows: int) -> DataFrame:
-    """The keys of groups holding more than ``min_rows`` rows, materialised.
+def hot_groups(df: DataFrame, keys: Sequence[str], min_rows: int) -> DataFrame | None:
+    """The keys of groups holding more than ``min_rows`` rows, or None.
 
     Counting is a partially aggregated ``groupBy``. The result has at most
-    ``rows / min_rows`` entries, so it is safe to broadcast.
+    ``rows / min_rows`` entries, so it is fetched in one job and returned as
+    a small local table, safe to broadcast.
     """
-    ensure_checkpoint_dir(df.sparkSession)
     sizes = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"))
-    return sizes.filter(F.col("_n") > min_rows).select(*keys).checkpoint(eager=True)
+    hot = sizes.filter(F.col("_n") > min_rows).select(*keys)
+    rows = hot.collect()
+    if not rows:
+        return None
+    return df.sparkSession.createDataFrame(rows, hot.schema)

@@ -102,28 +102,26 @@ class Registry:
         return cleanse.clean_patients(self.feeds.patients, self.settings.date_formats)
 
     @cached_property
-    def hot_ids(self) -> DataFrame | None:
-        """``(source, record_id)`` of ids holding more than ``hot_group_rows``
-        rows of a child feed (patients, addresses, opt-outs), or None.
+    def _hot_id_cache(self) -> dict[str, DataFrame | None]:
+        return {}
 
-        One job over the id columns only, combined map-side; at most
-        rows / hot_group_rows entries, so safe to broadcast.
+    def _hot_ids_of(self, source: str) -> DataFrame | None:
+        """Ids holding more than ``hot_group_rows`` rows of one child feed
+        (``patients``, ``addresses`` or ``optouts``), or None.
+
+        One job over the id column only, combined map-side, run the first
+        time the feed is resolved; at most rows / hot_group_rows entries, so
+        safe to broadcast.
         """
         threshold = self.settings.hot_group_rows
         if threshold is None:
             return None
-        ids = None
-        for source, df in (("patients", self.feeds.patients), ("addresses", self.feeds.addresses),
-                           ("optouts", self.feeds.optouts)):
-            part = df.select(F.lit(source).alias("source"), blank_to_null(strip_spaces("record_id")).alias("record_id"))
-            ids = part if ids is None else ids.unionByName(part)
-        hot = hot_groups(ids.filter(F.col("record_id").isNotNull()), ["source", "record_id"], threshold)
-        return None if hot.isEmpty() else hot
-
-    def _hot_ids_of(self, source: str) -> DataFrame | None:
-        if self.hot_ids is None:
-            return None
-        return self.hot_ids.filter(F.col("source") == source).select("record_id")
+        if source not in self._hot_id_cache:
+            feed = {"patients": self.feeds.patients, "addresses": self.feeds.addresses,
+                    "optouts": self.feeds.optouts}[source]
+            ids = feed.select(blank_to_null(strip_spaces("record_id")).alias("record_id"))
+            self._hot_id_cache[source] = hot_groups(ids.filter(F.col("record_id").isNotNull()), ["record_id"], threshold)
+        return self._hot_id_cache[source]
 
     @cached_property
     def patients_resolved(self) -> DataFrame:

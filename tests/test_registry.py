@@ -110,8 +110,9 @@ def test_hot_key_paths_give_the_same_results(spark, sf001):
     feeds = read_feeds(spark, sf001)
     plain = Registry(feeds, RegistrySettings(**{**SETTINGS.__dict__, "hot_group_rows": None}))
     hot = Registry(feeds, RegistrySettings(**{**SETTINGS.__dict__, "hot_group_rows": 30}))
-    assert hot.hot_ids is not None
-    assert "999999999" in {r.record_id for r in hot.hot_ids.collect()}
+    hot_addresses = hot._hot_ids_of("addresses")
+    assert hot_addresses is not None
+    assert "999999999" in {r.record_id for r in hot_addresses.collect()}
     for stage in ("patients_resolved", "addresses_resolved", "optouts_resolved", "addresses_labelled",
                   "person_addresses", "documents"):
         a = compare.spark_rows(getattr(plain, stage))
