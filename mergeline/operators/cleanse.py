@@ -12,7 +12,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from mergeline.functions.codes import normalised_status, recode_flag, recode_gender
@@ -146,21 +146,29 @@ def clean_patients(raw: DataFrame, formats: Sequence[str] = DATE_FORMATS) -> Dat
     return cleansed.distinct()
 
 
+def address_cleansing(
+    formats: Sequence[str] = DATE_FORMATS,
+    rules: Sequence[StreetRule] = STREET_ABBREVIATIONS,
+) -> dict[str, Column]:
+    """The cleansing expression of every address column, by output name."""
+    return {
+        "record_id": blank_to_null(strip_spaces("record_id")),
+        "line": blank_to_null(expand_street(strip_spaces("line"), rules)),
+        "postal_code": blank_to_null(strip_spaces("postal_code")),
+        "city": blank_to_null(title_case("city")),
+        "country": blank_to_null(title_case("country")),
+        "start_date": parse_mixed_dates("start_date", formats),
+        "end_date": parse_mixed_dates("end_date", formats),
+    }
+
+
 def clean_addresses(
     raw: DataFrame,
     formats: Sequence[str] = DATE_FORMATS,
     rules: Sequence[StreetRule] = STREET_ABBREVIATIONS,
 ) -> DataFrame:
     """Cleanse every address row; row count unchanged, repeats kept."""
-    return raw.select(
-        blank_to_null(strip_spaces("record_id")).alias("record_id"),
-        blank_to_null(expand_street(strip_spaces("line"), rules)).alias("line"),
-        blank_to_null(strip_spaces("postal_code")).alias("postal_code"),
-        blank_to_null(title_case("city")).alias("city"),
-        blank_to_null(title_case("country")).alias("country"),
-        parse_mixed_dates("start_date", formats).alias("start_date"),
-        parse_mixed_dates("end_date", formats).alias("end_date"),
-    )
+    return raw.select(*[expr.alias(name) for name, expr in address_cleansing(formats, rules).items()])
 
 
 def clean_optouts(raw: DataFrame, formats: Sequence[str] = DATE_FORMATS) -> DataFrame:

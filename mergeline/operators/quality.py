@@ -16,7 +16,8 @@ from pyspark.sql import functions as F
 from mergeline.functions.codes import STATUS_ACTIVE, STATUS_RETIRED, normalised_status, recode_flag
 from mergeline.functions.dates import DATE_FORMATS, parse_mixed_dates
 from mergeline.functions.json_arrays import decode_json_array
-from mergeline.functions.text import blank_to_null, strip_spaces, title_case
+from mergeline.functions.text import STREET_ABBREVIATIONS, StreetRule, blank_to_null, strip_spaces, title_case
+from mergeline.operators.cleanse import address_cleansing
 from mergeline.operators.fhir import parse_documents
 from mergeline.sources.tables import Feeds
 
@@ -305,3 +306,29 @@ def registry_totals(docs: DataFrame) -> DataFrame:
     totals = d.agg(*[v.cast("bigint").alias(k) for k, v in values.items()])
     rows = F.array(*[F.struct(F.lit(k).alias("measure"), F.coalesce(F.col(k), F.lit(0)).cast("bigint").alias("n")) for k in TOTAL_MEASURES])
     return totals.select(F.inline(rows))
+
+
+PLACE_COLUMNS = ("line", "postal_code", "city", "country")
+
+
+def address_variants(
+    raw_addresses: DataFrame,
+    formats: Sequence[str] = DATE_FORMATS,
+    rules: Sequence[StreetRule] = STREET_ABBREVIATIONS,
+) -> DataFrame:
+    """Per cleansed place (line, postcode, city, country), how many distinct
+    raw spellings collapsed into it and how many rows it holds.
+
+    Raw and cleansed values come from one select over the feed. Counting is
+    two combined aggregations, so a place holding a large share of rows costs
+    one row per map task in each shuffle.
+    """
+    cleansed = address_cleansing(formats, rules)
+    pairs = raw_addresses.select(
+        F.struct(*[F.col(c) for c in PLACE_COLUMNS]).alias("_raw"),
+        *[cleansed[c].alias(c) for c in PLACE_COLUMNS],
+    )
+    per_spelling = pairs.groupBy(*PLACE_COLUMNS, "_raw").agg(F.count(F.lit(1)).alias("_n"))
+    return per_spelling.groupBy(*PLACE_COLUMNS).agg(
+        F.count(F.lit(1)).alias("n_spellings"), F.sum("_n").alias("n_rows")
+    )

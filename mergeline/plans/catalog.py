@@ -274,6 +274,10 @@ def unparsed_dates(spark: SparkSession, base_dir: str) -> DataFrame:
     return quality.unparsed_dates(read_feeds(spark, base_dir))
 
 
+def address_variants(spark: SparkSession, base_dir: str) -> DataFrame:
+    return quality.address_variants(read_table(spark, base_dir, ADDRESSES))
+
+
 def late_arrivals(spark: SparkSession, base_dir: str) -> DataFrame:
     return quality.late_arrivals(read_table(spark, base_dir, OPTOUTS), 30)
 

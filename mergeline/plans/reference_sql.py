@@ -658,6 +658,16 @@ FROM documents_after a FULL OUTER JOIN documents_before b ON a.master_id = b.mas
 WHERE a.patient_fhir IS DISTINCT FROM b.patient_fhir"""
 
 
+ADDRESS_VARIANTS_SQL = f"""
+SELECT line, postal_code, city, country, count(*) AS n_spellings, sum(n)::BIGINT AS n_rows FROM (
+    SELECT {nn(street(strip('line')))} AS line, {nn(strip('postal_code'))} AS postal_code,
+           {nn(title('city'))} AS city, {nn(title('country'))} AS country,
+           struct_pack(l := a.line, p := a.postal_code, c := a.city, k := a.country) AS raw, count(*) AS n
+    FROM address_rows a
+    GROUP BY ALL)
+GROUP BY line, postal_code, city, country"""
+
+
 def oracle_queries() -> dict[str, str]:
     """Report name to DuckDB SQL."""
     return {
@@ -726,4 +736,5 @@ def oracle_queries() -> dict[str, str]:
         "csv_scan": CSV_SCAN_SQL,
         "registry_upsert": REGISTRY_UPSERT_SQL,
         "changed_documents": CHANGED_DOCUMENTS_SQL,
+        "address_variants": ADDRESS_VARIANTS_SQL,
     }
