@@ -133,7 +133,17 @@ def clean_patients(raw: DataFrame, formats: Sequence[str] = DATE_FORMATS) -> Dat
     so spelling, padding, case and date-format variants of one record collapse
     while rows that differ in any cleansed value all stay.
     """
-    cleansed = raw.select(
+    return cleanse_patient_rows(raw, formats).distinct()
+
+
+def cleanse_patient_rows(raw: DataFrame, formats: Sequence[str] = DATE_FORMATS) -> DataFrame:
+    """Every patient row cleansed, repeats kept (no shuffle).
+
+    Jobs that only take a minimum or a set per person (the merge) use these
+    rows directly: duplicates cannot change their result, so the distinct's
+    shuffle is saved.
+    """
+    return raw.select(
         blank_to_null(strip_spaces("record_id")).alias("record_id"),
         blank_to_null(upper_trimmed("birth_name")).alias("birth_name"),
         blank_to_null(upper_trimmed("usual_name")).alias("usual_name"),
@@ -143,7 +153,6 @@ def clean_patients(raw: DataFrame, formats: Sequence[str] = DATE_FORMATS) -> Dat
         parse_mixed_dates("death_date", formats).alias("death_date"),
         parse_mixed_dates("valid_until", formats).alias("valid_until"),
     )
-    return cleansed.distinct()
 
 
 def address_cleansing(

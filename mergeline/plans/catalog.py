@@ -123,7 +123,7 @@ def surviving_rows(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def collect_known_ids(spark: SparkSession, base_dir: str) -> DataFrame:
-    return identity.collect_known_ids(registry(spark, base_dir).patients_resolved)
+    return identity.collect_known_ids(registry(spark, base_dir).patient_rows_resolved)
 
 
 def merge_records(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -123,10 +123,20 @@ class Registry:
             self._hot_id_cache[source] = hot_groups(ids.filter(F.col("record_id").isNotNull()), ["record_id"], threshold)
         return self._hot_id_cache[source]
 
+    def _resolve_patients(self, rows: DataFrame) -> DataFrame:
+        resolved = identity.resolve_master_id(rows, self.edges, hot_ids=self._hot_ids_of("patients"))
+        return resolved.select("record_id", "master_id", *[c for c in cleanse.CLEAN_PATIENT_COLUMNS if c != "record_id"])
+
     @cached_property
     def patients_resolved(self) -> DataFrame:
-        resolved = identity.resolve_master_id(self.patients_clean, self.edges, hot_ids=self._hot_ids_of("patients"))
-        return resolved.select("record_id", "master_id", *[c for c in cleanse.CLEAN_PATIENT_COLUMNS if c != "record_id"])
+        """Distinct cleansed patient records with their master id."""
+        return self._resolve_patients(self.patients_clean)
+
+    @cached_property
+    def patient_rows_resolved(self) -> DataFrame:
+        """Every cleansed patient row (repeats kept) with its master id; the
+        merge takes a minimum and a set, so it needs no distinct first."""
+        return self._resolve_patients(cleanse.cleanse_patient_rows(self.feeds.patients, self.settings.date_formats))
 
     @cached_property
     def survivors(self) -> DataFrame:
@@ -135,14 +145,14 @@ class Registry:
     @cached_property
     def persons(self) -> DataFrame:
         """Merged persons: survivor identity plus ``known_ids``."""
-        return identity.merge_records(self.patients_resolved)
+        return identity.merge_records(self.patient_rows_resolved)
 
     @cached_property
     def person_ids(self) -> DataFrame:
         """The master ids of persons: masters with a surviving row of their
         own. A plain distinct, lighter than the merge when only the keys are
         needed (to keep the child rows of persons)."""
-        return self.survivors.select("master_id").distinct()
+        return identity.surviving_rows(self.patient_rows_resolved).select("master_id").distinct()
 
     # Addresses ----------------------------------------------------------
     @cached_property
