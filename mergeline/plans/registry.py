@@ -23,7 +23,7 @@ from dataclasses import dataclass
 from datetime import date
 from functools import cached_property
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from mergeline.functions.dates import DATE_FORMATS
@@ -226,22 +226,37 @@ class Registry:
             self.persons_with_children, as_of=s.as_of, system=s.identifier_system, url=s.optout_url
         )
 
-    def publish(self, output: str, *, num_files: int | None = None) -> str:
-        """Write the documents as NDJSON at ``output``, replacing it atomically."""
-        return publish_lines(self.documents, output, "patient_fhir", num_files=num_files)
-
-    def stage_counts(self) -> DataFrame:
-        """``(stage, n_rows)`` for the raw feeds and the main stages."""
+    def publish(self, output: str, *, num_files: int | None = None) -> int:
+        """Write the documents as NDJSON at ``output``, replacing it
+        atomically. Returns the number of documents, observed during the
+        write itself rather than by a second pass."""
+        observed = Observation("published")
+        docs = self.documents.observe(observed, F.count(F.lit(1)).alias("documents"))
+        publish_lines(docs, output, "patient_fhir", num_files=num_files)
+        return int(observed.get["documents"])
+
+    def stage_counts(self, documents: int | None = None) -> DataFrame:
+        """``(stage, n_rows)`` for the raw feeds and the main stages.
+
+        With ``documents`` (as returned by :meth:`publish`), the merged and
+        document counts are taken from it: there is one document per merged
+        person, so the registry is not rebuilt just to count it.
+        """
         stages = [
             ("patients_raw", self.feeds.patients),
             ("identifiers_raw", self.feeds.identifiers),
             ("addresses_raw", self.feeds.addresses),
             ("optouts_raw", self.feeds.optouts),
             ("patients_clean", self.patients_clean),
-            ("patients_merged", self.persons),
-            ("documents", self.documents),
         ]
+        if documents is None:
+            stages += [("patients_merged", self.persons), ("documents", self.documents)]
         parts = [df.agg(F.count(F.lit(1)).alias("n_rows")).select(F.lit(name).alias("stage"), "n_rows") for name, df in stages]
+        if documents is not None:
+            spark = self.feeds.patients.sparkSession
+            parts.append(spark.createDataFrame(
+                [("patients_merged", documents), ("documents", documents)], "stage string, n_rows bigint"
+            ))
         out = parts[0]
         for p in parts[1:]:
             out = out.unionByName(p)
@@ -282,5 +297,5 @@ def run_registry(
     set. Returns the stage counts ``[(stage, n_rows), ...]``.
     """
     registry = Registry(read_extracts(spark, paths), settings)
-    registry.publish(output)
-    return [(r["stage"], r["n_rows"]) for r in registry.stage_counts().collect()]
+    documents = registry.publish(output)
+    return [(r["stage"], r["n_rows"]) for r in registry.stage_counts(documents).collect()]

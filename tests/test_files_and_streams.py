@@ -137,3 +137,12 @@ def test_registry_stream_matches_batch(spark, sf0001, scratch):
     got = Counter(map(tuple, table.current(spark).collect()))
     expected = Counter(map(tuple, Registry(read_feeds(spark, sf0001), catalog.REPORT_SETTINGS).documents.collect()))
     assert got == expected
+
+
+def test_publish_counts_documents_while_writing(spark, sf0001, scratch):
+    reg = Registry(read_feeds(spark, sf0001), catalog.REPORT_SETTINGS)
+    n = reg.publish(f"{scratch}/docs")
+    assert n == read_lines(spark, f"{scratch}/docs").count() == reg.documents.count()
+    with_counts = dict(map(tuple, reg.stage_counts(n).collect()))
+    recounted = dict(map(tuple, reg.stage_counts().collect()))
+    assert with_counts == recounted
