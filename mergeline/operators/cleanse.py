@@ -13,7 +13,6 @@ from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
 
 from mergeline.functions.codes import normalised_status, recode_flag, recode_gender
 from mergeline.functions.dates import DATE_FORMATS, as_of_date, iso_date, parse_mixed_dates
