@@ -16,28 +16,7 @@ import uuid
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-
-def _fs(spark: SparkSession, path: str):
-    jvm = spark.sparkContext._jvm
-    jpath = jvm.org.apache.hadoop.fs.Path(path)
-    return jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), jpath
-
-
-def path_exists(spark: SparkSession, path: str) -> bool:
-    fs, jpath = _fs(spark, path)
-    return bool(fs.exists(jpath))
-
-
-def _rename(spark: SparkSession, src: str, dst: str) -> None:
-    fs, jsrc = _fs(spark, src)
-    _, jdst = _fs(spark, dst)
-    if not fs.rename(jsrc, jdst):
-        raise OSError(f"could not rename {src} to {dst}")
-
-
-def _delete_own(spark: SparkSession, path: str) -> None:
-    fs, jpath = _fs(spark, path)
-    fs.delete(jpath, True)
+from mergeline.sources.files import swap_into_place
 
 
 def publish_lines(
@@ -62,14 +41,7 @@ def publish_lines(
     if num_files is not None:
         lines = lines.coalesce(num_files)
     lines.write.mode("errorifexists").text(staging)
-    if path_exists(spark, output):
-        replaced = f"{output}.replaced-{token}"
-        _rename(spark, output, replaced)
-        _rename(spark, staging, output)
-        # The replaced folder was created by the rename above in this run.
-        _delete_own(spark, replaced)
-    else:
-        _rename(spark, staging, output)
+    swap_into_place(spark, staging, output, token)
     return output
 
 
