@@ -157,7 +157,7 @@ def merge_records(resolved_patients: DataFrame) -> DataFrame:
 
 
 def resolved_clean_patients(clean: DataFrame, edges: DataFrame) -> DataFrame:
-    """Cleansed patients with their master id, in contract column order."""
+    """Cleansed patients with their master id, id columns first."""
     resolved = resolve_master_id(clean, edges)
     return resolved.select("record_id", "master_id", *[c for c in CLEAN_PATIENT_COLUMNS if c != "record_id"])
 
