@@ -1,6 +1,6 @@
 """Iterative graph jobs over retirement edges.
 
-Both jobs keep one row per id and improve it round by round with joins, so a
+The jobs keep one row per id and improve it round by round with joins, so a
 round is a few shuffles over the id table, never a walk on the driver. Each
 round's state is checkpointed into the shared work folder to cut the lineage,
 and a round count (a cheap scan of that checkpoint) decides when to stop.
@@ -14,6 +14,9 @@ and a round count (a cheap scan of that checkpoint) decides when to stop.
 
 * :func:`id_clusters` propagates the smallest id over undirected edges, with
   a shortcut step (label of the label) that halves path lengths each round.
+
+* :func:`retirement_cycles` runs the doubling for a fixed log2(edges) rounds
+  and reads the cycles off the pointers of the walks that never end.
 """
 
 from __future__ import annotations
@@ -145,3 +148,40 @@ def id_clusters(raw_identifiers: DataFrame) -> DataFrame:
     return labels.join(sizes, "label").select(
         F.col("node").alias("record_id"), F.col("label").alias("cluster_id"), "cluster_size"
     )
+
+
+def retirement_cycles(edges: DataFrame) -> DataFrame:
+    """Every id that lies on a retirement cycle: ``(cycle_id, record_id,
+    cycle_length)``, ``cycle_id`` being the smallest id of its cycle.
+
+    Pointer doubling without early stops: after R rounds with 2^R at least
+    the number of edges, the pointer of every walk that never ends has entered
+    its cycle, and the pointers of all such walks cover every cycle node. Each
+    cycle node's walk segment then spans its whole cycle, so its minimum names
+    the cycle. One row per member keeps a long cycle spread over many tasks.
+    """
+    spark = edges.sparkSession
+    ensure_checkpoint_dir(spark)
+    state = edges.select(
+        F.col("retired_id").alias("node"),
+        F.col("successor_id").alias("ptr"),
+        F.col("successor_id").alias("seg_min"),
+        F.lit(False).alias("settled"),
+    ).checkpoint(eager=True)
+    rounds = math.ceil(math.log2(max(state.count(), 2))) + 1
+    for _ in range(rounds):
+        nxt = state.select(F.col("node").alias("_n"), F.col("ptr").alias("_p"), F.col("seg_min").alias("_s"))
+        j = state.join(nxt, F.col("ptr") == F.col("_n"), "left")
+        ends = F.col("_n").isNull()
+        state = j.select(
+            "node",
+            F.when(ends, F.col("ptr")).otherwise(F.col("_p")).alias("ptr"),
+            F.when(ends, F.col("seg_min")).otherwise(F.least(F.col("seg_min"), F.col("_s"))).alias("seg_min"),
+            ends.alias("settled"),
+        ).checkpoint(eager=True)
+        if state.filter(~F.col("settled")).isEmpty():
+            break
+    members = state.filter(~F.col("settled")).select(F.col("ptr").alias("node")).distinct()
+    named = state.join(members, "node").select(F.col("seg_min").alias("cycle_id"), F.col("node").alias("record_id"))
+    lengths = named.groupBy("cycle_id").agg(F.count(F.lit(1)).alias("cycle_length"))
+    return named.join(lengths, "cycle_id")

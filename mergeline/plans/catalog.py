@@ -142,6 +142,10 @@ def follow_id_chains(spark: SparkSession, base_dir: str) -> DataFrame:
     return registry(spark, base_dir).chains
 
 
+def chain_cycles(spark: SparkSession, base_dir: str) -> DataFrame:
+    return chains.retirement_cycles(identity.retired_crosswalk(read_table(spark, base_dir, IDENTIFIERS)))
+
+
 def id_clusters(spark: SparkSession, base_dir: str) -> DataFrame:
     return chains.id_clusters(read_table(spark, base_dir, IDENTIFIERS))
 

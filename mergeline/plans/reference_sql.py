@@ -549,6 +549,10 @@ def _recursive(ctes: list[str], body: str) -> str:
 
 FOLLOW_ID_CHAINS_SQL = _recursive(_cte_text(("crosswalk",)) + [_CHAIN_WALK.strip()], _CHAIN_ENDS)
 
+CHAIN_CYCLES_SQL = _recursive(_cte_text(("crosswalk",)) + [_CHAIN_WALK.strip()], """
+SELECT list_min(visited) AS cycle_id, start_id AS record_id, hops::BIGINT AS cycle_length
+FROM walk WHERE cur = start_id""")
+
 _CHAIN_END_EDGES = {"crosswalk": ((), """
         SELECT retired_id, final_id AS successor_id FROM chain_ends WHERE NOT endless""")}
 MULTI_HOP_REGISTRY_SQL = _recursive(
@@ -722,6 +726,7 @@ def oracle_queries() -> dict[str, str]:
         "lost_rows": LOST_ROWS_SQL,
         "follow_id_chains": FOLLOW_ID_CHAINS_SQL,
         "id_clusters": ID_CLUSTERS_SQL,
+        "chain_cycles": CHAIN_CYCLES_SQL,
         "fhir_patient_json": FHIR_PATIENT_JSON_SQL,
         "patient_registry": FHIR_PATIENT_JSON_SQL,
         "registry_restart": FHIR_PATIENT_JSON_SQL,

@@ -88,3 +88,31 @@ def test_id_clusters_long_path(spark):
     got = {r.record_id: (r.cluster_id, r.cluster_size) for r in chains.id_clusters(raw).collect()}
     assert set(got.values()) == {("000000000", 201)}
     assert len(got) == 201
+
+
+def cycles(edges: dict[str, str]) -> set[tuple]:
+    out = set()
+    for start in edges:
+        cur, hops, seen = edges[start], 1, [start]
+        while cur in edges and cur != start and cur not in seen:
+            seen.append(cur)
+            cur, hops = edges[cur], hops + 1
+        if cur == start:
+            out.add((min(seen), start, hops))
+    return out
+
+
+def test_retirement_cycles_made_up_edges(spark):
+    # Made-up edges: a chain, cycles of length 1, 2, 3 and 5, tails into cycles.
+    edges = {"a": "b", "b": "c", "s": "s", "p": "q", "q": "p", "x": "y", "y": "z", "z": "x", "t": "x", "u": "t",
+             "c1": "c2", "c2": "c3", "c3": "c4", "c4": "c5", "c5": "c1", "k": "c3"}
+    df = spark.createDataFrame(list(edges.items()), "retired_id string, successor_id string")
+    got = {(r.cycle_id, r.record_id, r.cycle_length) for r in chains.retirement_cycles(df).collect()}
+    assert got == cycles(edges)
+
+
+def test_retirement_cycles_on_registry(spark, odd_dir):
+    crosswalk = identity.retired_crosswalk(read_table(spark, odd_dir, IDENTIFIERS))
+    edges = {r.retired_id: r.successor_id for r in crosswalk.collect()}
+    got = {(r.cycle_id, r.record_id, r.cycle_length) for r in chains.retirement_cycles(crosswalk).collect()}
+    assert got == cycles(edges)
