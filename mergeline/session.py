@@ -20,6 +20,13 @@ RECOMMENDED_CONF = {
 }
 
 
+def apply_recommended_conf(spark: SparkSession) -> None:
+    """Set the recommended options the session does not set already."""
+    for key, value in RECOMMENDED_CONF.items():
+        if spark.conf.get(key, None) is None:
+            spark.conf.set(key, value)
+
+
 def shared_work_dir(spark: SparkSession) -> str:
     """The cluster-wide folder for checkpoints and intermediate tables.
 
