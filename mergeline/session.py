@@ -21,10 +21,9 @@ RECOMMENDED_CONF = {
 
 
 def apply_recommended_conf(spark: SparkSession) -> None:
-    """Set the recommended options the session does not set already."""
+    """Set the recommended options on the session (an explicit opt-in)."""
     for key, value in RECOMMENDED_CONF.items():
-        if spark.conf.get(key, None) is None:
-            spark.conf.set(key, value)
+        spark.conf.set(key, value)
 
 
 def shared_work_dir(spark: SparkSession) -> str:
