@@ -45,3 +45,11 @@ def swap_into_place(spark: SparkSession, staging: str, target: str, token: str)
         delete_own(spark, replaced)
     else:
         rename(spark, staging, target)
+
+
+def child_names(spark: SparkSession, path: str) -> list[str]:
+    """Names of the entries directly under ``path`` (empty if it is missing)."""
+    fs, jpath = _fs(spark, path)
+    if not fs.exists(jpath):
+        return []
+    return [status.getPath().getName() for status in fs.listStatus(jpath)]

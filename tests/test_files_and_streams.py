@@ -146,3 +146,31 @@ def test_publish_counts_documents_while_writing(spark, sf0001, scratch):
     with_counts = dict(map(tuple, reg.stage_counts(n).collect()))
     recounted = dict(map(tuple, reg.stage_counts().collect()))
     assert with_counts == recounted
+
+
+def test_compacted_table_reads_from_its_snapshot(spark, sf0001, scratch):
+    feeds = read_feeds(spark, sf0001)
+    s = catalog.REPORT_SETTINGS
+    path = f"{scratch}/table"
+    table = incremental.document_table(path)
+    for c in ["2019-12-31 23:59:59", "2022-12-31 23:59:59"]:
+        incremental.upsert_registry(spark, feeds, path, s, c)
+    table.compact(spark, 2)
+    assert table.latest_snapshot(spark) == 2
+    # A version covered by the snapshot is no longer read: made-up garbage there changes nothing.
+    spark.createDataFrame([("nobody", "{}", False)], "master_id string, patient_fhir string, deleted boolean") \
+        .write.mode("append").parquet(f"{path}/version=1")
+    incremental.upsert_registry(spark, feeds, path, s, "2026-12-31 23:59:59")
+    assert table.next_version(spark) == 4
+    got = Counter(map(tuple, table.current(spark).collect()))
+    assert got == Counter(map(tuple, incremental.documents_at(feeds, "2026-12-31 23:59:59", s).collect()))
+
+
+def test_streams_compact_as_they_go(spark, sf001, scratch):
+    split_into_files(spark, sf001, OPTOUTS, f"{scratch}/in", 5)
+    edges = catalog.identity.retired_crosswalk(read_table(spark, sf001, IDENTIFIERS))
+    run = jobs.StreamRun(checkpoint=f"{scratch}/cp", output=f"{scratch}/out", compact_every=2)
+    table = jobs.run_latest_optout(jobs.feed_stream(spark, f"{scratch}/in", OPTOUTS, max_files_per_trigger=1), edges, run)
+    assert table.latest_snapshot(spark) == 4
+    got = Counter(map(tuple, table.current(spark).collect()))
+    assert got == Counter(map(tuple, catalog.latest_per_key(spark, sf001).collect()))
