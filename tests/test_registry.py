@@ -118,3 +118,23 @@ def test_hot_key_paths_give_the_same_results(spark, sf001):
         a = compare.spark_rows(getattr(plain, stage))
         b = compare.spark_rows(getattr(hot, stage))
         assert a == b, stage
+
+
+def test_person_steps_reuse_the_partitioning_by_person(spark, sf0001):
+    """With no broadcasts, keeping persons' addresses shuffles them by master
+    once; merging open periods and nesting add no exchange on top."""
+    old = {k: spark.conf.get(k) for k in ("spark.sql.adaptive.enabled", "spark.sql.autoBroadcastJoinThreshold")}
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        reg = Registry(read_feeds(spark, sf0001), RegistrySettings(**{**SETTINGS.__dict__, "hot_group_rows": None}))
+        plan = reg.person_addresses._jdf.queryExecution().executedPlan().toString()
+    finally:
+        for k, v in old.items():
+            spark.conf.set(k, v)
+    top = plan.split("Union")[0]
+    assert "Exchange" not in top
+    assert re.search(r"SortAggregate\(key=\[master_id#\d+, line#\d+, city#\d+, postal_code#\d+\]", plan)
+    for branch in plan.split("Union")[1:]:
+        first_exchange = branch.split("Exchange", 1)
+        assert len(first_exchange) == 2 and first_exchange[1].lstrip().startswith("hashpartitioning(master_id")
