@@ -182,7 +182,9 @@ class Registry:
         hot = self._hot_ids_of("addresses")
         if hot is None:
             return None
-        return identity.resolve_master_id(hot, self.edges).select("master_id").distinct()
+        # The few hot ids are looked up in a broadcast of their own edges,
+        # not by shuffling the whole crosswalk.
+        return identity.resolve_master_id(hot, self.edges, hot_ids=hot).select("master_id").distinct()
 
     @cached_property
     def person_addresses_kept(self) -> DataFrame:
