@@ -672,6 +672,46 @@ SELECT line, postal_code, city, country, count(*) AS n_spellings, sum(n)::BIGINT
 GROUP BY line, postal_code, city, country"""
 
 
+_DOC_SHAPE = (
+    '{"id":"VARCHAR","identifier":[{"use":"VARCHAR","value":"VARCHAR"}],"name":[{"use":"VARCHAR"}],'
+    '"gender":"VARCHAR","birthDate":"VARCHAR","deceasedDateTime":"VARCHAR",'
+    '"address":[{"use":"VARCHAR","period":{"start":"VARCHAR","end":"VARCHAR"}}],"extension":[{"url":"VARCHAR"}]}'
+)
+
+
+def _bad_day(x: str) -> str:
+    return (f"({x} IS NOT NULL AND NOT (regexp_full_match({x}, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}') "
+            f"AND try_strptime({x}, '%Y-%m-%d') IS NOT NULL))")
+
+
+DOCUMENT_INVARIANTS_SQL = _with(("documents",), f"""
+, parsed AS (SELECT master_id, from_json(patient_fhir, '{_DOC_SHAPE}') AS d FROM documents)
+SELECT DISTINCT master_id, rule FROM (
+    SELECT master_id, 'usual_identifier' AS rule FROM parsed
+    WHERE coalesce(len(list_filter(d.identifier, lambda x: x.use = 'usual')) <> 1
+                   OR list_filter(d.identifier, lambda x: x.use = 'usual')[1].value <> d.id, true)
+    UNION ALL
+    SELECT master_id, 'official_name' FROM parsed
+    WHERE coalesce(len(list_filter(d.name, lambda x: x.use = 'official')) <> 1 OR d.name[1].use <> 'official', true)
+    UNION ALL
+    SELECT master_id, 'gender_code' FROM parsed
+    WHERE coalesce(d.gender NOT IN ('male', 'female', 'unknown'), true)
+    UNION ALL
+    SELECT master_id, 'one_home' FROM parsed
+    WHERE d.address IS NOT NULL
+      AND coalesce(len(list_filter(d.address, lambda x: x.use = 'home')) <> 1 OR d.address[1].use <> 'home', true)
+    UNION ALL
+    SELECT master_id, 'date_form' FROM parsed
+    WHERE {_bad_day('d.birthDate')} OR {_bad_day('d.deceasedDateTime')}
+       OR coalesce(len(list_filter(d.address, lambda x: {_bad_day('x.period.start')} OR {_bad_day('x.period."end"')})) > 0, false)
+    UNION ALL
+    SELECT master_id, 'extension_form' FROM parsed
+    WHERE d.extension IS NOT NULL AND len(d.extension) <> 1
+    UNION ALL
+    SELECT master_id, 'one_per_id' FROM parsed GROUP BY master_id HAVING count(*) > 1
+)""").replace("\n, parsed AS", ",\nparsed AS", 1)
+
+
 def oracle_queries() -> dict[str, str]:
     """Report name to DuckDB SQL."""
     return {
@@ -742,4 +782,5 @@ def oracle_queries() -> dict[str, str]:
         "registry_upsert": REGISTRY_UPSERT_SQL,
         "changed_documents": CHANGED_DOCUMENTS_SQL,
         "address_variants": ADDRESS_VARIANTS_SQL,
+        "document_invariants": DOCUMENT_INVARIANTS_SQL,
     }

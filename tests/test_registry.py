@@ -138,3 +138,27 @@ def test_person_steps_reuse_the_partitioning_by_person(spark, sf0001):
     for branch in plan.split("Union")[1:]:
         first_exchange = branch.split("Exchange", 1)
         assert len(first_exchange) == 2 and first_exchange[1].lstrip().startswith("hashpartitioning(master_id")
+
+
+def test_document_invariants_flag_each_broken_rule(spark):
+    # Made-up documents, each breaking one rule; "g" is published twice.
+    docs = [
+        ("a", '{"id":"a","identifier":[{"use":"old","value":"a"}],"name":[{"use":"official"}],"gender":"male"}'),
+        ("b", '{"id":"b","identifier":[{"use":"usual","value":"b"}],"name":[{"use":"usual"},{"use":"official"}],"gender":"male"}'),
+        ("c", '{"id":"c","identifier":[{"use":"usual","value":"c"}],"name":[{"use":"official"}],"gender":"x"}'),
+        ("d", '{"id":"d","identifier":[{"use":"usual","value":"d"}],"name":[{"use":"official"}],"gender":"male",'
+              '"address":[{"use":"old","period":{}}]}'),
+        ("e", '{"id":"e","identifier":[{"use":"usual","value":"e"}],"name":[{"use":"official"}],"gender":"male",'
+              '"birthDate":"2020-02-31"}'),
+        ("f", '{"id":"f","identifier":[{"use":"usual","value":"f"}],"name":[{"use":"official"}],"gender":"male",'
+              '"extension":[]}'),
+        ("g", '{"id":"g","identifier":[{"use":"usual","value":"g"}],"name":[{"use":"official"}],"gender":"male"}'),
+        ("g", '{"id":"g","identifier":[{"use":"usual","value":"g"}],"name":[{"use":"official"}],"gender":"male"}'),
+        ("h", '{"id":"h","identifier":[{"use":"usual","value":"h"}],"name":[{"use":"official"}],"gender":"female",'
+              '"address":[{"use":"home","line":[null],"period":{"start":"2020-01-01"}}],'
+              '"extension":[{"url":"u","valueBoolean":false}]}'),
+    ]
+    df = spark.createDataFrame(docs, "master_id string, patient_fhir string")
+    got = sorted(map(tuple, quality.document_invariants(df).collect()))
+    assert got == [("a", "usual_identifier"), ("b", "official_name"), ("c", "gender_code"), ("d", "one_home"),
+                   ("e", "date_form"), ("f", "extension_form"), ("g", "one_per_id")]
