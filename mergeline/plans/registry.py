@@ -7,7 +7,7 @@ common exchanges (for instance the crosswalk, joined to three feeds).
 
 Plan shape of :attr:`Registry.documents`::
 
-    patients   scan > cleanse > distinct > re-key > group by master (merge)
+    patients   scan > cleanse > re-key > group by master (merge)
     addresses  scan > cleanse > re-key > keep persons' rows > first per place
                > group by master (sorted array, labelled by position)
     opt-outs   scan > cleanse > re-key > first per master
@@ -15,6 +15,9 @@ Plan shape of :attr:`Registry.documents`::
 
 Every per-master step is an aggregation, so the three inputs of the final
 joins arrive hash-partitioned by ``master_id`` and join without re-shuffling.
+Re-keying routes hot ids (see :meth:`Registry._hot_ids_of`) through a
+broadcast of their own crosswalk edges, and placeholder masters are dropped
+before the shuffle by person.
 """
 
 from __future__ import annotations
