@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 import os
 from collections import Counter
 
@@ -174,3 +175,26 @@ def test_streams_compact_as_they_go(spark, sf001, scratch):
     assert table.latest_snapshot(spark) == 4
     got = Counter(map(tuple, table.current(spark).collect()))
     assert got == Counter(map(tuple, catalog.latest_per_key(spark, sf001).collect()))
+
+
+def test_command_line_publishes_the_registry(spark, sf0001, scratch, capsys):
+    from mergeline.__main__ import main
+
+    paths = {}
+    for table in (PATIENTS, IDENTIFIERS, ADDRESSES, OPTOUTS):
+        cols = [f.name for f in FEED_SCHEMAS[table].fields]
+        (read_table(spark, sf0001, table).select(*cols).write.option("header", True).option("escape", '"')
+         .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False).csv(f"{scratch}/{table}"))
+        paths[table] = f"{scratch}/{table}"
+    s = catalog.REPORT_SETTINGS
+    code = main([
+        "--patients", paths[PATIENTS], "--identifiers", paths[IDENTIFIERS], "--addresses", paths[ADDRESSES],
+        "--optouts", paths[OPTOUTS], "--output", f"{scratch}/out", "--as-of", str(s.as_of),
+        "--identifier-system", s.identifier_system, "--optout-url", s.optout_url,
+    ])
+    assert code == 0
+    printed = [json.loads(line) for line in capsys.readouterr().out.splitlines() if line.startswith("{")]
+    assert {p["stage"] for p in printed} >= {"patients_raw", "documents"}
+    got = Counter(r.value for r in read_lines(spark, f"{scratch}/out").collect())
+    expected = Counter(r.patient_fhir for r in Registry(read_feeds(spark, sf0001), s).documents.collect())
+    assert got == expected
