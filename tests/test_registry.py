@@ -162,3 +162,27 @@ def test_document_invariants_flag_each_broken_rule(spark):
     got = sorted(map(tuple, quality.document_invariants(df).collect()))
     assert got == [("a", "usual_identifier"), ("b", "official_name"), ("c", "gender_code"), ("d", "one_home"),
                    ("e", "date_form"), ("f", "extension_form"), ("g", "one_per_id")]
+
+
+def test_hot_strangers_are_dropped_before_the_shuffle_by_person(spark):
+    from mergeline.plans.registry import keep_rows_of
+
+    # Made-up child rows: a placeholder id that is no person, a busy person and two ordinary ones.
+    rows = spark.createDataFrame(
+        [("999999999", i) for i in range(60)] + [("P1", i) for i in range(30)] + [("P2", 1), ("P3", 2), ("X", 3)],
+        "master_id string, n int",
+    )
+    persons = spark.createDataFrame([("P1",), ("P2",), ("P3",)], "master_id string")
+    hot = spark.createDataFrame([("999999999",), ("P1",)], "master_id string")
+    kept = keep_rows_of(rows, persons, hot_keys=hot)
+    assert Counter(r.master_id for r in kept.collect()) == Counter({"P1": 30, "P2": 1, "P3": 1})
+    old = {k: spark.conf.get(k) for k in ("spark.sql.adaptive.enabled", "spark.sql.autoBroadcastJoinThreshold")}
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = keep_rows_of(rows, persons, hot_keys=hot)._jdf.queryExecution().executedPlan().toString()
+    finally:
+        for k, v in old.items():
+            spark.conf.set(k, v)
+    below_shuffle = plan.split("Exchange hashpartitioning(master_id", 1)[1]
+    assert "BroadcastHashJoin" in below_shuffle and "LeftAnti" in below_shuffle
