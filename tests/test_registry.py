@@ -186,3 +186,19 @@ def test_hot_strangers_are_dropped_before_the_shuffle_by_person(spark):
             spark.conf.set(k, v)
     below_shuffle = plan.split("Exchange hashpartitioning(master_id", 1)[1]
     assert "BroadcastHashJoin" in below_shuffle and "LeftAnti" in below_shuffle
+
+
+def test_hot_ids_resolve_through_their_own_edges(spark):
+    from mergeline.operators import identity
+
+    # Made-up rows: a hot placeholder, a hot retired id and ordinary ids.
+    rows = spark.createDataFrame(
+        [("999999999", i) for i in range(40)] + [("R1", i) for i in range(20)] + [("R2", 1), ("A", 2), (None, 3)],
+        "record_id string, n int",
+    )
+    edges = spark.createDataFrame([("R1", "S1"), ("R2", "S2"), ("Z", "Y")], "retired_id string, successor_id string")
+    hot = spark.createDataFrame([("999999999",), ("R1",)], "record_id string")
+    plain = Counter(map(tuple, identity.resolve_master_id(rows, edges).select("record_id", "master_id", "n").collect()))
+    split = Counter(map(tuple, identity.resolve_master_id(rows, edges, hot_ids=hot).select("record_id", "master_id", "n").collect()))
+    assert split == plain
+    assert {(r, m) for r, m, _ in split} == {("999999999", "999999999"), ("R1", "S1"), ("R2", "S2"), ("A", "A"), (None, None)}
