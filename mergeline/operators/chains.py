@@ -3,7 +3,8 @@
 The jobs keep one row per id and improve it round by round with joins, so a
 round is a few shuffles over the id table, never a walk on the driver. Each
 round's state is checkpointed into the shared work folder to cut the lineage,
-and a round count (a cheap scan of that checkpoint) decides when to stop.
+and a check for any row still moving (a cheap scan of that checkpoint)
+decides when to stop.
 
 * :func:`follow_id_chains` uses pointer doubling: every round each id jumps to
   its pointer's pointer, so a chain of length L is resolved in log2(L) rounds.
@@ -70,8 +71,7 @@ def follow_id_chains(edges: DataFrame, *, max_rounds: int | None = None) -> Data
             ).otherwise(F.col("_e") | (new_min == F.col("node")) | (F.col("_p") == F.col("node"))).alias("endless"),
             (ends_here & ~F.col("endless")).alias("settled"),
         ).checkpoint(eager=True)
-        moving = state.filter(~F.col("settled") & ~F.col("endless")).count()
-        if moving == 0:
+        if state.filter(~F.col("settled") & ~F.col("endless")).isEmpty():
             break
     endless = F.col("endless") | ~F.col("settled")
     return state.select(
@@ -129,13 +129,13 @@ def connected_labels(nodes: DataFrame, edges: DataFrame, *, max_rounds: int = 64
             "node", F.least(F.col("label"), F.coalesce(F.col("_pl"), F.col("label"))).alias("label")
         )
         new_labels = shortcut.checkpoint(eager=True)
-        changed = (
+        unchanged = (
             new_labels.join(labels.select("node", F.col("label").alias("_old")), "node")
             .filter(F.col("label") != F.col("_old"))
-            .count()
+            .isEmpty()
         )
         labels = new_labels
-        if changed == 0:
+        if unchanged:
             break
     return labels
 
