@@ -198,3 +198,19 @@ def test_command_line_publishes_the_registry(spark, sf0001, scratch, capsys):
     got = Counter(r.value for r in read_lines(spark, f"{scratch}/out").collect())
     expected = Counter(r.patient_fhir for r in Registry(read_feeds(spark, sf0001), s).documents.collect())
     assert got == expected
+
+
+def test_daily_arrivals_stream_counts_every_row(spark, sf0001, scratch):
+    feeds = {}
+    for t in (PATIENTS, IDENTIFIERS, ADDRESSES, OPTOUTS):
+        split_into_files(spark, sf0001, t, f"{scratch}/{t}", 3)
+        feeds[t] = jobs.feed_stream(spark, f"{scratch}/{t}", t, max_files_per_trigger=1)
+    run = jobs.StreamRun(checkpoint=f"{scratch}/cp", output=f"{scratch}/out", compact_every=2)
+    got = Counter(map(tuple, jobs.run_daily_arrivals(feeds, run).current(spark).collect()))
+    expected = Counter()
+    raw = read_feeds(spark, sf0001)
+    for label, df in (("patients", raw.patients), ("identifiers", raw.identifiers),
+                      ("addresses", raw.addresses), ("optouts", raw.optouts)):
+        for r in df.groupBy(F.to_date("received_at").alias("day")).count().collect():
+            expected[(label, r.day, r["count"])] += 1
+    assert got == expected
