@@ -182,10 +182,19 @@ def attach_optout(persons: DataFrame, latest: DataFrame) -> DataFrame:
     return persons.select("master_id").join(latest.select("master_id", "opted_out"), "master_id", "left")
 
 
-def address_timeline(labelled: DataFrame, n: int = 20) -> DataFrame:
-    """The first ``n`` labelled rows by master id, then rank."""
+def address_timeline(kept: DataFrame, n: int = 20) -> DataFrame:
+    """The first ``n`` labelled rows by master id, then rank.
+
+    Only the masters met in the first ``n`` rows in master order can appear,
+    so they are found with a top-n (partial top-n per task, then a merge),
+    and only their rows are ranked: the report costs a scan, not a ranking
+    of every person's history.
+    """
+    first_masters = kept.select("master_id").orderBy(F.col("master_id").asc_nulls_last()).limit(n).distinct()
+    few = kept.join(F.broadcast(first_masters), "master_id", "left_semi")
     return (
-        labelled.select("master_id", "city", "use", "start_date", "end_date", "rank")
+        label_current(few, hot_group_rows=None)
+        .select("master_id", "city", "use", "start_date", "end_date", "rank")
         .orderBy(F.col("master_id").asc_nulls_last(), F.col("rank").asc())
         .limit(n)
     )

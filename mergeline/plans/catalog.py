@@ -200,7 +200,7 @@ def attach_optout(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def address_timeline(spark: SparkSession, base_dir: str) -> DataFrame:
-    return history.address_timeline(registry(spark, base_dir).addresses_labelled, 20)
+    return history.address_timeline(registry(spark, base_dir).addresses_kept, 20)
 
 
 def current_address(spark: SparkSession, base_dir: str) -> DataFrame:
