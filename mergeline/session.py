@@ -5,7 +5,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_DIR_KEY = "spark.checkpoint.dir"
 
@@ -58,3 +58,14 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
 def fresh_work_path(spark: SparkSession, label: str) -> str:
     """A new, unused path under the shared work folder."""
     return f"{shared_work_dir(spark)}/{label}-{uuid.uuid4().hex}"
+
+
+def write_and_reread(df: DataFrame, label: str) -> DataFrame:
+    """``df`` written as Parquet in the shared work folder and read back.
+
+    This cuts the lineage: a lost executor rereads files instead of repeating
+    the steps before them, and the planner knows the table's real size.
+    """
+    path = fresh_work_path(df.sparkSession, label)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
