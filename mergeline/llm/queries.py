@@ -11,8 +11,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from mergeline.llm.additive_quality import score_quality
 from mergeline.llm.bpe_count import count_tokens
+from mergeline.llm.embedding_neighbors import near_embeddings
 from mergeline.llm.host_rules import MEASURES, apply_quality_rules
 from mergeline.llm.packing import PIECE_COLUMNS, pack_documents
+from mergeline.llm.shingle_join import join_near_duplicates
 from mergeline.llm.source_mix import mix_sources
 from mergeline.llm.training_order import write_training_order
 from mergeline.llm.url_filter import HostRule, judge_urls
@@ -44,6 +46,16 @@ def host_quality(spark: SparkSession, base_dir: str) -> DataFrame:
     return judged.select("doc_id", *MEASURES, "base_failed", "kept", "host_rejected")
 
 
+def near_vectors(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Groups of vectors with a cosine of 0.9 or more."""
+    return near_embeddings(_table(spark, base_dir, "embeddings"))
+
+
+def near_documents(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Groups of documents that share 85 % of their 4-word shingles."""
+    return join_near_duplicates(_table(spark, base_dir, "documents"))
+
+
 def training_order(spark: SparkSession, base_dir: str) -> DataFrame:
     """All documents as token sequences in shuffled order, and where each lies."""
     folder = fresh_work_path(spark, "training-order")
