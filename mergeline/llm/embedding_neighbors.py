@@ -103,12 +103,11 @@ def _first_shared(keys: np.ndarray, bucket: int, a: np.ndarray, b: np.ndarray) -
 
 def links_within(ids: np.ndarray, copies: np.ndarray, vectors: np.ndarray, keys: np.ndarray, side: np.ndarray, bucket: int, least: float) -> tuple:
     """Links among the vectors of a bucket: ids, links to others' copies, and the
-    smallest id that each is connected with here. Vectors of two different sides are
-    compared, or all if there is one side."""
+    smallest id that each is connected with here. ``side`` tells the two blocks of a
+    large bucket that meet here apart; 0 stands for a block that meets itself."""
     unit = vectors / np.linalg.norm(vectors, axis=1)[:, None]
     near = np.triu(unit @ unit.T >= least, 1)
-    if side.any() and not side.all():
-        near &= side[:, None] != side
+    near &= (side == 0) | (side[:, None] != side)
     a, b = np.nonzero(near)
     if not len(a):
         return ids[:0], copies[:0], ids[:0]
@@ -132,7 +131,7 @@ def _bucket_links(keyed: DataFrame, how: CosineMatch) -> DataFrame:
     own = F.pmod(F.xxhash64("id"), blocks)
     meetings = F.transform(
         F.sequence(F.lit(0), blocks - 1),
-        lambda b: F.struct(F.least(own, b).alias("low"), F.greatest(own, b).alias("high"), (own > b).alias("side")),
+        lambda b: F.struct(F.least(own, b).alias("low"), F.greatest(own, b).alias("high"), F.when(own == b, 0).when(own < b, 1).otherwise(2).alias("side")),
     )
     met = entries.join(large, "bucket", "left").withColumn("meeting", F.explode(meetings)).select(
         "id", "copies", "vector", "keys", "bucket", F.col("meeting.side").alias("side"),
@@ -147,7 +146,7 @@ def _bucket_links(keyed: DataFrame, how: CosineMatch) -> DataFrame:
                 keys = _matrix(of["keys"]).reshape(len(rows), how.tables, -1)
                 found = links_within(
                     of["id"].to_numpy(), of["copies"].to_numpy(), _matrix(of["vector"]), keys,
-                    of["side"].to_numpy(zero_copy_only=False), of["bucket"][0].as_py(), how.least,
+                    of["side"].to_numpy(), of["bucket"][0].as_py(), how.least,
                 )
                 if len(found[0]):
                     yield pa.RecordBatch.from_arrays([pa.array(c) for c in found], ["id", "links", "label"])
