@@ -60,12 +60,13 @@ def fresh_work_path(spark: SparkSession, label: str) -> str:
     return f"{shared_work_dir(spark)}/{label}-{uuid.uuid4().hex}"
 
 
-def write_and_reread(df: DataFrame, label: str) -> DataFrame:
-    """``df`` written as Parquet in the shared work folder and read back.
+def write_and_reread(df: DataFrame, label: str, **options: str) -> DataFrame:
+    """``df`` written as Parquet in the shared work folder and read back;
+    ``options`` go to the writer.
 
     This cuts the lineage: a lost executor rereads files instead of repeating
     the steps before them, and the planner knows the table's real size.
     """
     path = fresh_work_path(df.sparkSession, label)
-    df.write.parquet(path)
+    df.write.options(**options).parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
