@@ -8,9 +8,12 @@ from pyspark.sql.types import ArrayType, StringType
 
 from mergeline.functions.text import title_case
 
-# The cell must be one bracketed array, optionally padded by whitespace; Spark's
-# JSON reader would otherwise accept trailing text after the closing bracket.
-_BRACKETED = r"(?s)^\s*\[.*\]\s*\z"
+# One complete JSON array and nothing else: Spark's reader stops at the closing
+# bracket and would accept what follows. Possessive quantifiers keep long cells
+# from being tried again in other ways.
+_STRING = r'"(?:[^"\\\x00-\x1f]++|\\.)*+"'
+_ELEMENT = rf"(?:{_STRING}|null|true|false|-?[0-9][0-9.eE+-]*+)"
+_ARRAY = rf"(?s)^\s*+\[\s*+(?:{_ELEMENT}\s*+(?:,\s*+{_ELEMENT}\s*+)*+)?+\]\s*+\z"
 
 
 def decode_json_array(c: Column | str) -> Column:
@@ -18,10 +21,10 @@ def decode_json_array(c: Column | str) -> Column:
 
     Elements keep their exact text (escapes decoded). A JSON null element stays
     a null element. Malformed text, a raw control character inside a string, a
-    truncated array or a bare value that is not an array gives null.
+    truncated array, text after the array or a bare value gives null.
     """
     col = F.col(c) if isinstance(c, str) else c
-    return F.when(col.rlike(_BRACKETED), F.from_json(col, ArrayType(StringType())))
+    return F.when(col.rlike(_ARRAY), F.from_json(col, ArrayType(StringType()), {"allowSingleQuotes": "false"}))
 
 
 def title_case_array(arr: Column | str) -> Column:

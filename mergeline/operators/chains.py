@@ -1,38 +1,39 @@
-"""Iterative graph jobs over retirement edges.
-
-The jobs keep one row per id and improve it round by round with joins, so a
-round is a few shuffles over the id table, never a walk on the driver. Each
-round's state is checkpointed into the shared work folder to cut the lineage,
-and a check for any row still moving (a cheap scan of that checkpoint)
-decides when to stop.
-
-* :func:`follow_id_chains` uses pointer doubling: every round each id jumps to
-  its pointer's pointer, so a chain of length L is resolved in log2(L) rounds.
-  A walk that revisits its start is a cycle; ids whose walk reaches a cycle
-  are marked endless. A walk that has taken at least as many hops as there are
-  edges must have repeated an id, which bounds the rounds even for cycles the
-  revisit test has not caught yet.
-
-* :func:`id_clusters` propagates the smallest id over undirected edges, with
-  a shortcut step (label of the label) that halves path lengths each round.
-
-* :func:`retirement_cycles` runs the doubling for a fixed log2(edges) rounds
-  and reads the cycles off the pointers of the walks that never end.
+"""Graph jobs over retirement edges.
+
+Every retired id has one edge, so each connected component of the crosswalk either
+drains into a single id without an edge or holds exactly one cycle. Finding the
+components first therefore settles where every chain ends and which never do; only
+distances and cycle members are then worked out, by pointer doubling: each round
+every id jumps to its pointer's pointer, so a chain of length L takes log2(L) rounds.
+Rounds are written to the shared work folder and read back.
 """
 
 from __future__ import annotations
 
-import math
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from mergeline.functions.text import blank_to_null, strip_spaces
+from mergeline.operators.components import component_labels
 from mergeline.operators.identity import retirement_rows
-from mergeline.session import ensure_checkpoint_dir
+from mergeline.session import write_and_reread
 
 
-def follow_id_chains(edges: DataFrame, *, max_rounds: int | None = None) -> DataFrame:
+def _walks(edges: DataFrame) -> DataFrame:
+    """``node``, ``ptr`` (its successor), ``group`` (its component), the ``members``
+    of that component and its ``end``, the id without an edge (null in a cycle)."""
+    labels = write_and_reread(component_labels(edges, "retired_id", "successor_id"), "chain-groups")
+    labels = labels.withColumnRenamed("label", "group")
+    steps = edges.select(F.col("retired_id").alias("node"), F.col("successor_id").alias("ptr"))
+    groups = labels.join(steps, "node", "left").groupBy("group").agg(
+        F.count(F.lit(1)).alias("members"), F.max(F.when(F.col("ptr").isNull(), F.col("node"))).alias("end")
+    )
+    return write_and_reread(steps.join(labels, "node").join(groups, "group"), "chains")
+
+
+def follow_id_chains(edges: DataFrame) -> DataFrame:
     """Walk every retired id's chain of successors to its end.
 
     ``edges`` has one ``(retired_id, successor_id)`` per retired id. Output,
@@ -40,46 +41,24 @@ def follow_id_chains(edges: DataFrame, *, max_rounds: int | None = None) -> Data
     edge), ``hops`` (edges taken, at least 1) and ``endless`` (the walk never
     ends; then ``final_id`` and ``hops`` are null).
     """
-    spark = edges.sparkSession
-    ensure_checkpoint_dir(spark)
-    state = edges.select(
-        F.col("retired_id").alias("node"),
-        F.col("successor_id").alias("ptr"),
-        F.lit(1).cast("bigint").alias("hops"),
-        F.col("successor_id").alias("seg_min"),
-        (F.col("successor_id") == F.col("retired_id")).alias("endless"),
-        F.lit(False).alias("settled"),
-    ).checkpoint(eager=True)
-    n_edges = state.count()
-    bound = max_rounds if max_rounds is not None else math.ceil(math.log2(max(n_edges, 2))) + 2
-    for _ in range(bound):
-        nxt = state.select(
-            F.col("node").alias("_n"), F.col("ptr").alias("_p"), F.col("hops").alias("_h"),
-            F.col("seg_min").alias("_s"), F.col("endless").alias("_e"),
-        )
-        j = state.join(nxt, F.col("ptr") == F.col("_n"), "left")
-        ends_here = F.col("_n").isNull()
-        frozen = ends_here | F.col("endless")
-        new_min = F.least(F.col("seg_min"), F.col("_s"))
-        state = j.select(
-            "node",
-            F.when(frozen, F.col("ptr")).otherwise(F.col("_p")).alias("ptr"),
-            F.when(frozen, F.col("hops")).otherwise(F.col("hops") + F.col("_h")).alias("hops"),
-            F.when(frozen, F.col("seg_min")).otherwise(new_min).alias("seg_min"),
-            F.when(
-                frozen, F.col("endless")
-            ).otherwise(F.col("_e") | (new_min == F.col("node")) | (F.col("_p") == F.col("node"))).alias("endless"),
-            (ends_here & ~F.col("endless")).alias("settled"),
-        ).checkpoint(eager=True)
-        if state.filter(~F.col("settled") & ~F.col("endless")).isEmpty():
-            break
-    endless = F.col("endless") | ~F.col("settled")
-    return state.select(
-        F.col("node").alias("retired_id"),
-        F.when(endless, F.lit(None).cast("string")).otherwise(F.col("ptr")).alias("final_id"),
-        F.when(endless, F.lit(None).cast("bigint")).otherwise(F.col("hops")).alias("hops"),
-        endless.alias("endless"),
+    walks = _walks(edges)
+    ending = walks.filter("end is not null").select("node", "ptr", F.lit(1).cast("bigint").alias("hops"), "end")
+    arrived, moving = [ending.filter("ptr = end")], ending.filter("ptr != end")
+    while not moving.isEmpty():
+        ahead = reduce(DataFrame.unionByName, arrived, moving)
+        ahead = ahead.select(F.col("node").alias("ptr"), F.col("ptr").alias("next"), F.col("hops").alias("more"))
+        moved = moving.join(ahead, "ptr").select("node", F.col("next").alias("ptr"), (F.col("hops") + F.col("more")).alias("hops"), "end")
+        moved = write_and_reread(moved, "chain-steps")
+        arrived.append(moved.filter("ptr = end"))
+        moving = moved.filter("ptr != end")
+    ended = reduce(DataFrame.unionByName, arrived).select(
+        F.col("node").alias("retired_id"), F.col("end").alias("final_id"), "hops", F.lit(False).alias("endless")
     )
+    endless = walks.filter("end is null").select(
+        F.col("node").alias("retired_id"), F.lit(None).cast("string").alias("final_id"),
+        F.lit(None).cast("bigint").alias("hops"), F.lit(True).alias("endless"),
+    )
+    return ended.unionByName(endless)
 
 
 def chain_end_edges(chains: DataFrame) -> DataFrame:
@@ -89,8 +68,8 @@ def chain_end_edges(chains: DataFrame) -> DataFrame:
 
 
 def registry_graph(raw_identifiers: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Nodes (every stripped id of the registry) and undirected edges (every
-    retirement row with both ids, conflicting ones included)."""
+    """Nodes (every stripped id of the registry) and edges (every retirement row
+    with both ids, conflicting ones included)."""
     ids = raw_identifiers.select(
         blank_to_null(strip_spaces("record_id")).alias("a"),
         blank_to_null(strip_spaces("successor_id")).alias("b"),
@@ -103,47 +82,14 @@ def registry_graph(raw_identifiers: DataFrame) -> tuple[DataFrame, DataFrame]:
     rows = retirement_rows(raw_identifiers).filter(
         F.col("retired_id").isNotNull() & F.col("successor_id").isNotNull()
     )
-    pairs = rows.select(F.col("retired_id").alias("u"), F.col("successor_id").alias("v"))
-    edges = pairs.unionByName(pairs.select(F.col("v").alias("u"), F.col("u").alias("v"))).filter(
-        F.col("u") != F.col("v")
-    ).distinct()
+    edges = rows.select(F.col("retired_id").alias("u"), F.col("successor_id").alias("v"))
     return nodes, edges
 
 
-def connected_labels(nodes: DataFrame, edges: DataFrame, *, max_rounds: int = 64) -> DataFrame:
-    """``(node, label)``: the smallest node id of each node's component."""
-    spark = nodes.sparkSession
-    ensure_checkpoint_dir(spark)
-    labels = nodes.select("node", F.col("node").alias("label")).checkpoint(eager=True)
-    for _ in range(max_rounds):
-        neighbour_min = (
-            edges.join(labels.select(F.col("node").alias("v"), F.col("label").alias("_l")), "v")
-            .groupBy("u")
-            .agg(F.min("_l").alias("_nl"))
-        )
-        stepped = labels.join(neighbour_min, F.col("node") == F.col("u"), "left").select(
-            "node", F.least(F.col("label"), F.coalesce(F.col("_nl"), F.col("label"))).alias("label")
-        )
-        parent = stepped.select(F.col("node").alias("_pn"), F.col("label").alias("_pl"))
-        shortcut = stepped.join(parent, F.col("label") == F.col("_pn"), "left").select(
-            "node", F.least(F.col("label"), F.coalesce(F.col("_pl"), F.col("label"))).alias("label")
-        )
-        new_labels = shortcut.checkpoint(eager=True)
-        unchanged = (
-            new_labels.join(labels.select("node", F.col("label").alias("_old")), "node")
-            .filter(F.col("label") != F.col("_old"))
-            .isEmpty()
-        )
-        labels = new_labels
-        if unchanged:
-            break
-    return labels
-
-
 def id_clusters(raw_identifiers: DataFrame) -> DataFrame:
     """Every registry id with its component's smallest id and size."""
     nodes, edges = registry_graph(raw_identifiers)
-    labels = connected_labels(nodes, edges)
+    labels = nodes.join(component_labels(edges, "u", "v"), "node", "left").select("node", F.coalesce("label", "node").alias("label"))
     sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("cluster_size"))
     return labels.join(sizes, "label").select(
         F.col("node").alias("record_id"), F.col("label").alias("cluster_id"), "cluster_size"
@@ -154,34 +100,15 @@ def retirement_cycles(edges: DataFrame) -> DataFrame:
     """Every id that lies on a retirement cycle: ``(cycle_id, record_id,
     cycle_length)``, ``cycle_id`` being the smallest id of its cycle.
 
-    Pointer doubling without early stops: after R rounds with 2^R at least
-    the number of edges, the pointer of every walk that never ends has entered
-    its cycle, and the pointers of all such walks cover every cycle node. Each
-    cycle node's walk segment then spans its whole cycle, so its minimum names
-    the cycle. One row per member keeps a long cycle spread over many tasks.
+    A component without an end holds one cycle. Once its ids have jumped at least as
+    far as it has members, their pointers are on that cycle and cover all of it.
     """
-    spark = edges.sparkSession
-    ensure_checkpoint_dir(spark)
-    state = edges.select(
-        F.col("retired_id").alias("node"),
-        F.col("successor_id").alias("ptr"),
-        F.col("successor_id").alias("seg_min"),
-        F.lit(False).alias("settled"),
-    ).checkpoint(eager=True)
-    rounds = math.ceil(math.log2(max(state.count(), 2))) + 1
-    for _ in range(rounds):
-        nxt = state.select(F.col("node").alias("_n"), F.col("ptr").alias("_p"), F.col("seg_min").alias("_s"))
-        j = state.join(nxt, F.col("ptr") == F.col("_n"), "left")
-        ends = F.col("_n").isNull()
-        state = j.select(
-            "node",
-            F.when(ends, F.col("ptr")).otherwise(F.col("_p")).alias("ptr"),
-            F.when(ends, F.col("seg_min")).otherwise(F.least(F.col("seg_min"), F.col("_s"))).alias("seg_min"),
-            ends.alias("settled"),
-        ).checkpoint(eager=True)
-        if state.filter(~F.col("settled")).isEmpty():
-            break
-    members = state.filter(~F.col("settled")).select(F.col("ptr").alias("node")).distinct()
-    named = state.join(members, "node").select(F.col("seg_min").alias("cycle_id"), F.col("node").alias("record_id"))
-    lengths = named.groupBy("cycle_id").agg(F.count(F.lit(1)).alias("cycle_length"))
-    return named.join(lengths, "cycle_id")
+    state = write_and_reread(_walks(edges).filter("end is null").select("node", "ptr", "group", "members"), "cycle-steps")
+    largest, jumped = state.agg(F.max("members")).first()[0] or 0, 1
+    while jumped < largest:
+        ahead = state.select(F.col("node").alias("ptr"), F.col("ptr").alias("next"))
+        state = write_and_reread(state.join(ahead, "ptr").select("node", F.col("next").alias("ptr"), "group", "members"), "cycle-steps")
+        jumped *= 2
+    on_cycle = state.select("group", F.col("ptr").alias("record_id")).distinct()
+    cycles = on_cycle.groupBy("group").agg(F.min("record_id").alias("cycle_id"), F.count(F.lit(1)).alias("cycle_length"))
+    return on_cycle.join(cycles, "group").select("cycle_id", "record_id", "cycle_length")

@@ -179,12 +179,14 @@ def clean_addresses(
     return raw.select(*[expr.alias(name) for name, expr in address_cleansing(formats, rules).items()])
 
 
-def clean_optouts(raw: DataFrame, formats: Sequence[str] = DATE_FORMATS) -> DataFrame:
-    """Cleanse every opt-out row; row count unchanged, repeats kept."""
+def clean_optouts(raw: DataFrame, formats: Sequence[str] = DATE_FORMATS, *, keep: Sequence[str] = ()) -> DataFrame:
+    """Cleanse every opt-out row; row count unchanged, repeats kept. ``keep`` names
+    raw columns to carry along."""
     return raw.select(
         blank_to_null(strip_spaces("record_id")).alias("record_id"),
         recode_flag("answer").alias("opted_out"),
         parse_mixed_dates("collected_on", formats).alias("collected_on"),
+        *keep,
     )
 
 

@@ -21,6 +21,7 @@ from mergeline.operators.ranking import (
     first_per_group,
     number_rows,
     open_period_first,
+    repeat_rows,
     sort_struct,
     true_false_null,
 )
@@ -56,8 +57,26 @@ def _open_order_parts() -> list[Column]:
     return parts
 
 
-def _known(resolved_addresses: DataFrame) -> DataFrame:
-    return resolved_addresses.filter(F.col("master_id").isNotNull()).select(*ADDRESS_ROW)
+_VALUES = tuple(c for c in ADDRESS_ROW if c not in PLACE)
+
+
+def _counted(resolved_addresses: DataFrame) -> DataFrame:
+    """Distinct rows with a master, how often each came (``copies``) and whether its
+    period is open (``is_open``).
+
+    Both numbers come out of the aggregation, so a later filter on them stays above
+    its exchange and every use of this table shares one scan.
+    """
+    known = resolved_addresses.filter(F.col("master_id").isNotNull())
+    return known.groupBy(*ADDRESS_ROW).agg(
+        F.count(F.lit(1)).alias("copies"), F.max(F.col("end_date").isNull()).alias("is_open")
+    )
+
+
+def _closed_and_first(counted: DataFrame, firsts: DataFrame) -> DataFrame:
+    """Every closed row as often as it came, and each place's first row if open."""
+    closed = repeat_rows(counted.filter(~F.col("is_open")).select(*ADDRESS_ROW, "copies"), "copies")
+    return closed.unionByName(firsts.filter("is_open").select(*ADDRESS_ROW))
 
 
 def dedup_open_periods(resolved_addresses: DataFrame) -> DataFrame:
@@ -67,21 +86,18 @@ def dedup_open_periods(resolved_addresses: DataFrame) -> DataFrame:
     Closed rows still count when ranking a place, so an open row behind a
     later-starting closed row is dropped.
     """
-    rows = _known(resolved_addresses)
-    closed = rows.filter(F.col("end_date").isNotNull())
-    firsts = first_per_group(rows, list(PLACE), address_order_parts(), [c for c in ADDRESS_ROW if c not in PLACE])
-    kept_open = firsts.filter(F.col("end_date").isNull()).select(*ADDRESS_ROW)
-    return closed.unionByName(kept_open)
+    counted = _counted(resolved_addresses)
+    firsts = first_per_group(counted, list(PLACE), address_order_parts(), [*_VALUES, "copies", "is_open"])
+    return _closed_and_first(counted, firsts)
 
 
 def open_period_merge(resolved_addresses: DataFrame) -> DataFrame:
     """Keep every closed row and, per place, only the first open row, ranking
     open rows only."""
-    rows = _known(resolved_addresses)
-    closed = rows.filter(F.col("end_date").isNotNull())
-    open_rows = rows.filter(F.col("end_date").isNull())
-    firsts = first_per_group(open_rows, list(PLACE), _open_order_parts(), [c for c in ADDRESS_ROW if c not in PLACE])
-    return closed.unionByName(firsts.select(*ADDRESS_ROW))
+    counted = _counted(resolved_addresses)
+    order = [~F.col("is_open"), *_open_order_parts()]
+    firsts = first_per_group(counted, list(PLACE), order, [*_VALUES, "copies", "is_open"])
+    return _closed_and_first(counted, firsts)
 
 
 def label_current(
@@ -172,6 +188,24 @@ def latest_per_key(resolved_optouts: DataFrame) -> DataFrame:
     return first_per_group(rows, ["master_id"], order, ["opted_out", "collected_on"])
 
 
+def consent_history(resolved_answers: DataFrame, *, hot_masters: DataFrame | None = None) -> DataFrame:
+    """Every answer of a person in collection order, marking the one that counts.
+
+    ``resolved_answers`` has one row per answer: ``master_id``, ``record_id``,
+    ``answer`` (as given), ``opted_out``, ``collected_on`` and ``received_at``.
+    ``position`` runs from 1 by collection date, then meaning, then load time; nulls
+    come first. The last position is ``in_force``.
+    """
+    columns = ("record_id", "answer", "opted_out", "collected_on", "received_at")
+    answers = resolved_answers.filter(F.col("master_id").isNotNull()).select("master_id", *columns)
+    order = [F.col(c).asc_nulls_first() for c in ("collected_on", "opted_out", "received_at", "record_id", "answer")]
+    numbered = number_rows(answers, ["master_id"], order, "position", hot_group_rows=None, hot_keys=hot_masters)
+    answered = answers.groupBy("master_id").agg(F.count(F.lit(1)).alias("_last"))
+    return numbered.join(answered, "master_id").select(
+        "master_id", "position", *columns, (F.col("position") == F.col("_last")).alias("in_force")
+    )
+
+
 def attach_addresses(persons: DataFrame, nested: DataFrame) -> DataFrame:
     """Every person with its address array, null when it has none."""
     return persons.select("master_id").join(nested, "master_id", "left").select("master_id", "addresses")

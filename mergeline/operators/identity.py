@@ -18,7 +18,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from mergeline.functions.codes import STATUS_RETIRED
+from mergeline.functions.codes import STATUS_RETIRED, UNKNOWN_GENDER
 from mergeline.functions.dates import DATE_FORMATS, parse_mixed_dates
 from mergeline.operators.cleanse import CLEAN_PATIENT_COLUMNS, status_rows
 from mergeline.operators.ranking import (
@@ -34,6 +34,9 @@ IDENTITY_COLUMNS = (
     "birth_name", "usual_name", "given_names", "birth_date", "gender", "death_date", "valid_until",
 )
 
+# Tasks over which the rows of a hot id are spread.
+HOT_ID_PARTS = 64
+
 
 def retirement_rows(raw_identifiers: DataFrame, formats: Sequence[str] = DATE_FORMATS) -> DataFrame:
     """Every retirement row, ids stripped (empty as null), date parsed.
@@ -78,25 +81,23 @@ def resolve_master_id(
     one row per retired id.
 
     ``hot_ids`` (a small ``record_id`` table, such as a placeholder id holding
-    a large share of rows) keeps those rows out of the shuffle on the id: they
-    are looked up in a broadcast of their own few edges, and only the other
-    rows take the shuffled join.
+    a large share of rows) spreads the rows of those ids over many tasks: each row
+    gets one of :data:`HOT_ID_PARTS` salts, and the few edges of hot ids are
+    repeated for every salt.
     """
     lookup = edges.select(F.col("retired_id").alias("_retired"), F.col("successor_id").alias("_successor"))
-
-    def resolve(rows: DataFrame, table: DataFrame) -> DataFrame:
-        joined = rows.join(table, F.col(id_col) == F.col("_retired"), "left")
-        return joined.withColumn(master_col, F.coalesce(F.col("_successor"), F.col(id_col))).drop(
-            "_retired", "_successor"
+    same = F.col(id_col) == F.col("_retired")
+    if hot_ids is not None:
+        hot = F.broadcast(hot_ids.select(F.col("record_id").alias("_hot")))
+        salt = F.when(F.col("_hot").isNotNull(), F.monotonically_increasing_id() % HOT_ID_PARTS).otherwise(0)
+        df = df.join(hot, F.col(id_col) == F.col("_hot"), "left").withColumn("_salt", salt).drop("_hot")
+        salts = F.sequence(F.lit(0), F.when(F.col("_hot").isNotNull(), HOT_ID_PARTS - 1).otherwise(0))
+        lookup = lookup.join(hot, F.col("_retired") == F.col("_hot"), "left").select(
+            "_retired", "_successor", F.explode(salts).cast("bigint").alias("_part")
         )
-
-    if hot_ids is None:
-        return resolve(df, lookup)
-    hot = F.broadcast(hot_ids.select(F.col("record_id").alias(id_col)))
-    hot_edges = lookup.join(hot.select(F.col(id_col).alias("_retired")), "_retired", "left_semi")
-    hot_rows = resolve(df.join(hot, id_col, "left_semi"), F.broadcast(hot_edges))
-    cold_rows = resolve(df.join(hot, id_col, "left_anti"), lookup)
-    return cold_rows.unionByName(hot_rows)
+        same &= F.col("_salt") == F.col("_part")
+    resolved = df.join(lookup, same, "left").withColumn(master_col, F.coalesce(F.col("_successor"), F.col(id_col)))
+    return resolved.drop("_retired", "_successor", "_salt", "_part")
 
 
 def surviving_rows(resolved_patients: DataFrame) -> DataFrame:
@@ -162,6 +163,26 @@ def resolved_clean_patients(clean: DataFrame, edges: DataFrame) -> DataFrame:
     return resolved.select("record_id", "master_id", *[c for c in CLEAN_PATIENT_COLUMNS if c != "record_id"])
 
 
+def suspect_merges(merged: DataFrame, clean: DataFrame) -> DataFrame:
+    """Absorbed ids whose own records contradict the published identity.
+
+    A column differs when the published value is known and the id's records hold
+    known values, none of them equal to it; an unknown gender counts as not known.
+    """
+    compared = ("birth_name", "birth_date", "gender")
+
+    def known(c: str) -> Column:
+        return F.when(F.col(c) != F.lit(UNKNOWN_GENDER), F.col(c)) if c == "gender" else F.col(c)
+
+    absorbed = merged.select("master_id", F.explode("known_ids").alias("record_id"), *[known(c).alias(f"_{c}") for c in compared])
+    absorbed = absorbed.filter(F.col("record_id") != F.col("master_id"))
+    own = clean.select("record_id", *[known(c).alias(c) for c in compared])
+    per_id = absorbed.join(own, "record_id").groupBy("master_id", "record_id").agg(
+        *[F.coalesce(F.max(F.col(c) == F.col(f"_{c}")) == F.lit(False), F.lit(False)).alias(f"{c}_differs") for c in compared]
+    )
+    return per_id.filter(" or ".join(f"{c}_differs" for c in compared))
+
+
 def known_id_index(merged: DataFrame) -> DataFrame:
     """Every id a person has had, mapped to the person's master id."""
     return merged.select("master_id", F.explode("known_ids").alias("record_id")).select(

@@ -1,14 +1,9 @@
 """Finding persons who may be the same human, and scoring candidate pairs.
 
 Candidates are blocked on (birth name, birth date, first given name): only
-persons sharing all three are compared, so the work is one aggregation by
-block instead of any comparison across the whole population.
-
-A block of n persons holds n(n-1)/2 pairs. Blocks of up to ``max_block``
-persons list every pair, from a bounded array built per block. A larger block
-is a hot key (a default name, a placeholder date): listing all its pairs
-would be quadratic, so each member is paired with the block's smallest id
-instead, which still links every member and grows linearly.
+persons sharing all three are compared. :func:`duplicate_candidates` lists every
+pair of a block; :func:`duplicate_groups` has one row per person and so stays linear
+when a default name or placeholder date gathers many persons in one block.
 
 Scoring learns a logistic regression (Spark MLlib) from reviewed pairs, on
 features that compare the two ids' cleansed patient records.
@@ -25,9 +20,8 @@ from pyspark.sql import functions as F
 
 from mergeline.functions.text import blank_to_null, strip_spaces
 from mergeline.operators.identity import IDENTITY_COLUMNS, survivor_order
-from mergeline.operators.ranking import HOT_GROUP_ROWS, first_per_group, hot_groups
+from mergeline.operators.ranking import first_per_group
 
-MAX_BLOCK = 50
 BLOCK = ("birth_name", "birth_date", "first_given")
 
 
@@ -35,56 +29,27 @@ def _ordered_pair(a: Column, b: Column) -> list[Column]:
     return [F.least(a, b).alias("left_id"), F.greatest(a, b).alias("right_id")]
 
 
-def duplicate_candidates(
-    persons: DataFrame,
-    max_block: int = MAX_BLOCK,
-    hot_block_rows: int | None = HOT_GROUP_ROWS,
-) -> DataFrame:
+def _blocked(persons: DataFrame) -> DataFrame:
+    """Persons whose block columns are all known."""
+    keyed = persons.select("master_id", "birth_name", "birth_date", F.get("given_names", 0).alias("first_given"))
+    return keyed.dropna(subset=list(BLOCK))
+
+
+def duplicate_candidates(persons: DataFrame) -> DataFrame:
     """Unordered pairs of distinct persons with equal, non-null birth name,
-    birth date and first given name; ``left_id`` < ``right_id``.
+    birth date and first given name; ``left_id`` < ``right_id``."""
+    keyed = _blocked(persons)
+    left = keyed.withColumnRenamed("master_id", "left_id")
+    right = keyed.withColumnRenamed("master_id", "right_id")
+    return left.join(right, list(BLOCK)).filter("left_id < right_id").select("left_id", "right_id")
 
-    Blocks above ``hot_block_rows`` persons (at most persons / hot_block_rows
-    of them) are found first and paired with their anchor through a
-    broadcast, so their rows never enter a shuffle on the block key.
-    """
-    keyed = persons.select(
-        "master_id", "birth_name", "birth_date", F.get("given_names", 0).alias("first_given")
-    ).filter(F.col("birth_name").isNotNull() & F.col("birth_date").isNotNull() & F.col("first_given").isNotNull())
-    hot_pairs = None
-    if hot_block_rows is not None:
-        hot = hot_groups(keyed, list(BLOCK), hot_block_rows)
-        if hot is not None:
-            anchors = keyed.join(F.broadcast(hot), list(BLOCK), "left_semi").groupBy(*BLOCK).agg(
-                F.min("master_id").alias("_anchor")
-            )
-            hot_pairs = (
-                keyed.join(F.broadcast(anchors), list(BLOCK))
-                .filter(F.col("master_id") != F.col("_anchor"))
-                .select(F.col("_anchor").alias("left_id"), F.col("master_id").alias("right_id"))
-            )
-            keyed = keyed.join(F.broadcast(hot), list(BLOCK), "left_anti")
-    blocks = keyed.groupBy(*BLOCK).agg(
-        F.count(F.lit(1)).alias("_n"), F.min("master_id").alias("_anchor")
-    ).filter(F.col("_n") >= 2)
-    small = (
-        keyed.join(blocks.filter(F.col("_n") <= max_block).select(*BLOCK), list(BLOCK), "left_semi")
-        .groupBy(*BLOCK)
-        .agg(F.array_sort(F.collect_list("master_id")).alias("_ids"))
-        .select(F.inline(F.flatten(F.transform(
-            "_ids",
-            lambda x, i: F.transform(
-                F.slice("_ids", i + 2, F.lit(max_block)),
-                lambda y: F.struct(x.alias("left_id"), y.alias("right_id")),
-            ),
-        ))))
-    )
-    large = (
-        keyed.join(blocks.filter(F.col("_n") > max_block).select(*BLOCK, "_anchor"), list(BLOCK))
-        .filter(F.col("master_id") != F.col("_anchor"))
-        .select(F.col("_anchor").alias("left_id"), F.col("master_id").alias("right_id"))
-    )
-    out = small.unionByName(large)
-    return out if hot_pairs is None else out.unionByName(hot_pairs)
+
+def duplicate_groups(persons: DataFrame) -> DataFrame:
+    """Every person of a block of two or more: ``master_id``, ``group_id`` (the
+    block's smallest id) and ``group_size``."""
+    keyed = _blocked(persons)
+    blocks = keyed.groupBy(*BLOCK).agg(F.min("master_id").alias("group_id"), F.count(F.lit(1)).alias("group_size"))
+    return keyed.join(blocks.filter("group_size > 1"), list(BLOCK)).select("master_id", "group_id", "group_size")
 
 
 # Features of a pair of patient profiles, each in [0, 1] or an indicator.
@@ -174,7 +139,6 @@ def match_scores(
     clean_patients: DataFrame,
     persons: DataFrame,
     reviews: DataFrame,
-    max_block: int = MAX_BLOCK,
 ) -> DataFrame:
     """Score every candidate pair and every reviewed pair.
 
@@ -185,7 +149,7 @@ def match_scores(
     profiles = patient_profiles(clean_patients)
     labelled = pair_features(reviewed_pairs(reviews), profiles)
     model = train_match_model(labelled.filter(~is_holdout("review_id")))
-    candidates = duplicate_candidates(persons, max_block)
+    candidates = duplicate_candidates(persons)
     reviewed = reviewed_pairs(reviews).select("left_id", "right_id")
     pairs = candidates.unionByName(reviewed).distinct()
     return positive_probability(model, pair_features(pairs, profiles)).select("left_id", "right_id", "score")

@@ -19,6 +19,7 @@ from mergeline.functions.json_arrays import decode_json_array
 from mergeline.functions.text import STREET_ABBREVIATIONS, StreetRule, blank_to_null, strip_spaces, title_case
 from mergeline.operators.cleanse import address_cleansing
 from mergeline.operators.fhir import parse_documents
+from mergeline.operators.identity import resolve_master_id
 from mergeline.sources.tables import Feeds
 
 # Date columns of each feed, by source label.
@@ -172,27 +173,26 @@ def late_arrivals(raw_optouts: DataFrame, max_lag_days: int = 30, formats: Seque
     )
 
 
+def rows_per_id(df: DataFrame) -> DataFrame:
+    """``n_rows`` per ``record_id``, combined before the shuffle."""
+    return df.groupBy("record_id").agg(F.count(F.lit(1)).alias("n_rows"))
+
+
 def lost_rows(
     feeds: Feeds,
-    resolved: dict[str, DataFrame],
+    cleansed: dict[str, DataFrame],
     persons: DataFrame,
     edges: DataFrame,
 ) -> DataFrame:
     """Rows whose resolved master is not a published person, with the reason.
 
-    ``resolved`` maps a source label to its cleansed rows with ``master_id``.
-    Lost rows are counted per (source, id, master) first, so a placeholder id
-    with many rows is reduced map-side before any join.
+    ``cleansed`` maps a source label to its cleansed rows. They are counted per id
+    first; only these counts are resolved and joined, so a placeholder id with many
+    rows is one row from then on.
     """
-    people = persons.select("master_id")
-    counted = _union_all([
-        df.filter(F.col("master_id").isNotNull())
-        .join(people, "master_id", "left_anti")
-        .groupBy("record_id", "master_id")
-        .agg(F.count(F.lit(1)).alias("n_rows"))
-        .withColumn("source", F.lit(source))
-        for source, df in resolved.items()
-    ])
+    per_id = _union_all([rows_per_id(df).withColumn("source", F.lit(source)) for source, df in cleansed.items()])
+    resolved = resolve_master_id(per_id.filter(F.col("record_id").isNotNull()), edges)
+    counted = resolved.join(persons.select("master_id"), "master_id", "left_anti")
     registry_ids = feeds.identifiers.select(
         F.explode(F.array(blank_to_null(strip_spaces("record_id")), blank_to_null(strip_spaces("successor_id")))).alias("_id")
     )

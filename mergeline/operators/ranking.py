@@ -160,6 +160,18 @@ def _split_numbers(
     return few.unionByName(many).withColumn(rank_col, F.col(rank_col).cast("bigint"))
 
 
+def repeat_rows(df: DataFrame, times: str) -> DataFrame:
+    """Every row as often as its column ``times`` says, without that column.
+
+    Rows are repeated in chunks, so no long array is ever built.
+    """
+    columns = [c for c in df.columns if c != times]
+    chunk = F.lit(COPY_CHUNK_ROWS)
+    chunks = df.withColumn("_chunk", F.explode(F.sequence(F.lit(0), F.floor((F.col(times) - 1) / chunk))))
+    size = F.least(chunk.cast("bigint"), F.col(times) - F.col("_chunk") * chunk)
+    return chunks.select(*columns, F.explode(F.sequence(F.lit(1).cast("bigint"), size)).alias("_copy")).select(*columns)
+
+
 def number_rows(
     df: DataFrame,
     keys: Sequence[str],

@@ -36,16 +36,17 @@ def approx_distinct_ids(feeds: Feeds, rsd: float = 0.01) -> DataFrame:
     return out
 
 
-def address_count_quantiles(resolved_addresses: DataFrame, accuracy: int = 10_000) -> DataFrame:
+def address_count_quantiles(resolved_counts: DataFrame, accuracy: int = 10_000) -> DataFrame:
     """Approximate quantiles of the number of address rows per master.
 
-    ``percentile_approx`` has rank error 1/accuracy; the 1.0 row is the exact
-    maximum. Counting per master is a map-side combined aggregation.
+    ``resolved_counts`` has ``master_id`` and ``n_rows`` for each id, so that no
+    address row is joined. ``percentile_approx`` has rank error 1/accuracy; the 1.0
+    row is the exact maximum.
     """
     per_master = (
-        resolved_addresses.filter(F.col("master_id").isNotNull())
+        resolved_counts.filter(F.col("master_id").isNotNull())
         .groupBy("master_id")
-        .agg(F.count(F.lit(1)).alias("n"))
+        .agg(F.sum("n_rows").alias("n"))
     )
     qs = F.array(*[F.lit(q) for q in ADDRESS_COUNT_QUANTILES])
     summary = per_master.agg(

@@ -163,6 +163,11 @@ def duplicate_active_records(spark: SparkSession, base_dir: str) -> DataFrame:
     return identity.duplicate_active_records(registry(spark, base_dir).survivors)
 
 
+def suspect_merges(spark: SparkSession, base_dir: str) -> DataFrame:
+    reg = registry(spark, base_dir)
+    return identity.suspect_merges(reg.persons, reg.patients_clean)
+
+
 def inactive_patients(spark: SparkSession, base_dir: str) -> DataFrame:
     persons = registry(spark, base_dir).persons
     return persons.filter(F.col("valid_until") < F.lit(REPORT_AS_OF)).select("master_id", "valid_until")
@@ -185,6 +190,10 @@ def latest_per_key(spark: SparkSession, base_dir: str) -> DataFrame:
     return registry(spark, base_dir).latest_optouts
 
 
+def consent_history(spark: SparkSession, base_dir: str) -> DataFrame:
+    return registry(spark, base_dir).consent_history
+
+
 def nest_addresses(spark: SparkSession, base_dir: str) -> DataFrame:
     return registry(spark, base_dir).person_addresses
 
@@ -288,12 +297,8 @@ def late_arrivals(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def lost_rows(spark: SparkSession, base_dir: str) -> DataFrame:
     reg = registry(spark, base_dir)
-    resolved = {
-        "patients": reg.patients_resolved,
-        "addresses": reg.addresses_resolved,
-        "optouts": reg.optouts_resolved,
-    }
-    return quality.lost_rows(reg.feeds, resolved, reg.person_ids, reg.crosswalk)
+    cleansed = {"patients": reg.patients_clean, "addresses": reg.addresses_clean, "optouts": reg.optouts_clean}
+    return quality.lost_rows(reg.feeds, cleansed, reg.person_ids, reg.crosswalk)
 
 
 # Sketches -----------------------------------------------------------------
@@ -302,7 +307,8 @@ def approx_distinct_ids(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def address_count_quantiles(spark: SparkSession, base_dir: str) -> DataFrame:
-    return sketches.address_count_quantiles(registry(spark, base_dir).addresses_resolved)
+    reg = registry(spark, base_dir)
+    return sketches.address_count_quantiles(identity.resolve_master_id(quality.rows_per_id(reg.addresses_clean), reg.crosswalk))
 
 
 def hot_ids(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -318,6 +324,10 @@ def duplicate_candidates(spark: SparkSession, base_dir: str) -> DataFrame:
     return matching.duplicate_candidates(registry(spark, base_dir).persons)
 
 
+def duplicate_groups(spark: SparkSession, base_dir: str) -> DataFrame:
+    return matching.duplicate_groups(registry(spark, base_dir).persons)
+
+
 def match_scores(spark: SparkSession, base_dir: str) -> DataFrame:
     reg = registry(spark, base_dir)
     return matching.match_scores(reg.patients_clean, reg.persons, read_table(spark, base_dir, REVIEWS))

@@ -185,9 +185,7 @@ class Registry:
         hot = self._hot_ids_of("addresses")
         if hot is None:
             return None
-        # The few hot ids are looked up in a broadcast of their own edges,
-        # not by shuffling the whole crosswalk.
-        return identity.resolve_master_id(hot, self.edges, hot_ids=hot).select("master_id").distinct()
+        return identity.resolve_master_id(hot, self.edges).select("master_id").distinct()
 
     @cached_property
     def person_addresses_kept(self) -> DataFrame:
@@ -214,6 +212,16 @@ class Registry:
     def latest_optouts(self) -> DataFrame:
         return history.latest_per_key(self.optouts_resolved)
 
+    @cached_property
+    def consent_history(self) -> DataFrame:
+        """Every opt-out answer of every master, in collection order."""
+        raw = self.feeds.optouts
+        answers = cleanse.clean_optouts(raw, self.settings.date_formats, keep=("answer", "received_at"))
+        hot = self._hot_ids_of("optouts")
+        resolved = identity.resolve_master_id(answers, self.edges, hot_ids=hot)
+        masters = None if hot is None else identity.resolve_master_id(hot, self.edges).select("master_id").distinct()
+        return history.consent_history(resolved, hot_masters=masters)
+
     # Documents ----------------------------------------------------------
     @cached_property
     def persons_with_children(self) -> DataFrame:

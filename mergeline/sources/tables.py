@@ -82,21 +82,9 @@ def table_path(base_dir: str, name: str) -> str:
     return f"{base_dir.rstrip('/')}/{name}.parquet"
 
 
-def read_table(spark: SparkSession, base_dir: str, name: str, *, spread: bool = True) -> DataFrame:
-    """Read one landed table stored as Parquet under ``base_dir``.
-
-    A small table stored as one or two row groups scans as one or two tasks,
-    which leaves the per-row cleansing on a single core. With ``spread``, a
-    scan that yields fewer tasks than the cluster has cores is spread
-    round-robin over that many; a large table already scans as many tasks
-    and is left alone, so this never adds a shuffle at scale.
-    """
-    df = spark.read.parquet(table_path(base_dir, name))
-    if spread:
-        cores = spark.sparkContext.defaultParallelism
-        if df.rdd.getNumPartitions() < cores:
-            df = df.repartition(cores)
-    return df
+def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
+    """One landed table stored as Parquet under ``base_dir``."""
+    return spark.read.parquet(table_path(base_dir, name))
 
 
 def read_feeds(spark: SparkSession, base_dir: str, cutoff: datetime | str | None = None) -> Feeds:

@@ -26,7 +26,7 @@ def test_approx_distinct_ids_within_five_percent(spark, sf001):
 def test_address_count_quantiles_rank_error(spark, sf001):
     resolved = catalog.registry(spark, sf001).addresses_resolved
     counts = sorted(r.n for r in resolved.filter("master_id is not null").groupBy("master_id").agg(F.count("*").alias("n")).collect())
-    got = {r.q: r.value for r in sketches.address_count_quantiles(resolved).collect()}
+    got = {r.q: r.value for r in catalog.address_count_quantiles(spark, sf001).collect()}
     assert got[1.0] == counts[-1]
     n = len(counts)
     for q in (0.5, 0.9, 0.99, 0.999):
@@ -71,13 +71,18 @@ def test_duplicate_candidates_brute_force(spark, odd_dir):
     assert got == expected
 
 
-def test_large_blocks_link_every_member_to_the_smallest(spark):
-    # Made-up persons: one block of six, one of two.
-    rows = [(f"{i:09d}", "DOE", "2000-01-01", ["Jo"]) for i in range(6)] + [("900000001", "ROE", "1990-05-05", ["Al"]),
-                                                                        ("900000002", "ROE", "1990-05-05", ["Al"])]
+def test_blocks_of_any_size_follow_one_rule(spark):
+    # Made-up persons: a block of 10,000, one of three, and two that stand alone.
+    rows = [(f"{i:09d}", "DOE", "2000-01-01", ["Jo"]) for i in range(10_000)]
+    rows += [(f"50000000{i}", "ROE", "1990-05-05", ["Al"]) for i in range(3)]
+    rows += [("900000001", "POE", "1980-01-01", ["Ed"]), ("900000002", "POE", None, ["Ed"])]
     persons = spark.createDataFrame(rows, "master_id string, birth_name string, birth_date string, given_names array<string>")
-    got = {(r.left_id, r.right_id) for r in matching.duplicate_candidates(persons, max_block=4).collect()}
-    assert got == {("000000000", f"{i:09d}") for i in range(1, 6)} | {("900000001", "900000002")}
+    got = {tuple(r) for r in matching.duplicate_groups(persons).collect()}
+    assert got == {(r[0], "000000000", 10_000) for r in rows[:10_000]} | {(r[0], "500000000", 3) for r in rows[10_000:10_003]}
+    few = persons.filter("master_id < '000000060' or master_id >= '500000000'")
+    pairs = {tuple(r) for r in matching.duplicate_candidates(few).collect()}
+    blocks = ([r[0] for r in rows[:60]], [r[0] for r in rows[10_000:10_003]])
+    assert pairs == {p for ids in blocks for p in itertools.combinations(ids, 2)}
 
 
 def test_match_scores_rank_held_out_reviews(spark, sf001):
@@ -89,16 +94,3 @@ def test_match_scores_rank_held_out_reviews(spark, sf001):
     assert held.count() == reviews.filter(matching.is_holdout("review_id")).count()
     auc = BinaryClassificationEvaluator(rawPredictionCol="score", labelCol="label").evaluate(held)
     assert auc >= 0.95
-
-
-def test_hot_blocks_take_the_broadcast_path(spark):
-    # Made-up persons: one block of eight, one of three, one of two.
-    rows = ([(f"{i:09d}", "DOE", "2000-01-01", ["Jo"]) for i in range(8)]
-            + [(f"5000000{i:02d}", "ROE", "1990-05-05", ["Al"]) for i in range(3)]
-            + [("900000001", "POE", "1980-01-01", ["Ed"]), ("900000002", "POE", "1980-01-01", ["Ed"])])
-    persons = spark.createDataFrame(rows, "master_id string, birth_name string, birth_date string, given_names array<string>")
-    got = sorted((r.left_id, r.right_id) for r in matching.duplicate_candidates(persons, max_block=2, hot_block_rows=5).collect())
-    expected = sorted([("000000000", f"{i:09d}") for i in range(1, 8)]
-                      + [("500000000", "500000001"), ("500000000", "500000002")]
-                      + [("900000001", "900000002")])
-    assert got == expected

@@ -89,7 +89,7 @@ def test_upsert_chain_equals_full_run_and_writes_only_changes(spark, sf001, scra
 
 def split_into_files(spark, base_dir, table, folder, parts):
     """Write a table as several files in received_at order (made-up arrival batches)."""
-    rows = read_table(spark, base_dir, table, spread=False).orderBy("received_at").toArrow()
+    rows = read_table(spark, base_dir, table).orderBy("received_at").toArrow()
     os.makedirs(folder, exist_ok=True)
     size = -(-rows.num_rows // parts)
     for i in range(parts):

@@ -118,7 +118,8 @@ def python_decode(s):
 
 
 JSONS = ['["Ana", "lou-ève "]', '["\\tx", null]', 'Ana', '["a"', '["a\tb"]', ' ["x"] ', '[]', '',
-         '{"a": 1}', 'null', '["\\u00e9t\\u00e9"]', '["a"] junk', None]
+         "['Ana']", '["Ana"]]', '["Ana"] ["Bob"]', '["Ana"] x]', '["a]b"]', '["a\\"b"]', '[" x ", null]', '["a" "b"]', '["a",]',
+         '["' + "x" * 200_000 + '"]', json.dumps(["x"] * 50_000), '{"a": 1}', 'null', '["\\u00e9t\\u00e9"]', '["a"] junk', None]
 
 
 def test_decode_json_array(spark):

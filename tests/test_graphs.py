@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import random
+
 from pyspark.sql import functions as F
 
 from mergeline.operators import chains, identity
@@ -57,11 +59,22 @@ def test_follow_id_chains_made_up_edges(spark):
     assert got == walk(edges)
 
 
-def test_follow_id_chains_long_chain(spark):
-    edges = {f"n{i:04d}": f"n{i + 1:04d}" for i in range(300)}
-    df = spark.createDataFrame(list(edges.items()), "retired_id string, successor_id string")
+def shuffled_path(n: int) -> list[str]:
+    ids = [f"{i:09d}" for i in range(n)]
+    random.Random(n).shuffle(ids)
+    return ids
+
+
+def test_a_long_shuffled_chain_and_cycle(spark):
+    # Made-up ids, so that neighbours on the chain or cycle are no neighbours in order.
+    chain, ring = shuffled_path(5000), [f"r{x}" for x in shuffled_path(5000)]
+    edges = list(zip(chain, chain[1:])) + list(zip(ring, ring[1:] + ring[:1]))
+    df = spark.createDataFrame(edges, "retired_id string, successor_id string")
     got = {r.retired_id: (r.final_id, r.hops, r.endless) for r in chains.follow_id_chains(df).collect()}
-    assert got == walk(edges)
+    expected = {x: (chain[-1], len(chain) - 1 - i, False) for i, x in enumerate(chain[:-1])}
+    assert got == expected | {x: (None, None, True) for x in ring}
+    on_cycle = {tuple(r) for r in chains.retirement_cycles(df).collect()}
+    assert on_cycle == {(min(ring), x, len(ring)) for x in ring}
 
 
 def test_follow_id_chains_on_registry(spark, sf001):
@@ -82,12 +95,12 @@ def test_id_clusters_on_registry(spark, odd_dir):
 
 
 def test_id_clusters_long_path(spark):
-    # A made-up registry whose retirement edges form one long path.
-    rows = [(f"{i:09d}", "DEPRECIE", f"{i + 1:09d}", "2020-01-01") for i in range(200)]
+    # A made-up registry whose retirement edges form one long path of shuffled ids.
+    path = shuffled_path(5000)
+    rows = [(a, "DEPRECIE", b, "2020-01-01") for a, b in zip(path, path[1:])]
     raw = spark.createDataFrame(rows, "record_id string, status string, successor_id string, modified_on string")
     got = {r.record_id: (r.cluster_id, r.cluster_size) for r in chains.id_clusters(raw).collect()}
-    assert set(got.values()) == {("000000000", 201)}
-    assert len(got) == 201
+    assert got == {x: ("000000000", 5000) for x in path}
 
 
 def cycles(edges: dict[str, str]) -> set[tuple]:
