@@ -22,7 +22,7 @@ from mergeline.operators import chains, cleanse, history, identity, matching, qu
 from mergeline.operators.fhir import fhir_extension, fhir_identifiers, fhir_names
 from mergeline.plans import incremental
 from mergeline.plans.registry import Registry, RegistrySettings
-from mergeline.session import fresh_work_path
+from mergeline.session import fresh_work_path, write_and_reread
 from mergeline.streaming import jobs
 from mergeline.sources.tables import ADDRESSES, IDENTIFIERS, OPTOUTS, PATIENTS, REVIEWS, read_feeds, read_table
 
@@ -276,7 +276,8 @@ def document_invariants(spark: SparkSession, base_dir: str) -> DataFrame:
 
 # Quality ----------------------------------------------------------------
 def registry_quarantine(spark: SparkSession, base_dir: str) -> DataFrame:
-    return quality.registry_quarantine(read_feeds(spark, base_dir))
+    """The quarantined rows, written to a table of their own."""
+    return write_and_reread(quality.registry_quarantine(read_feeds(spark, base_dir)), "quarantine")
 
 
 def anomaly_counts(spark: SparkSession, base_dir: str) -> DataFrame:

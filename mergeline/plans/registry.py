@@ -31,7 +31,7 @@ from pyspark.sql import functions as F
 
 from mergeline.functions.dates import DATE_FORMATS
 from mergeline.functions.text import STREET_ABBREVIATIONS, StreetRule, blank_to_null, strip_spaces
-from mergeline.operators import chains, cleanse, history, identity
+from mergeline.operators import chains, cleanse, history, identity, quality
 from mergeline.operators.fhir import DEFAULT_IDENTIFIER_SYSTEM, DEFAULT_OPTOUT_URL, patient_json
 from mergeline.operators.ranking import HOT_GROUP_ROWS, hot_groups
 from mergeline.sources.csv_extracts import read_csv_extract
@@ -76,6 +76,15 @@ def keep_rows_of(rows: DataFrame, persons: DataFrame, key: str = "master_id",
     return rows.join(people, key, "left_semi")
 
 
+def require_valid_documents(lines: DataFrame) -> None:
+    """Raise an error if a document, given as a JSON ``value``, breaks a rule."""
+    docs = lines.select(F.get_json_object("value", "$.id").alias("master_id"), F.col("value").alias("patient_fhir"))
+    broken = quality.document_invariants(docs).groupBy("rule").agg(F.count(F.lit(1)).alias("n"), F.min("master_id").alias("first")).collect()
+    if broken:
+        told = ", ".join(f"{r['rule']}: {r['n']} documents, such as {r['first']}" for r in sorted(broken))
+        raise ValueError(f"documents were not published because they break rules ({told})")
+
+
 class Registry:
     """All stages of one registry run over ``feeds``."""
 
@@ -242,10 +251,13 @@ class Registry:
     def publish(self, output: str, *, num_files: int | None = None) -> int:
         """Write the documents as NDJSON at ``output``, replacing it
         atomically. Returns the number of documents, observed during the
-        write itself rather than by a second pass."""
+        write itself rather than by a second pass.
+
+        The written documents are checked first; if one breaks a rule, an error
+        names the rules and the earlier output stays."""
         observed = Observation("published")
         docs = self.documents.observe(observed, F.count(F.lit(1)).alias("documents"))
-        publish_lines(docs, output, "patient_fhir", num_files=num_files)
+        publish_lines(docs, output, "patient_fhir", num_files=num_files, check=require_valid_documents)
         return int(observed.get["documents"])
 
     def stage_counts(self, documents: int | None = None) -> DataFrame:

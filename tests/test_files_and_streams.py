@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import dataclasses
 import json
 import os
 from collections import Counter
@@ -70,6 +71,35 @@ def test_failed_publish_keeps_previous_output(spark, scratch):
     assert Counter(r.value for r in read_lines(spark, out).collect()) == Counter({"x": 20})
 
 
+def test_a_broken_document_stops_the_publication(spark, sf0001, scratch):
+    registry = Registry(read_feeds(spark, sf0001), catalog.REPORT_SETTINGS)
+    out = f"{scratch}/docs"
+    n = registry.publish(out)
+    before = Counter(r.value for r in read_lines(spark, out).collect())
+    assert sum(before.values()) == n > 0
+    broken = registry.documents.withColumn("patient_fhir", F.regexp_replace("patient_fhir", '"gender":"male"', '"gender":"m"'))
+    registry = Registry(registry.feeds, catalog.REPORT_SETTINGS)
+    registry.documents = broken
+    with pytest.raises(ValueError, match="gender_code"):
+        registry.publish(out)
+    assert Counter(r.value for r in read_lines(spark, out).collect()) == before
+
+
+def test_a_stop_between_the_renames_is_repaired(spark, scratch):
+    lines = lambda text: spark.createDataFrame([("1", text)], "master_id string, patient_fhir string")
+    out = f"{scratch}/docs"
+    publish_lines(lines("first"), out)
+    publish_lines(lines("second"), out)
+    # As a run leaves it that stopped after it had set the earlier output aside.
+    os.replace(out, f"{scratch}/_docs.replaced-stopped")
+    failing = lines("x").withColumn("patient_fhir", F.raise_error(F.lit("stop")).cast("string"))
+    with pytest.raises(Exception):
+        publish_lines(failing, out)
+    assert [r.value for r in read_lines(spark, out).collect()] == ["second"]
+    publish_lines(lines("third"), out)
+    assert [r.value for r in read_lines(spark, out).collect()] == ["third"]
+
+
 def test_upsert_chain_equals_full_run_and_writes_only_changes(spark, sf001, scratch):
     feeds = read_feeds(spark, sf001)
     s = catalog.REPORT_SETTINGS
@@ -115,11 +145,27 @@ def test_latest_optout_stream_survives_restart(spark, sf001, scratch):
     assert got == expected
 
 
+def in_two_runs(spark, base_dir, scratch, tables, start):
+    """Run ``start`` on the first half of each table's files, stop, and run it again
+    from its checkpoint when the other half has landed."""
+    later = f"{scratch}/later"
+    os.makedirs(later)
+    for t in tables:
+        split_into_files(spark, base_dir, t, f"{scratch}/{t}", 4)
+        for i in (2, 3):
+            os.replace(f"{scratch}/{t}/part-{i:03d}.parquet", f"{later}/{t}-{i}")
+    feeds = lambda: {t: jobs.feed_stream(spark, f"{scratch}/{t}", t, max_files_per_trigger=1) for t in tables}
+    start(feeds())
+    for t in tables:
+        for i in (2, 3):
+            os.replace(f"{later}/{t}-{i}", f"{scratch}/{t}/part-{i:03d}.parquet")
+    return start(feeds())
+
+
 def test_current_address_stream_matches_batch_home_rows(spark, sf001, scratch):
-    split_into_files(spark, sf001, ADDRESSES, f"{scratch}/in", 4)
     edges = catalog.identity.retired_crosswalk(read_table(spark, sf001, IDENTIFIERS))
     run = jobs.StreamRun(checkpoint=f"{scratch}/cp", output=f"{scratch}/out")
-    table = jobs.run_current_address(jobs.feed_stream(spark, f"{scratch}/in", ADDRESSES, max_files_per_trigger=1), edges, run)
+    table = in_two_runs(spark, sf001, scratch, [ADDRESSES], lambda feeds: jobs.run_current_address(feeds[ADDRESSES], edges, run))
     got = Counter(map(tuple, jobs.current_address_view(table, spark).collect()))
     labelled = catalog.registry(spark, sf001).addresses_labelled.filter("rank = 1")
     expected = Counter(map(tuple, labelled.select(
@@ -128,18 +174,29 @@ def test_current_address_stream_matches_batch_home_rows(spark, sf001, scratch):
     assert got == expected
 
 
-def test_registry_stream_matches_batch(spark, sf0001, scratch):
-    feeds = {}
-    for t in (PATIENTS, IDENTIFIERS, ADDRESSES, OPTOUTS):
-        split_into_files(spark, sf0001, t, f"{scratch}/{t}", 4)
-        feeds[t] = jobs.feed_stream(spark, f"{scratch}/{t}", t, max_files_per_trigger=1)
+ALL_FEEDS = (PATIENTS, IDENTIFIERS, ADDRESSES, OPTOUTS)
+
+
+@pytest.mark.parametrize("follow_chains", [False, True])
+def test_registry_stream_matches_batch(spark, sf0001, scratch, follow_chains):
+    settings = dataclasses.replace(catalog.REPORT_SETTINGS, follow_chains=follow_chains)
     run = jobs.StreamRun(checkpoint=f"{scratch}/cp", output=f"{scratch}/docs")
-    table = jobs.run_registry(spark, feeds, run, f"{scratch}/landing", catalog.REPORT_SETTINGS)
+    start = lambda feeds: jobs.run_registry(spark, feeds, run, f"{scratch}/landing", settings)
+    table = in_two_runs(spark, sf0001, scratch, ALL_FEEDS, start)
     got = Counter(map(tuple, table.current(spark).collect()))
-    expected = Counter(map(tuple, Registry(read_feeds(spark, sf0001), catalog.REPORT_SETTINGS).documents.collect()))
+    expected = Counter(map(tuple, Registry(read_feeds(spark, sf0001), settings).documents.collect()))
     assert got == expected
 
 
+def test_a_small_batch_reads_few_landed_folders(spark, sf0001, scratch):
+    rows = read_table(spark, sf0001, ADDRESSES)
+    rows.withColumn("bucket", jobs._bucket("record_id")).write.partitionBy("bucket").parquet(f"{scratch}/{ADDRESSES}/batch=0")
+    one = rows.select(jobs._bucket("record_id")).first()[0]
+    landed = jobs._read_landed(spark, scratch, ADDRESSES, buckets=[one])
+    assert 0 < landed.count() < rows.count()
+    assert all(f"bucket={one}/" in r[0] for r in landed.select(F.input_file_name()).distinct().collect())
+
+
 def test_publish_counts_documents_while_writing(spark, sf0001, scratch):
     reg = Registry(read_feeds(spark, sf0001), catalog.REPORT_SETTINGS)
     n = reg.publish(f"{scratch}/docs")
@@ -201,12 +258,9 @@ def test_command_line_publishes_the_registry(spark, sf0001, scratch, capsys):
 
 
 def test_daily_arrivals_stream_counts_every_row(spark, sf0001, scratch):
-    feeds = {}
-    for t in (PATIENTS, IDENTIFIERS, ADDRESSES, OPTOUTS):
-        split_into_files(spark, sf0001, t, f"{scratch}/{t}", 3)
-        feeds[t] = jobs.feed_stream(spark, f"{scratch}/{t}", t, max_files_per_trigger=1)
     run = jobs.StreamRun(checkpoint=f"{scratch}/cp", output=f"{scratch}/out", compact_every=2)
-    got = Counter(map(tuple, jobs.run_daily_arrivals(feeds, run).current(spark).collect()))
+    table = in_two_runs(spark, sf0001, scratch, ALL_FEEDS, lambda feeds: jobs.run_daily_arrivals(feeds, run))
+    got = Counter(map(tuple, table.current(spark).collect()))
     expected = Counter()
     raw = read_feeds(spark, sf0001)
     for label, df in (("patients", raw.patients), ("identifiers", raw.identifiers),
