@@ -100,6 +100,16 @@ def resolve_master_id(
     return resolved.drop("_retired", "_successor", "_salt", "_part")
 
 
+def regroup_edges(edges: DataFrame, groups: DataFrame) -> DataFrame:
+    """Edges that lead to the ``group_id`` of a person's group instead of to the
+    person, and from every other member to it. ``groups`` maps ``master_id``."""
+    moved = groups.filter(F.col("master_id") != F.col("group_id"))
+    renamed = moved.select(F.col("master_id").alias("successor_id"), "group_id")
+    kept = edges.join(moved.select(F.col("master_id").alias("retired_id")), "retired_id", "left_anti")
+    kept = kept.join(renamed, "successor_id", "left").select("retired_id", F.coalesce("group_id", "successor_id").alias("successor_id"))
+    return kept.unionByName(moved.select(F.col("master_id").alias("retired_id"), F.col("group_id").alias("successor_id")))
+
+
 def surviving_rows(resolved_patients: DataFrame) -> DataFrame:
     """Patient rows whose own id is the surviving id of their person."""
     return resolved_patients.filter(

@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from mergeline.functions.text import blank_to_null, strip_spaces
+from mergeline.operators.components import component_labels
 from mergeline.operators.identity import IDENTITY_COLUMNS, survivor_order
 from mergeline.operators.ranking import first_per_group
 
@@ -116,6 +117,21 @@ def reviewed_pairs(reviews: DataFrame) -> DataFrame:
     ).filter(F.col("left_id").isNotNull() & F.col("right_id").isNotNull())
 
 
+def confirmed_groups(reviews: DataFrame, known_ids: DataFrame) -> DataFrame:
+    """``(master_id, group_id)`` of persons whom reviewers confirmed to be one human.
+
+    The latest verdict on a pair of ids counts. ``known_ids`` maps every
+    ``record_id`` to its person's ``master_id``. Persons linked directly or through
+    others form one group, named after its smallest id.
+    """
+    pairs = reviews.select(*_ordered_pair(blank_to_null(strip_spaces("left_id")), blank_to_null(strip_spaces("right_id"))), "same_person", "reviewed_at", "review_id")
+    latest = pairs.groupBy("left_id", "right_id").agg(F.max_by("same_person", F.struct("reviewed_at", "review_id")).alias("same_person"))
+    person = lambda side: known_ids.select(F.col("record_id").alias(f"{side}_id"), F.col("master_id").alias(f"{side}_person"))
+    linked = latest.filter("same_person").join(person("left"), "left_id").join(person("right"), "right_id")
+    groups = component_labels(linked, "left_person", "right_person")
+    return groups.select(F.col("node").alias("master_id"), F.col("label").alias("group_id"))
+
+
 def is_holdout(review_id: Column | str, seed: int = 7) -> Column:
     """A fixed fifth of reviews, chosen by hash, kept out of training."""
     col = F.col(review_id) if isinstance(review_id, str) else review_id

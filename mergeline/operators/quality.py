@@ -173,6 +173,46 @@ def late_arrivals(raw_optouts: DataFrame, max_lag_days: int = 30, formats: Seque
     )
 
 
+def implausible_dates(
+    feeds: Feeds, events: dict[str, DataFrame], persons: DataFrame, formats: Sequence[str] = DATE_FORMATS
+) -> DataFrame:
+    """Readable dates that cannot be true, one row per (raw row, column, rule).
+
+    ``after_load``: later than the day on which the row landed. ``death_before_birth``:
+    before the same row's birth. ``before_birth``: before the birth of the person to
+    whom the row belongs; for this ``events`` has, by source, each dated row with
+    ``record_id``, ``master_id``, ``column_name`` and ``value``.
+    """
+    landed = F.to_date("received_at")
+
+    def finding(rule: str, column: str, broken: Column) -> Column:
+        value = parse_mixed_dates(column, formats)
+        return F.when(broken, F.struct(F.lit(column).alias("column_name"), F.lit(rule).alias("rule"), value.alias("value")))
+
+    def after_load(column: str) -> Column:
+        return finding("after_load", column, parse_mixed_dates(column, formats) > landed)
+
+    birth, death = (parse_mixed_dates(c, formats) for c in ("birth_date", "death_date"))
+    checks = {
+        "patients": [after_load("birth_date"), after_load("death_date"), finding("death_before_birth", "death_date", death < birth)],
+        "identifiers": [after_load("modified_on")],
+        "optouts": [after_load("collected_on")],
+    }
+    by_source = _feeds_by_source(feeds)
+    parts = [
+        by_source[source].select("record_id", F.explode(F.array_compact(F.array(*found))).alias("_v"))
+        .select(F.lit(source).alias("source"), "record_id", "_v.column_name", "_v.rule", "_v.value")
+        for source, found in checks.items()
+    ]
+    births = persons.filter(F.col("birth_date").isNotNull()).select("master_id", F.col("birth_date").alias("_birth"))
+    parts += [
+        rows.join(births, "master_id").filter(F.col("value") < F.col("_birth"))
+        .select(F.lit(source).alias("source"), "record_id", "column_name", F.lit("before_birth").alias("rule"), "value")
+        for source, rows in events.items()
+    ]
+    return _union_all(parts)
+
+
 def rows_per_id(df: DataFrame) -> DataFrame:
     """``n_rows`` per ``record_id``, combined before the shuffle."""
     return df.groupBy("record_id").agg(F.count(F.lit(1)).alias("n_rows"))

@@ -24,6 +24,7 @@ from mergeline.plans import incremental
 from mergeline.plans.registry import Registry, RegistrySettings
 from mergeline.session import fresh_work_path, write_and_reread
 from mergeline.streaming import jobs
+from mergeline.sources.ndjson import read_lines
 from mergeline.sources.tables import ADDRESSES, IDENTIFIERS, OPTOUTS, PATIENTS, REVIEWS, read_feeds, read_table
 
 REPORT_AS_OF = date(2025, 1, 1)
@@ -262,6 +263,13 @@ def multi_hop_registry(spark: SparkSession, base_dir: str) -> DataFrame:
     return registry(spark, base_dir, settings).documents
 
 
+def reviewed_registry(spark: SparkSession, base_dir: str) -> DataFrame:
+    """One published document per human, confirmed duplicates merged; read back."""
+    output = fresh_work_path(spark, "reviewed-registry")
+    registry(spark, base_dir).with_reviews(read_table(spark, base_dir, REVIEWS)).publish(output)
+    return read_lines(spark, output).select(F.get_json_object("value", "$.id").alias("master_id"), F.col("value").alias("patient_fhir"))
+
+
 def stage_counts(spark: SparkSession, base_dir: str) -> DataFrame:
     return registry(spark, base_dir).stage_counts()
 
@@ -280,6 +288,11 @@ def registry_quarantine(spark: SparkSession, base_dir: str) -> DataFrame:
     return write_and_reread(quality.registry_quarantine(read_feeds(spark, base_dir)), "quarantine")
 
 
+def implausible_dates(spark: SparkSession, base_dir: str) -> DataFrame:
+    reg = registry(spark, base_dir)
+    return quality.implausible_dates(reg.feeds, reg.dated_events, reg.persons)
+
+
 def anomaly_counts(spark: SparkSession, base_dir: str) -> DataFrame:
     return quality.anomaly_counts(spark, quality.registry_quarantine(read_feeds(spark, base_dir)))
 

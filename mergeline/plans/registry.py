@@ -29,11 +29,12 @@ from functools import cached_property
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from mergeline.functions.dates import DATE_FORMATS
+from mergeline.functions.dates import DATE_FORMATS, parse_mixed_dates
 from mergeline.functions.text import STREET_ABBREVIATIONS, StreetRule, blank_to_null, strip_spaces
-from mergeline.operators import chains, cleanse, history, identity, quality
+from mergeline.operators import chains, cleanse, history, identity, matching, quality
 from mergeline.operators.fhir import DEFAULT_IDENTIFIER_SYSTEM, DEFAULT_OPTOUT_URL, patient_json
 from mergeline.operators.ranking import HOT_GROUP_ROWS, hot_groups
+from mergeline.session import write_and_reread
 from mergeline.sources.csv_extracts import read_csv_extract
 from mergeline.sources.ndjson import publish_lines
 from mergeline.sources.tables import ADDRESSES, FEED_SCHEMAS, IDENTIFIERS, OPTOUTS, PATIENTS, Feeds
@@ -92,6 +93,14 @@ class Registry:
         self.feeds = feeds
         self.settings = settings or RegistrySettings()
 
+    def with_reviews(self, reviews: DataFrame) -> Registry:
+        """The registry in which persons whom reviewers confirmed to be the same are
+        one person, under the smallest of their ids."""
+        groups = matching.confirmed_groups(reviews, identity.known_id_index(self.persons))
+        merged = Registry(self.feeds, self.settings)
+        merged.edges = write_and_reread(identity.regroup_edges(self.edges, groups), "reviewed-edges")
+        return merged
+
     # Identity -----------------------------------------------------------
     @cached_property
     def crosswalk(self) -> DataFrame:
@@ -231,6 +240,23 @@ class Registry:
         masters = None if hot is None else identity.resolve_master_id(hot, self.edges).select("master_id").distinct()
         return history.consent_history(resolved, hot_masters=masters)
 
+    @cached_property
+    def dated_events(self) -> dict[str, DataFrame]:
+        """By source, the rows that date something in the life of a person:
+        ``record_id`` as delivered, ``master_id``, ``column_name`` and ``value``."""
+        found = {}
+        for source, feed, column in (("addresses", self.feeds.addresses, "start_date"), ("optouts", self.feeds.optouts, "collected_on")):
+            rows = feed.select(
+                F.col("record_id").alias("_raw"), blank_to_null(strip_spaces("record_id")).alias("record_id"),
+                F.lit(column).alias("column_name"), parse_mixed_dates(column, self.settings.date_formats).alias("value"),
+            )
+            hot = self._hot_ids_of(source)
+            masters = None if hot is None else identity.resolve_master_id(hot, self.edges).select("master_id").distinct()
+            resolved = identity.resolve_master_id(rows.filter(F.col("value").isNotNull()), self.edges, hot_ids=hot)
+            kept = keep_rows_of(resolved, self.person_ids, hot_keys=masters)
+            found[source] = kept.select(F.col("_raw").alias("record_id"), "master_id", "column_name", "value")
+        return found
+
     # Documents ----------------------------------------------------------
     @cached_property
     def persons_with_children(self) -> DataFrame:

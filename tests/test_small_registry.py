@@ -155,3 +155,48 @@ def test_suspect_merges(registry, spark):
     )
     got = rows(suspect_merges(merged, clean), "master_id", "record_id", "birth_name_differs", "birth_date_differs", "gender_differs")
     assert got == [("1", "2", False, False, True), ("1", "3", True, False, False)]
+
+
+def test_reviewed_persons_are_merged(registry, spark):
+    verdicts = [
+        (1, "200 ", "101", True, 1), (2, "100", "400", True, 1), (3, "400", "100", False, 2),  # withdrawn
+        (4, "300", "999", True, 1),  # nobody
+    ]
+    reviews = spark.createDataFrame(
+        [(n, a, b, same, datetime(2024, 1, day)) for n, a, b, same, day in verdicts],
+        "review_id long, left_id string, right_id string, same_person boolean, reviewed_at timestamp_ntz",
+    )
+    merged = registry.with_reviews(reviews)
+    assert rows(merged.persons, "master_id", "birth_name", "known_ids") == [
+        ("100", "MARTIN", ["100", "101", "200"]), ("300", "ROUX", ["300"]), ("400", "A", ["400"]),
+    ]
+    assert rows(merged.latest_optouts, "master_id", "opted_out") == [("100", None)]
+    ana = next(json.loads(r.patient_fhir) for r in merged.documents.collect() if r.master_id == "100")
+    assert [a["line"] for a in ana["address"]] == [["2 Rue Y"], ["1 Boulevard X"], ["3 Avenue Z"], ["3 Avenue Z"]]
+
+
+def test_implausible_dates(spark):
+    from mergeline.operators.quality import implausible_dates
+
+    def table(rows, columns):
+        return spark.createDataFrame([(*r, datetime(2020, 6, 1, 8)) for r in rows], columns + ", received_at timestamp_ntz")
+
+    feeds = Feeds(
+        table([(" 1", "2020-06-02", "2019-01-01"), ("2", "2020-06-01", None), ("3", "n/a", "2021-01-01")], "record_id string, birth_date string, death_date string"),
+        table([("4", "02/06/2020")], "record_id string, modified_on string"),
+        table([], "record_id string, start_date string"),
+        table([("5", "2020-06-01")], "record_id string, collected_on string"),
+    )
+    events = spark.createDataFrame(
+        [("7", "1", "start_date", date(1999, 1, 1)), ("8", "1", "start_date", date(2000, 1, 1)), ("9", "2", "start_date", date(1900, 1, 1))],
+        "record_id string, master_id string, column_name string, value date",
+    )
+    persons = spark.createDataFrame([("1", date(2000, 1, 1)), ("2", None)], "master_id string, birth_date date")
+    got = rows(implausible_dates(feeds, {"addresses": events}, persons), "source", "record_id", "column_name", "rule", "value")
+    assert got == [
+        ("addresses", "7", "start_date", "before_birth", date(1999, 1, 1)),
+        ("identifiers", "4", "modified_on", "after_load", date(2020, 6, 2)),
+        ("patients", " 1", "birth_date", "after_load", date(2020, 6, 2)),
+        ("patients", " 1", "death_date", "death_before_birth", date(2019, 1, 1)),
+        ("patients", "3", "death_date", "after_load", date(2021, 1, 1)),
+    ]
