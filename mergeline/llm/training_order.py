@@ -16,7 +16,6 @@ import zlib
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
@@ -27,6 +26,8 @@ from mergeline.llm.token_ids import ID_TYPE, id_encoder
 from mergeline.session import write_and_reread
 
 _ROUNDS = 6
+#: Tokens compress best over whole pages.
+_DENSE = {"compression": "zstd", "parquet.compression.codec.zstd.level": "6"}
 LAYOUT = "layout.json"
 
 
@@ -58,7 +59,7 @@ def _sequences(docs: DataFrame, description: str, window: int, end_id: int, stor
 
     def cut(batches):
         encoder, end = id_encoder(description), np.array([end_id], ID_TYPE).tobytes()
-        part, codec = TaskContext.get().partitionId(), pa.Codec("zstd", compression_level=6)
+        part = TaskContext.get().partitionId()
         held, owners, nth = bytearray(), [], 0  # owners: document id and where its tokens end
 
         def row(size: int) -> dict:
@@ -69,8 +70,7 @@ def _sequences(docs: DataFrame, description: str, window: int, end_id: int, stor
             ids = [doc for doc, _ in owners[: inside + 1]]
             owners = [(doc, to - size) for doc, to in owners[inside:] if to > size]
             nth += 1
-            packed = codec.compress(tokens.tobytes(), asbytes=True)
-            return {"part": part, "nth": nth - 1, "n_tokens": size, "doc_ids": ids, "tokens": packed}
+            return {"part": part, "nth": nth - 1, "n_tokens": size, "doc_ids": ids, "tokens": tokens.tobytes()}
 
         for batch in batches:
             rows = []
@@ -109,16 +109,21 @@ def write_training_order(
     largest = max(json.loads(description)["model"]["vocab"].values())
     stored = np.dtype("<u2") if largest < 1 << 16 else ID_TYPE
     stride = window * stored.itemsize
-    cut = write_and_reread(_sequences(docs, description, window, end_id, stored), "sequences")
+    cut = write_and_reread(_sequences(docs, description, window, end_id, stored), "sequences", **_DENSE)
     # One row per partition of the input.
     sizes = sorted(tuple(r) for r in cut.groupBy("part").count().collect())
     starts = dict(zip((p for p, _ in sizes), np.cumsum([0, *(n for _, n in sizes)]).tolist()))
     total = sum(n for _, n in sizes)
     shards = max(1, math.ceil(total / shard_sequences))
 
-    @F.pandas_udf("bigint")
-    def slot_of(part: pd.Series, nth: pd.Series) -> pd.Series:
-        return pd.Series(permuted((part.map(starts) + nth).to_numpy(), total, key))
+    def place(batches):
+        codec = pa.Codec("zstd", compression_level=6)
+        for batch in batches:
+            numbers = batch.column("nth").to_numpy() + np.array([starts[p] for p in batch.column("part").to_pylist()])
+            slots = permuted(numbers, total, key)
+            packed = [codec.compress(t.as_buffer(), asbytes=True) for t in batch.column("tokens")]
+            columns = [pa.array(slots), pa.array(slots // shard_sequences), batch.column("n_tokens"), batch.column("doc_ids"), pa.array(packed, pa.binary())]
+            yield pa.RecordBatch.from_arrays(columns, ["slot", "shard", "n_tokens", "doc_ids", "tokens"])
 
     def write(batches):
         # Rows come by slot, and a shard lies wholly in one task.
@@ -136,8 +141,9 @@ def write_training_order(
             yield pa.RecordBatch.from_pylist(told, arrow)
 
     arrow = pa.schema([("slot", pa.int64()), ("shard", pa.int64()), ("byte_offset", pa.int64()), ("n_tokens", pa.int64()), ("doc_ids", pa.list_(pa.int64())), ("ids_crc32", pa.int64())])
-    placed = cut.withColumn("slot", slot_of("part", "nth")).withColumn("shard", F.floor(F.col("slot") / shard_sequences))
-    ranged = placed.select("slot", "shard", "n_tokens", "doc_ids", "tokens").repartitionByRange(shards, "shard").sortWithinPartitions("slot")
+    placed = cut.mapInArrow(place, "slot bigint, shard bigint, n_tokens bigint, doc_ids array<bigint>, tokens binary")
+    # One task for each range of slots.
+    ranged = placed.repartitionById(shards, F.col("shard").cast("int")).sortWithinPartitions("slot")
     schema = "slot bigint, shard bigint, byte_offset bigint, n_tokens bigint, doc_ids array<bigint>, ids_crc32 bigint"
     written = write_and_reread(ranged.mapInArrow(write, schema), "slots")
     with whole_file(folder, LAYOUT) as out:
