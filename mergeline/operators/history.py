@@ -10,10 +10,11 @@ window, so a placeholder id holding a large share of rows is reduced map-side.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from mergeline.functions.dates import iso_date
+from mergeline.functions.text import blank_to_null, fold_accents
 from mergeline.operators.ranking import (
     HOT_GROUP_ROWS,
     asc_nulls_last,
@@ -188,6 +189,47 @@ def latest_per_key(resolved_optouts: DataFrame) -> DataFrame:
     return first_per_group(rows, ["master_id"], order, ["opted_out", "collected_on"])
 
 
+# Street words that are written short, as whole words at the start of a line or
+# after a house number.
+_STREET_WORDS = (("BD|BLD", "BOULEVARD"), ("AV", "AVENUE"), ("R", "RUE"))
+
+
+def plain_spelling(c: str) -> Column:
+    """Upper-case letters and digits without accents, other runs as one space."""
+    return blank_to_null(F.trim(F.regexp_replace(F.upper(fold_accents(c)), r"[^\p{L}\p{Nd}]+", " ")))
+
+
+def plain_street(c: str) -> Column:
+    """:func:`plain_spelling` of a street line with its street word in full."""
+    line = plain_spelling(c)
+    for short, full in _STREET_WORDS:
+        line = F.regexp_replace(line, rf"(^|(?:^| )\p{{Nd}}[^ ]* )(?:{short})(?= |$)", f"$1{full}")
+    return line
+
+
+def residence_history(addresses: DataFrame) -> DataFrame:
+    """Where each person lived and when: one row per uninterrupted stay at a place.
+
+    ``addresses`` has ``master_id``, ``line``, ``postal_code``, ``city``,
+    ``start_date`` and ``end_date``. Periods that share a day or follow on the next
+    day are one stay; an open period keeps it open. Rows that start at no known date
+    or after their end are left out. ``n_rows`` counts the rows of a stay.
+    """
+    usable = addresses.filter(F.col("start_date").isNotNull() & F.coalesce(F.col("end_date") >= F.col("start_date"), F.lit(True)))
+    # Equal periods are one row from here on, however often they were sent.
+    periods = usable.groupBy(*PLACE, "start_date", "end_date").agg(F.count(F.lit(1)).alias("n_rows"))
+    last = F.coalesce("end_date", F.lit("9999-12-30").cast("date"))
+    ordered = Window.partitionBy(*PLACE).orderBy("start_date", last)
+    reached = F.max(last).over(ordered.rowsBetween(Window.unboundedPreceding, -1))
+    new = F.coalesce(F.col("start_date") > F.date_add(reached, 1), F.lit(True)).cast("int")
+    stays = periods.withColumn("_new", new).withColumn("_stay", F.sum("_new").over(ordered.rowsBetween(Window.unboundedPreceding, 0)))
+    return stays.groupBy(*PLACE, "_stay").agg(
+        F.min("start_date").alias("start_date"),
+        F.when(F.count("end_date") == F.count(F.lit(1)), F.max("end_date")).alias("end_date"),
+        F.sum("n_rows").alias("n_rows"),
+    ).select("master_id", "line", "postal_code", "city", "start_date", "end_date", "n_rows")
+
+
 def consent_history(resolved_answers: DataFrame, *, hot_masters: DataFrame | None = None) -> DataFrame:
     """Every answer of a person in collection order, marking the one that counts.
 

@@ -18,7 +18,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from mergeline.operators import chains, cleanse, history, identity, matching, quality, sketches
+from mergeline.operators import chains, cleanse, history, identity, matching, quality, research, sketches
 from mergeline.operators.fhir import fhir_extension, fhir_identifiers, fhir_names
 from mergeline.plans import incremental
 from mergeline.plans.registry import Registry, RegistrySettings
@@ -30,6 +30,8 @@ from mergeline.sources.tables import ADDRESSES, IDENTIFIERS, OPTOUTS, PATIENTS,
 REPORT_AS_OF = date(2025, 1, 1)
 REPORT_IDENTIFIER_SYSTEM = "urn:test:patient-id"
 REPORT_OPTOUT_URL = "urn:test:research-optout"
+# Keeps the pseudonyms of this report stable; releases need a secret of their own.
+REPORT_SECRET = b"report"
 REPORT_SETTINGS = RegistrySettings(
     as_of=REPORT_AS_OF,
     identifier_system=REPORT_IDENTIFIER_SYSTEM,
@@ -217,6 +219,17 @@ def current_address(spark: SparkSession, base_dir: str) -> DataFrame:
     return history.current_address(registry(spark, base_dir).person_addresses_kept)
 
 
+def residence_history(spark: SparkSession, base_dir: str) -> DataFrame:
+    return registry(spark, base_dir).residences
+
+
+def research_extract(spark: SparkSession, base_dir: str) -> DataFrame:
+    reg = registry(spark, base_dir)
+    exclusions = history.research_exclusions(reg.persons, reg.latest_optouts)
+    homes = history.current_address(reg.person_addresses_kept)
+    return research.research_extract(reg.persons, exclusions, homes, REPORT_SECRET)
+
+
 def research_exclusions(spark: SparkSession, base_dir: str) -> DataFrame:
     reg = registry(spark, base_dir)
     return history.research_exclusions(reg.persons, reg.latest_optouts)
@@ -361,6 +374,10 @@ def changed_documents(spark: SparkSession, base_dir: str) -> DataFrame:
     )
 
 
+def person_history(spark: SparkSession, base_dir: str) -> DataFrame:
+    return incremental.person_history(spark, read_feeds(spark, base_dir), fresh_work_path(spark, "person-history"), REPORT_SETTINGS)
+
+
 def registry_upsert(spark: SparkSession, base_dir: str) -> DataFrame:
     """Publish the registry as of the first cutoff into a new document table,
     then upsert it to the second cutoff; returns the table's content."""

@@ -3,9 +3,10 @@ document table that only rewrites changed documents."""
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
@@ -47,6 +48,35 @@ def upsert_registry(
     return table.current(spark)
 
 
+def yearly_cutoffs(feeds: Feeds) -> list[datetime]:
+    """The last moment of every calendar year in which a feed received a row."""
+    years = {
+        r[0] for df in feeds.as_dict().values() for r in df.select(F.year("received_at")).distinct().collect() if r[0] is not None
+    }
+    return [datetime(year, 12, 31, 23, 59, 59, 999999) for year in sorted(years)]
+
+
+def person_history(
+    spark: SparkSession, feeds: Feeds, table_path: str, settings: RegistrySettings, cutoffs: Sequence[datetime] | None = None
+) -> DataFrame:
+    """Every version of every person's document over ascending load cutoffs.
+
+    The document table at ``table_path`` is brought up to each cutoff in turn and
+    keeps what changed. ``cutoff`` is the one that brought a version, ``replaced_at``
+    the one at which it changed or vanished (null while it is published).
+    """
+    table = document_table(table_path)
+    cutoffs = yearly_cutoffs(feeds) if cutoffs is None else list(cutoffs)
+    for version, cutoff in enumerate(cutoffs, 1):
+        table.commit(spark, documents_at(feeds, cutoff, settings), version)
+    times = F.array(*[F.lit(c).cast("timestamp_ntz") for c in cutoffs]) if cutoffs else F.array().cast("array<timestamp_ntz>")
+    later = F.lead("version").over(Window.partitionBy("master_id").orderBy("version"))
+    return table.versions(spark).withColumn("_next", later).filter(~F.col("deleted")).select(
+        "master_id", F.get(times, F.col("version").cast("int") - 1).alias("cutoff"),
+        F.get(times, F.col("_next").cast("int") - 1).alias("replaced_at"), "patient_fhir",
+    )
+
+
 def changed_documents(before: DataFrame, after: DataFrame) -> DataFrame:
     """Persons whose document was ``added``, ``removed`` or ``changed``
     between two document sets; ``patient_fhir`` is the later document.

@@ -217,6 +217,18 @@ class Registry:
         """``(master_id, addresses)`` for persons with at least one address."""
         return history.nest_kept(self.person_addresses_kept)
 
+    @cached_property
+    def residences(self) -> DataFrame:
+        """Every stay of every person, spelling variants of a place joined."""
+        raw, formats = self.feeds.addresses, self.settings.date_formats
+        rows = raw.select(
+            blank_to_null(strip_spaces("record_id")).alias("record_id"), history.plain_street("line").alias("line"),
+            blank_to_null(strip_spaces("postal_code")).alias("postal_code"), history.plain_spelling("city").alias("city"),
+            parse_mixed_dates("start_date", formats).alias("start_date"), parse_mixed_dates("end_date", formats).alias("end_date"),
+        )
+        resolved = identity.resolve_master_id(rows, self.edges, hot_ids=self._hot_ids_of("addresses"))
+        return history.residence_history(keep_rows_of(resolved, self.person_ids, hot_keys=self.hot_address_masters))
+
     # Opt-outs -----------------------------------------------------------
     @cached_property
     def optouts_clean(self) -> DataFrame:

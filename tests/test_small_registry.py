@@ -5,10 +5,12 @@ All persons, ids and addresses are made up for the test.
 
 from __future__ import annotations
 
+import dataclasses
 import json
 from datetime import date, datetime
 
 import pytest
+from pyspark.sql import functions as F
 
 from mergeline import Feeds, Registry, RegistrySettings
 
@@ -200,3 +202,50 @@ def test_implausible_dates(spark):
         ("patients", " 1", "death_date", "death_before_birth", date(2019, 1, 1)),
         ("patients", "3", "death_date", "after_load", date(2021, 1, 1)),
     ]
+
+
+def test_residences(registry, spark):
+    from mergeline.operators.history import plain_street, residence_history
+
+    assert rows(registry.residences, "master_id", "line", "city", "start_date", "end_date", "n_rows") == [
+        ("100", "1 BOULEVARD X", "PARIS", date(2010, 1, 1), None, 2), ("100", "2 RUE Y", "LYON", date(2017, 1, 1), None, 2),
+        ("200", "3 AVENUE Z", "AIX EN PROVENCE", date(2000, 1, 1), date(2001, 1, 1), 2),
+    ]
+    days = [(1, 3), (4, 5), (2, 2), (7, 9), (9, 8), (11, 12)]
+    periods = [("1", "L", None, "C", date(2020, 1, a), date(2020, 1, b)) for a, b in days] + [("1", "L", None, "C", None, None)]
+    table = spark.createDataFrame(periods, "master_id string, line string, postal_code string, city string, start_date date, end_date date")
+    assert rows(residence_history(table), "start_date", "end_date", "n_rows") == [
+        (date(2020, 1, 1), date(2020, 1, 5), 3), (date(2020, 1, 11), date(2020, 1, 12), 1), (date(2020, 1, 7), date(2020, 1, 9), 1),
+    ]
+    lines = {"12bis, bd. de l'Été": "12BIS BOULEVARD DE L ETE", "r.foch": "RUE FOCH", "12 BIS AV X": "12 BIS AV X", "Bldg": "BLDG", " - ": None}
+    got = spark.createDataFrame([(x,) for x in lines], "line string").select(plain_street("line")).collect()
+    assert [r[0] for r in got] == list(lines.values())
+
+
+def test_research_extract_hides_small_groups(spark):
+    import hashlib
+    import hmac
+
+    from mergeline.operators.research import research_extract
+
+    people = [(str(i), date(1980 + i % 10, 1, 1), "male") for i in range(12)] + [("x", None, "female"), ("no", date(1980, 1, 1), "male")]
+    persons = spark.createDataFrame(people, "master_id string, birth_date date, gender string")
+    homes = spark.createDataFrame(
+        [(str(i), "75001" if i < 6 else "69001" if i < 9 else "7500", None if i else "France") for i in range(12)],
+        "master_id string, postal_code string, country string",
+    )
+    extract = research_extract(persons, spark.createDataFrame([("no",)], "master_id string"), homes, b"s", k=5)
+    name = lambda i: hmac.new(b"s", str(i).encode(), hashlib.sha256).hexdigest()
+    assert {tuple(r) for r in extract.collect()} == {(name(i), 1980, "male", "75" if i < 6 else None) for i in range(12)}
+
+
+def test_person_history(spark, registry, scratch):
+    from mergeline.plans.incremental import person_history
+
+    early = registry.feeds.patients.filter("record_id = '300'").withColumn("received_at", F.lit("2022-05-05").cast("timestamp_ntz"))
+    feeds = dataclasses.replace(registry.feeds, patients=registry.feeds.patients.filter("record_id != '300'").unionByName(early).unionByName(
+        early.withColumn("birth_name", F.lit("aaa")).withColumn("received_at", F.lit("2024-01-01").cast("timestamp_ntz"))
+    ))
+    got = rows(person_history(spark, feeds, f"{scratch}/t", registry.settings), "master_id", "cutoff", "replaced_at")
+    end = lambda year: datetime(year, 12, 31, 23, 59, 59, 999999)
+    assert got == [("100", end(2024), None), ("200", end(2024), None), ("300", end(2022), end(2024)), ("300", end(2024), None), ("400", end(2024), None)]
