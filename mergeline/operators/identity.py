@@ -93,7 +93,7 @@ def resolve_master_id(
         df = df.join(hot, F.col(id_col) == F.col("_hot"), "left").withColumn("_salt", salt).drop("_hot")
         salts = F.sequence(F.lit(0), F.when(F.col("_hot").isNotNull(), HOT_ID_PARTS - 1).otherwise(0))
         lookup = lookup.join(hot, F.col("_retired") == F.col("_hot"), "left").select(
-            "_retired", "_successor", F.explode(salts).cast("bigint").alias("_part")
+            "_retired", "_successor", F.explode(salts.cast("array<bigint>")).alias("_part")
         )
         same &= F.col("_salt") == F.col("_part")
     resolved = df.join(lookup, same, "left").withColumn(master_col, F.coalesce(F.col("_successor"), F.col(id_col)))

@@ -15,9 +15,8 @@ Plan shape of :attr:`Registry.documents`::
 
 Every per-master step is an aggregation, so the three inputs of the final
 joins arrive hash-partitioned by ``master_id`` and join without re-shuffling.
-Re-keying routes hot ids (see :meth:`Registry._hot_ids_of`) through a
-broadcast of their own crosswalk edges, and placeholder masters are dropped
-before the shuffle by person.
+Re-keying spreads the rows of hot ids (see :meth:`Registry._hot_ids_of`) over
+many tasks, and placeholder masters are dropped before the shuffle by person.
 """
 
 from __future__ import annotations

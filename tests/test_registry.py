@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import dataclasses
 import json
 import re
 from collections import Counter
 
+import pytest
 from pyspark.sql import functions as F
 
 import compare
@@ -202,3 +204,16 @@ def test_hot_ids_resolve_through_their_own_edges(spark):
     split = Counter(map(tuple, identity.resolve_master_id(rows, edges, hot_ids=hot).select("record_id", "master_id", "n").collect()))
     assert split == plain
     assert {(r, m) for r, m, _ in split} == {("999999999", "999999999"), ("R1", "S1"), ("R2", "S2"), ("A", "A"), (None, None)}
+
+
+@pytest.mark.parametrize("hot_group_rows", [None, 30])
+def test_documents_read_addresses_once(spark, sf0001, hot_group_rows):
+    settings = dataclasses.replace(catalog.REPORT_SETTINGS, hot_group_rows=hot_group_rows)
+    adaptive = spark.conf.get("spark.sql.adaptive.enabled")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        plan = Registry(read_feeds(spark, sf0001), settings).documents._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", adaptive)
+    assert plan.count("address_rows.parquet") == 1
+    assert "RoundRobin" not in plan
