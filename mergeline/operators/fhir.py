@@ -11,6 +11,7 @@ from datetime import date
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, DataType, StringType, StructType
 
 from mergeline.functions.dates import as_of_date, iso_date
 
@@ -105,3 +106,44 @@ DOCUMENT_SCHEMA = (
 def parse_documents(docs: DataFrame, column: str = "patient_fhir") -> DataFrame:
     """Published documents parsed back into the ``doc`` struct column."""
     return docs.withColumn("doc", F.from_json(F.col(column), DOCUMENT_SCHEMA))
+
+
+def without_blanks(value: Column, kind: DataType) -> Column:
+    """``value`` without nulls, blank strings and whatever is empty after that, at
+    every depth; null if nothing is left."""
+    if isinstance(kind, StringType):
+        return F.when(~value.rlike(r"(?U)^\s*\z"), value)
+    if isinstance(kind, ArrayType):
+        kept = F.filter(F.transform(value, lambda x: without_blanks(x, kind.elementType)), lambda x: x.isNotNull())
+        return F.when(F.size(kept) > 0, kept)
+    if isinstance(kind, StructType):
+        fields = [without_blanks(value[f.name], f.dataType).alias(f.name) for f in kind.fields]
+        return F.when(F.coalesce(*[F.when(f.isNotNull(), True) for f in fields], F.lit(False)), F.struct(*fields))
+    return value
+
+
+# A control character that FHIR strings must not hold, as JSON text escapes it.
+_FORBIDDEN_ESCAPE = r"(?<!\\)(?:\\\\)*\\(?:[bf]|u00(?:0[0-8bBcCeEfF]|1[0-9a-fA-F]))"
+
+
+def valid_documents(docs: DataFrame) -> DataFrame:
+    """Published documents repaired by leaving out blanks, with an ``outcome``.
+
+    ``outcome`` is ``rejected`` with the first ``reason`` that applies (``id_form``,
+    ``text_form`` or ``period_order``), else ``repaired`` if anything was left out,
+    else ``unchanged``.
+    """
+    parsed = parse_documents(docs)
+    doc = F.col("doc")
+    parsed = parsed.withColumn("doc", without_blanks(doc, parsed.schema["doc"].dataType))
+    repaired = F.coalesce(F.to_json(doc, {"ignoreNullFields": "true"}), F.lit("{}"))
+    backwards = F.exists(doc["address"], lambda a: a["period"]["end"] < a["period"]["start"])
+    reason = (
+        F.when(~F.coalesce(doc["id"].rlike(r"^[A-Za-z0-9.-]{1,64}\z"), F.lit(False)), "id_form")
+        .when(F.col("_repaired").rlike(_FORBIDDEN_ESCAPE), "text_form")
+        .when(F.coalesce(backwards, F.lit(False)), "period_order")
+    )
+    changed = F.when(F.col("_repaired") != F.col("patient_fhir"), "repaired").otherwise("unchanged")
+    judged = parsed.withColumn("_repaired", repaired).withColumn("reason", reason)
+    outcome = F.when(F.col("reason").isNotNull(), "rejected").otherwise(changed)
+    return judged.select("master_id", outcome.alias("outcome"), "reason", F.col("_repaired").alias("patient_fhir"))

@@ -19,12 +19,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mergeline.operators import chains, cleanse, history, identity, matching, quality, research, sketches
-from mergeline.operators.fhir import fhir_extension, fhir_identifiers, fhir_names
+from mergeline.operators.fhir import fhir_extension, fhir_identifiers, fhir_names, valid_documents
 from mergeline.plans import incremental
 from mergeline.plans.registry import Registry, RegistrySettings
 from mergeline.session import fresh_work_path, write_and_reread
 from mergeline.streaming import jobs
-from mergeline.sources.ndjson import read_lines
+from mergeline.sources.ndjson import publish_lines, read_lines
 from mergeline.sources.tables import ADDRESSES, IDENTIFIERS, OPTOUTS, PATIENTS, REVIEWS, read_feeds, read_table
 
 REPORT_AS_OF = date(2025, 1, 1)
@@ -283,6 +283,16 @@ def reviewed_registry(spark: SparkSession, base_dir: str) -> DataFrame:
     return read_lines(spark, output).select(F.get_json_object("value", "$.id").alias("master_id"), F.col("value").alias("patient_fhir"))
 
 
+def valid_fhir_export(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Documents that an API can load, one per line under ``loadable``; the others with
+    their reason under ``rejected``. Returns both."""
+    folder = fresh_work_path(spark, "fhir-export")
+    judged = write_and_reread(valid_documents(registry(spark, base_dir).documents), "judged-documents")
+    publish_lines(judged.filter("outcome != 'rejected'"), f"{folder}/loadable")
+    judged.filter("outcome = 'rejected'").write.json(f"{folder}/rejected")
+    return judged
+
+
 def stage_counts(spark: SparkSession, base_dir: str) -> DataFrame:
     return registry(spark, base_dir).stage_counts()
 

@@ -249,3 +249,27 @@ def test_person_history(spark, registry, scratch):
     got = rows(person_history(spark, feeds, f"{scratch}/t", registry.settings), "master_id", "cutoff", "replaced_at")
     end = lambda year: datetime(year, 12, 31, 23, 59, 59, 999999)
     assert got == [("100", end(2024), None), ("200", end(2024), None), ("300", end(2022), end(2024)), ("300", end(2024), None), ("400", end(2024), None)]
+
+
+def test_valid_documents(spark):
+    from mergeline.operators.fhir import valid_documents
+
+    period = '"address":[{"line":["x"],"period":{"start":"2020-01-02","end":"%s"}}]'
+    documents = {
+        "ok": '{"id":"ok","name":[{"use":"official","given":["Ana"]}]}',
+        "blank": '{"id":"blank","name":[{"use":"official","family":" \u00a0","given":["Ana",null,""]}],"address":[{"line":[null],"period":{}}]}',
+        "_": '{"id":"_"}',
+        "none": '{"gender":"male"}',
+        "text": r'{"id":"text","gender":"a\u0001"}',
+        "path": r'{"id":"path","gender":"a\\u0001\n"}',
+        "late": '{"id":"late",' + period % "2020-01-02" + "}",
+        "back": '{"id":"back",' + period % "2020-01-01" + "}",
+    }
+    expected = {
+        "ok": ("unchanged", None), "blank": ("repaired", None), "_": ("rejected", "id_form"), "none": ("rejected", "id_form"),
+        "text": ("rejected", "text_form"), "path": ("unchanged", None), "late": ("unchanged", None), "back": ("rejected", "period_order"),
+    }
+    got = {r.master_id: r for r in valid_documents(spark.createDataFrame(list(documents.items()), "master_id string, patient_fhir string")).collect()}
+    assert {k: (r.outcome, r.reason) for k, r in got.items()} == expected
+    assert json.loads(got["blank"].patient_fhir) == {"id": "blank", "name": [{"use": "official", "given": ["Ana"]}]}
+    assert all(json.loads(got[k].patient_fhir) == json.loads(documents[k]) for k in documents if k != "blank")
