@@ -107,7 +107,8 @@ def _links(docs: DataFrame, clusters: DataFrame, how: ShingleMatch) -> DataFrame
     own = F.pmod(F.xxhash64("id"), F.col("blocks"))
     meetings = F.transform(F.sequence(F.lit(0), F.col("blocks") - 1), lambda b: F.struct(F.least(own, b).alias("low"), F.greatest(own, b).alias("high")))
     met = (
-        docs.join(clusters, "id").select("id", "cluster", F.explode(meetings).alias("meeting"), shingles(F.col("text"), how.width).alias("shingles"))
+        # Texts are dealt out by id at any size; only the slim side is held in memory.
+        docs.join(clusters.hint("shuffle_hash"), "id").select("id", "cluster", F.explode(meetings).alias("meeting"), shingles(F.col("text"), how.width).alias("shingles"))
         .select("id", F.xxhash64("cluster", "meeting").alias("task"), "shingles")
     )
 
