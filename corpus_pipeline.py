@@ -35,7 +35,7 @@ def distinct_documents(spark: SparkSession, docs: DataFrame, base_dir: str) -> D
     """
     groups = join_near_duplicates(docs, ShingleMatch(width=5, percent=80, bands=32))
     first = groups.filter("doc_id = component_id").select("doc_id").distinct()
-    return docs.join(first, "doc_id", "left_semi").dropDuplicates(["doc_id"]).unionByName(docs.filter("doc_id is null"))
+    return docs.join(first.hint("shuffle_hash"), "doc_id", "left_semi").dropDuplicates(["doc_id"]).unionByName(docs.filter("doc_id is null"))
 
 
 def mixed_documents(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
