@@ -8,11 +8,14 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from mergeline.llm.additive_quality import score_quality
 from mergeline.llm.bpe_count import count_tokens
 from mergeline.llm.embedding_neighbors import near_embeddings
+from mergeline.llm.fill_in_middle import fill_in_middle, restore_texts
 from mergeline.llm.host_rules import MEASURES, apply_quality_rules
+from mergeline.llm.main_text import extract_main_text
 from mergeline.llm.packing import PIECE_COLUMNS, pack_documents
 from mergeline.llm.shingle_join import join_near_duplicates
 from mergeline.llm.source_mix import mix_sources
@@ -93,3 +96,17 @@ def packed_sequences(spark: SparkSession, base_dir: str) -> DataFrame:
 def token_counts(spark: SparkSession, base_dir: str) -> DataFrame:
     """Bytes and tokens of every document, and whether it exceeds 1024 tokens."""
     return count_tokens(_table(spark, base_dir, "documents"), tokenizer_file(), limit=1024)
+
+
+def page_texts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The main text of every page."""
+    return extract_main_text(_table(spark, base_dir, "pages"))
+
+
+def middle_last_documents(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Checksums of every document as a fill-in-the-middle text and of what it restores to."""
+    texts = restore_texts(fill_in_middle(_table(spark, base_dir, "documents")))
+    return texts.select(
+        "doc_id", "n", "form", "prefix_chars", "middle_chars",
+        F.sha2("output", 256).alias("output_sha256"), F.sha2("restored", 256).alias("restored_sha256"),
+    )
