@@ -53,6 +53,18 @@ def duplicate_groups(persons: DataFrame) -> DataFrame:
     return keyed.join(blocks.filter("group_size > 1"), list(BLOCK)).select("master_id", "group_id", "group_size")
 
 
+def hidden_objections(persons: DataFrame, latest: DataFrame) -> DataFrame:
+    """Persons who count as free for research although a likely second registration
+    objects: ``master_id``, ``twin_id``, ``opted_out`` (false or null) and ``objected_on``.
+
+    Only those who object are compared with those who do not, so no other pairs are formed.
+    """
+    answered = _blocked(persons).join(latest.select("master_id", "opted_out", "collected_on"), "master_id", "left")
+    objecting = answered.filter("opted_out").select(*BLOCK, F.col("master_id").alias("twin_id"), F.col("collected_on").alias("objected_on"))
+    free = answered.filter("opted_out is null or not opted_out").select(*BLOCK, "master_id", "opted_out")
+    return free.join(objecting, list(BLOCK)).select("master_id", "twin_id", "opted_out", "objected_on")
+
+
 # Features of a pair of patient profiles, each in [0, 1] or an indicator.
 FEATURES = (
     "no_left", "no_right", "same_birth_name", "same_birth_date", "same_first_given",

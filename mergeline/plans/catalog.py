@@ -13,19 +13,22 @@ documents carry the identifier system and extension URL given here.
 
 from __future__ import annotations
 
+import logging
 from datetime import date
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from mergeline.operators import chains, cleanse, history, identity, matching, quality, research, sketches
+from mergeline.operators import arrivals, chains, city_repairs as cities, cleanse, expiry, history, identity, match_weights as weights
+from mergeline.operators import households as places, matching, misspellings, quality, research, search_index, sketches
 from mergeline.operators.fhir import fhir_extension, fhir_identifiers, fhir_names, valid_documents
 from mergeline.plans import incremental
 from mergeline.plans.registry import Registry, RegistrySettings
 from mergeline.session import fresh_work_path, write_and_reread
 from mergeline.streaming import jobs
 from mergeline.sources.ndjson import publish_lines, read_lines
-from mergeline.sources.tables import ADDRESSES, IDENTIFIERS, OPTOUTS, PATIENTS, REVIEWS, read_feeds, read_table
+from mergeline.sources.tables import ADDRESSES, IDENTIFIERS, OPTOUTS, PATIENTS, REVIEWS, SOURCE_LABELS, read_feeds, read_table
 
 REPORT_AS_OF = date(2025, 1, 1)
 REPORT_IDENTIFIER_SYSTEM = "urn:test:patient-id"
@@ -223,6 +226,16 @@ def residence_history(spark: SparkSession, base_dir: str) -> DataFrame:
     return registry(spark, base_dir).residences
 
 
+def households(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Persons who lived at one place at one time."""
+    stays = write_and_reread(registry(spark, base_dir).residences, "stays")
+    return places.households(stays)
+
+
+def address_as_known(spark: SparkSession, base_dir: str) -> DataFrame:
+    return registry(spark, base_dir).answer_addresses
+
+
 def research_extract(spark: SparkSession, base_dir: str) -> DataFrame:
     reg = registry(spark, base_dir)
     exclusions = history.research_exclusions(reg.persons, reg.latest_optouts)
@@ -293,6 +306,13 @@ def valid_fhir_export(spark: SparkSession, base_dir: str) -> DataFrame:
     return judged
 
 
+def patient_search_index(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The search index as written for lookups, read back."""
+    path = fresh_work_path(spark, "search-index")
+    search_index.write_search_index(search_index.search_entries(registry(spark, base_dir).persons_with_children), path)
+    return spark.read.parquet(path)
+
+
 def stage_counts(spark: SparkSession, base_dir: str) -> DataFrame:
     return registry(spark, base_dir).stage_counts()
 
@@ -328,6 +348,16 @@ def address_variants(spark: SparkSession, base_dir: str) -> DataFrame:
     return quality.address_variants(read_table(spark, base_dir, ADDRESSES))
 
 
+def city_repairs(spark: SparkSession, base_dir: str) -> DataFrame:
+    return cities.city_repairs(cleanse.clean_addresses(read_table(spark, base_dir, ADDRESSES)))
+
+
+def landing_gaps(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Days on which one of the four feeds failed to land as usual."""
+    landed = [read_table(spark, base_dir, t).select(F.lit(label).alias("source"), "received_at") for t, label in SOURCE_LABELS.items()]
+    return arrivals.landing_gaps(reduce(DataFrame.unionByName, landed))
+
+
 def late_arrivals(spark: SparkSession, base_dir: str) -> DataFrame:
     return quality.late_arrivals(read_table(spark, base_dir, OPTOUTS), 30)
 
@@ -365,6 +395,24 @@ def duplicate_groups(spark: SparkSession, base_dir: str) -> DataFrame:
     return matching.duplicate_groups(registry(spark, base_dir).persons)
 
 
+def misspelt_persons(spark: SparkSession, base_dir: str) -> DataFrame:
+    return misspellings.misspelt_persons(write_and_reread(registry(spark, base_dir).persons, "persons"))
+
+
+def match_weights(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Weights learnt from the persons alone; how well they rank reviewed pairs is logged."""
+    persons = write_and_reread(registry(spark, base_dir).persons, "persons")
+    learnt = weights.match_weights(persons)
+    scores = weights.reviewed_pair_scores(learnt, persons, identity.known_id_index(persons), read_table(spark, base_dir, REVIEWS))
+    logging.getLogger(__name__).info("match weights rank reviewed pairs with an area under the curve of %.4f", weights.ranking_quality(scores))
+    return learnt
+
+
+def hidden_objections(spark: SparkSession, base_dir: str) -> DataFrame:
+    reg = registry(spark, base_dir)
+    return matching.hidden_objections(reg.persons, reg.latest_optouts)
+
+
 def match_scores(spark: SparkSession, base_dir: str) -> DataFrame:
     reg = registry(spark, base_dir)
     return matching.match_scores(reg.patients_clean, reg.persons, read_table(spark, base_dir, REVIEWS))
@@ -426,6 +474,12 @@ def daily_arrivals(spark: SparkSession, base_dir: str) -> DataFrame:
     return jobs.run_daily_arrivals(feeds, _stream_run(spark, "daily-arrivals")).current(spark)
 
 
+def expiry_notices(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Days on which patient ids expired or became valid again, from streamed rows."""
+    table = jobs.run_expiry(_feed(spark, base_dir, PATIENTS), _stream_run(spark, "expiry"))
+    return expiry.expiry_notices(table.current(spark))
+
+
 def streaming_registry(spark: SparkSession, base_dir: str) -> DataFrame:
     feeds = {t: _feed(spark, base_dir, t) for t in (PATIENTS, IDENTIFIERS, ADDRESSES, OPTOUTS)}
     run = _stream_run(spark, "registry-documents")

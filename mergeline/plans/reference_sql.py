@@ -20,6 +20,7 @@ import re
 from mergeline.functions.codes import GENDER_CODES, OPT_OUT_FALSE, OPT_OUT_TRUE
 from mergeline.functions.dates import DATE_FORMATS
 from mergeline.functions.text import ACCENTED_LOWER, UNACCENTED_LOWER
+from mergeline.sources.tables import SOURCE_LABELS
 
 from mergeline.plans.catalog import (
     REPORT_AS_OF,
@@ -712,6 +713,131 @@ SELECT DISTINCT master_id, rule FROM (
 )""").replace("\n, parsed AS", ",\nparsed AS", 1)
 
 
+# Characters that names do not hold.
+_UNUSED_IN_NAMES = "0123456789!#$%&()*+,/:;<=>?@[]^_`{|}~"
+
+
+def _one_byte_each(x: str) -> str:
+    """Accented letters as other single bytes, since distances are counted in bytes."""
+    letters = ACCENTED_LOWER + ACCENTED_LOWER.upper()
+    controls = " || ".join(f"chr({i + 1})" for i in range(len(letters) - len(_UNUSED_IN_NAMES)))
+    return f"translate({x}, '{letters}', '{_UNUSED_IN_NAMES}' || {controls})"
+
+
+MISSPELT_PERSONS_SQL = _with(("persons",), f"""
+, spelt AS (
+    SELECT master_id, {_one_byte_each('birth_name')} AS n, {_one_byte_each('given_names[1]')} AS g, {iso('birth_date')} AS b
+    FROM persons WHERE birth_name IS NOT NULL AND given_names[1] IS NOT NULL AND birth_date IS NOT NULL)
+SELECT * FROM (
+    SELECT l.master_id AS left_id, r.master_id AS right_id,
+           (levenshtein(l.n, r.n) + levenshtein(l.g, r.g) + levenshtein(l.b, r.b))::BIGINT AS edits
+    FROM spelt l JOIN spelt r ON l.master_id < r.master_id)
+WHERE edits BETWEEN 1 AND 2""")
+
+HIDDEN_OBJECTIONS_SQL = _with(("persons", "latest_optouts"), """
+SELECT a.master_id, b.master_id AS twin_id, la.opted_out, lb.collected_on AS objected_on
+FROM persons a JOIN persons b ON a.master_id <> b.master_id AND a.birth_name = b.birth_name
+     AND a.birth_date = b.birth_date AND a.given_names[1] = b.given_names[1]
+JOIN latest_optouts lb ON lb.master_id = b.master_id AND lb.opted_out
+LEFT JOIN latest_optouts la ON la.master_id = a.master_id
+WHERE la.opted_out IS DISTINCT FROM true""")
+
+_ANSWER_DAY = "a.start_date <= q.received_at::DATE AND (a.end_date IS NULL OR a.end_date >= q.received_at::DATE)"
+
+
+def _address_on_day(name: str, condition: str) -> str:
+    return f"""{name} AS (
+    SELECT q.n, a.line, a.postal_code, a.city, a.country,
+           row_number() OVER (PARTITION BY q.n ORDER BY {_ADDRESS_ORDER.replace("record_id", "a.record_id")}) AS place
+    FROM answers q JOIN rows_resolved a ON a.master_id = q.master_id AND {_ANSWER_DAY} {condition})"""
+
+
+ADDRESS_AS_KNOWN_SQL = _with(("crosswalk",), f"""
+, rows_resolved AS (
+    SELECT coalesce(c.successor_id, {nn(strip('record_id'))}) AS master_id, {nn(strip('record_id'))} AS record_id,
+           {nn(street(strip('line')))} AS line, {nn(strip('postal_code'))} AS postal_code, {nn(title('city'))} AS city,
+           {nn(title('country'))} AS country, {date('start_date')} AS start_date, {date('end_date')} AS end_date, received_at
+    FROM address_rows LEFT JOIN crosswalk c ON c.retired_id = {nn(strip('record_id'))}),
+answers AS (
+    SELECT row_number() OVER () AS n, {nn(strip('record_id'))} AS record_id,
+           coalesce(c.successor_id, {nn(strip('record_id'))}) AS master_id, received_at
+    FROM research_optouts LEFT JOIN crosswalk c ON c.retired_id = {nn(strip('record_id'))}
+    WHERE {nn(strip('record_id'))} IS NOT NULL),
+{_address_on_day('believed', 'AND a.received_at <= q.received_at')},
+{_address_on_day('known', '')}
+SELECT q.record_id, q.master_id, q.received_at,
+       b.line AS believed_line, b.postal_code AS believed_postal_code, b.city AS believed_city, b.country AS believed_country,
+       k.line AS known_line, k.postal_code AS known_postal_code, k.city AS known_city, k.country AS known_country
+FROM answers q LEFT JOIN believed b ON b.n = q.n AND b.place = 1 LEFT JOIN known k ON k.n = q.n AND k.place = 1""")
+
+# Every day of every id, with the row in force at its end.
+EXPIRY_NOTICES_SQL = f"""
+WITH told AS (
+    SELECT {nn(strip('record_id'))} AS record_id, received_at, {date('valid_until')} AS valid_until FROM patient_rows),
+days AS (
+    SELECT record_id, unnest(generate_series(min(received_at)::DATE, (SELECT max(received_at)::DATE FROM told), INTERVAL 1 DAY))::DATE AS day
+    FROM told WHERE record_id IS NOT NULL GROUP BY record_id),
+last_of_day AS (
+    SELECT record_id, received_at::DATE AS day, valid_until, true AS told,
+           row_number() OVER (PARTITION BY record_id, received_at::DATE ORDER BY received_at DESC, valid_until DESC NULLS FIRST) AS place
+    FROM told),
+in_force AS (
+    SELECT d.record_id, d.day, l.valid_until
+    FROM days d ASOF JOIN (SELECT * FROM last_of_day WHERE place = 1) l ON l.record_id = d.record_id AND d.day >= l.day),
+states AS (
+    SELECT record_id, day, valid_until IS NULL OR valid_until >= day AS active FROM in_force)
+SELECT record_id, day, active FROM (
+    SELECT *, lag(active, 1, true) OVER (PARTITION BY record_id ORDER BY day) AS before FROM states)
+WHERE active <> before"""
+
+CITY_REPAIRS_SQL = _with(("addresses_clean",), f"""
+, plain AS (SELECT record_id, postal_code, upper({fold('city')}) AS city FROM addresses_clean WHERE postal_code IS NOT NULL),
+votes AS (
+    SELECT postal_code, city, count(DISTINCT record_id) AS votes FROM plain
+    WHERE city IS NOT NULL AND record_id IS NOT NULL GROUP BY ALL),
+usual AS (
+    SELECT v.postal_code, v.city AS usual_city, v.votes, t.all_votes::BIGINT AS all_votes
+    FROM votes v JOIN (SELECT postal_code, sum(votes) AS all_votes FROM votes GROUP BY ALL) t ON t.postal_code = v.postal_code
+    WHERE 2 * v.votes > t.all_votes)
+SELECT p.postal_code, p.city, u.usual_city, u.votes, u.all_votes, p.n_rows
+FROM (SELECT postal_code, city, count(*) AS n_rows FROM plain GROUP BY ALL) p JOIN usual u ON u.postal_code = p.postal_code
+WHERE p.city IS NULL
+   OR (levenshtein(p.city, u.usual_city) BETWEEN 1 AND 2 AND p.city NOT IN (SELECT usual_city FROM usual))""")
+
+LANDING_GAPS_SQL = f"""
+WITH landed AS (
+    {" UNION ALL ".join(f"SELECT '{label}' AS source, received_at::DATE AS day FROM {table}" for table, label in SOURCE_LABELS.items())}),
+calendar AS (
+    SELECT source, unnest(generate_series(min(day), (SELECT max(day) FROM landed), INTERVAL 1 DAY))::DATE AS day FROM landed GROUP BY source),
+counts AS (
+    SELECT c.source, c.day, count(l.day) AS n_rows FROM calendar c LEFT JOIN landed l ON l.source = c.source AND l.day = c.day GROUP BY ALL),
+compared AS (
+    SELECT *, (SELECT median(b.n_rows)::BIGINT FROM counts b WHERE b.source = c.source AND b.day < c.day
+                 AND b.day >= c.day - 91 AND (c.day - b.day) % 7 = 0) AS usual,
+           (SELECT min(day) FROM counts b WHERE b.source = c.source) AS first
+    FROM counts c)
+SELECT source, day, CASE WHEN n_rows = 0 THEN 'missing' ELSE 'thin' END AS gap, n_rows, usual
+FROM compared WHERE day - 91 >= first AND n_rows < 0.25 * usual"""
+
+
+def _search_form(x: str) -> str:
+    return f"trim(regexp_replace(lower({fold(x)}), '{_WS}+', ' ', 'g'), ' ')"
+
+
+PATIENT_SEARCH_INDEX_SQL = _with(("persons", "address_entries"), f"""
+, places AS (SELECT e.master_id, e.address.city AS city, e.address.postalCode AS code FROM address_entries e SEMI JOIN persons p ON p.master_id = e.master_id),
+entries AS (
+    SELECT 'identifier' AS parameter, unnest(known_ids) AS value, master_id FROM persons
+    UNION ALL SELECT 'family', {_search_form('birth_name')}, master_id FROM persons
+    UNION ALL SELECT 'family', {_search_form('usual_name')}, master_id FROM persons
+    UNION ALL SELECT 'given', {_search_form('g')}, master_id FROM (SELECT unnest(given_names) AS g, master_id FROM persons)
+    UNION ALL SELECT 'birthdate', {iso('birth_date')}, master_id FROM persons
+    UNION ALL SELECT 'gender', gender, master_id FROM persons
+    UNION ALL SELECT 'address-city', {_search_form('city')}, master_id FROM places
+    UNION ALL SELECT 'address-postalcode', {_search_form('code')}, master_id FROM places)
+SELECT DISTINCT * FROM entries WHERE value <> ''""")
+
+
 def oracle_queries() -> dict[str, str]:
     """Report name to DuckDB SQL."""
     return {
@@ -783,4 +909,11 @@ def oracle_queries() -> dict[str, str]:
         "changed_documents": CHANGED_DOCUMENTS_SQL,
         "address_variants": ADDRESS_VARIANTS_SQL,
         "document_invariants": DOCUMENT_INVARIANTS_SQL,
+        "misspelt_persons": MISSPELT_PERSONS_SQL,
+        "hidden_objections": HIDDEN_OBJECTIONS_SQL,
+        "address_as_known": ADDRESS_AS_KNOWN_SQL,
+        "expiry_notices": EXPIRY_NOTICES_SQL,
+        "city_repairs": CITY_REPAIRS_SQL,
+        "landing_gaps": LANDING_GAPS_SQL,
+        "patient_search_index": PATIENT_SEARCH_INDEX_SQL,
     }

@@ -30,7 +30,7 @@ from pyspark.sql import functions as F
 
 from mergeline.functions.dates import DATE_FORMATS, parse_mixed_dates
 from mergeline.functions.text import STREET_ABBREVIATIONS, StreetRule, blank_to_null, strip_spaces
-from mergeline.operators import chains, cleanse, history, identity, matching, quality
+from mergeline.operators import chains, cleanse, history, identity, known_addresses, matching, quality
 from mergeline.operators.fhir import DEFAULT_IDENTIFIER_SYSTEM, DEFAULT_OPTOUT_URL, patient_json
 from mergeline.operators.ranking import HOT_GROUP_ROWS, hot_groups
 from mergeline.session import write_and_reread
@@ -251,6 +251,20 @@ class Registry:
         masters = None if hot is None else identity.resolve_master_id(hot, self.edges).select("master_id").distinct()
         return history.consent_history(resolved, hot_masters=masters)
 
+    @cached_property
+    def answer_addresses(self) -> DataFrame:
+        """For every opt-out answer, the address believed when it arrived and the one
+        now known to have been right."""
+        s, hot = self.settings, self._hot_ids_of("optouts")
+        answers = cleanse.clean_optouts(self.feeds.optouts, s.date_formats, keep=("received_at",))
+        answers = identity.resolve_master_id(answers, self.edges, hot_ids=hot)
+        told = cleanse.address_cleansing(s.date_formats, s.street_rules)
+        rows = self.feeds.addresses.select(*[value.alias(name) for name, value in told.items()], "received_at")
+        rows = identity.resolve_master_id(rows, self.edges, hot_ids=self._hot_ids_of("addresses"))
+        asked = answers.filter(F.col("master_id").isNotNull()).select("master_id").distinct()
+        rows = keep_rows_of(rows, asked, hot_keys=self.hot_address_masters)
+        return known_addresses.addresses_as_known(answers, rows)
+
     @cached_property
     def dated_events(self) -> dict[str, DataFrame]:
         """By source, the rows that date something in the life of a person:

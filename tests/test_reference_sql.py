@@ -48,7 +48,8 @@ def test_matches_duckdb(spark, sf001, duck, name):
 @pytest.mark.parametrize(
     "name",
     ["clean_patients", "merge_records", "dedup_open_periods", "label_current", "latest_per_key",
-     "nest_addresses", "registry_quarantine", "lost_rows", "crosswalk_conflicts", "expand_street"],
+     "nest_addresses", "registry_quarantine", "lost_rows", "crosswalk_conflicts", "expand_street", "address_as_known",
+     "expiry_notices", "city_repairs", "hidden_objections", "patient_search_index"],
 )
 def test_matches_duckdb_on_odd_rows(spark, odd_dir, duck_odd, name):
     df = _job(name)(spark, odd_dir)
