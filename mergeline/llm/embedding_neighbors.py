@@ -56,11 +56,11 @@ def _rotate(x: np.ndarray, signs: np.ndarray) -> np.ndarray:
 
 
 def bucket_keys(x: np.ndarray, tables: int) -> np.ndarray:
-    """The buckets of each vector: one row of keys per table, unique over tables."""
+    """The buckets of each vector: one row of 32-bit keys per table."""
     size = x.shape[1]
     width = max(2, 1 << (size - 1).bit_length())
     padded = np.pad(x, ((0, 0), (0, width - size)))
-    keys = np.empty((len(x), tables, len(_PROBES)), np.int64)
+    keys = np.empty((len(x), tables, len(_PROBES)), np.int32)
     for t, signs in enumerate(_signs(tables, width)):
         axes = []
         for rotation in signs:
@@ -68,7 +68,7 @@ def bucket_keys(x: np.ndarray, tables: int) -> np.ndarray:
             best = np.argsort(-np.abs(turned), 1, kind="stable")[:, :2]
             axes.append(2 * best + (np.take_along_axis(turned, best, 1) < 0))
         for p, (a, b) in enumerate(_PROBES):
-            keys[:, t, p] = ((size * tables + t) * 2 * width + axes[0][:, a]) * 2 * width + axes[1][:, b]
+            keys[:, t, p] = (axes[0][:, a] * 2 * width + axes[1][:, b]).astype(np.int32)
     return keys
 
 
@@ -83,21 +83,30 @@ def _with_keys(vectors: DataFrame, how: CosineMatch) -> DataFrame:
             for size in lengths.unique().to_pylist():
                 some = batch.filter(pc.equal(lengths, size))
                 keys = bucket_keys(_matrix(some.column(2)).astype(float), how.tables).reshape(len(some), -1)
-                listed = pa.FixedSizeListArray.from_arrays(pa.array(keys.ravel()), keys.shape[1]).cast(pa.list_(pa.int64()))
+                listed = pa.FixedSizeListArray.from_arrays(pa.array(keys.ravel()), keys.shape[1]).cast(pa.list_(pa.int32()))
                 yield pa.RecordBatch.from_arrays([*some.columns, listed], ["id", "copies", "vector", "keys"])
 
-    return vectors.select("id", "copies", "vector").mapInArrow(add, "id bigint, copies bigint, vector array<double>, keys array<bigint>")
+    stored = vectors.schema["vector"].dataType.simpleString()
+    return vectors.select("id", "copies", "vector").mapInArrow(add, f"id bigint, copies bigint, vector {stored}, keys array<int>")
 
 
-def _first_shared(keys: np.ndarray, bucket: int, a: np.ndarray, b: np.ndarray) -> np.ndarray:
-    """Whether ``bucket`` is the first that the vectors ``a`` and ``b`` share."""
-    first = np.ones(len(a), bool)
-    for t in range(keys.shape[1]):
-        mine, yours = keys[a, t], keys[b, t]
-        same = mine[:, :, None] == yours[:, None, :]
-        if (keys[a[:1], t] == bucket).any():  # all of a bucket have its key in the same table
-            return first & (np.where(same, mine[:, :, None], np.iinfo(np.int64).max).min((1, 2)) == bucket)
-        first &= ~same.any((1, 2))
+def _buckets(how: CosineMatch) -> Column:
+    """One number for every bucket of a vector, unique over tables and lengths."""
+    table = lambda i: F.size("vector") * how.tables + F.floor(i / len(_PROBES))
+    return F.transform("keys", lambda key, i: F.shiftleft(table(i).cast("bigint"), 32) + key)
+
+
+def _table_and_key(bucket: int, tables: int) -> tuple[int, int]:
+    key = (bucket + (1 << 31)) % (1 << 32) - (1 << 31)
+    return (bucket - key >> 32) % tables, key
+
+
+def _first_shared(keys: np.ndarray, table: int, key: int, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """Whether ``key`` in ``table`` is the first bucket that the vectors ``a`` and ``b`` share."""
+    shared = lambda t: keys[a, t][:, :, None] == keys[b, t][:, None, :]
+    first = np.where(shared(table), keys[a, table][:, :, None], np.iinfo(np.int32).max).min((1, 2)) == key
+    for t in range(table):
+        first &= ~shared(t).any((1, 2))
     return first
 
 
@@ -105,13 +114,14 @@ def links_within(ids: np.ndarray, copies: np.ndarray, vectors: np.ndarray, keys:
     """Links among the vectors of a bucket: ids, links to others' copies, and the
     smallest id that each is connected with here. ``side`` tells the two blocks of a
     large bucket that meet here apart; 0 stands for a block that meets itself."""
+    vectors = vectors.astype(float)
     unit = vectors / np.linalg.norm(vectors, axis=1)[:, None]
     near = np.triu(unit @ unit.T >= least, 1)
     near &= (side == 0) | (side[:, None] != side)
     a, b = np.nonzero(near)
     if not len(a):
         return ids[:0], copies[:0], ids[:0]
-    counted = _first_shared(keys, bucket, a, b)
+    counted = _first_shared(keys, *_table_and_key(bucket, keys.shape[1]), a, b)
     links = np.bincount(a[counted], copies[b[counted]], len(ids)) + np.bincount(b[counted], copies[a[counted]], len(ids))
     label, before = ids.copy(), None
     while before is None or (label != before).any():
@@ -124,8 +134,8 @@ def links_within(ids: np.ndarray, copies: np.ndarray, vectors: np.ndarray, keys:
 
 def _bucket_links(keyed: DataFrame, how: CosineMatch) -> DataFrame:
     """``id``, ``links`` and ``label`` of the vectors with links, for each bucket."""
-    entries = keyed.select("id", "copies", "vector", "keys", F.explode("keys").alias("bucket"))
-    large = keyed.select(F.explode("keys").alias("bucket")).groupBy("bucket").count().filter(F.col("count") > how.block)
+    entries = keyed.select("id", "copies", "vector", "keys", F.explode(_buckets(how)).alias("bucket"))
+    large = keyed.select(F.explode(_buckets(how)).alias("bucket")).groupBy("bucket").count().filter(F.col("count") > how.block)
     large = write_and_reread(large.select("bucket", F.ceil(F.col("count") / how.block).cast("int").alias("blocks")), "large-buckets")
     blocks = F.coalesce("blocks", F.lit(1))
     own = F.pmod(F.xxhash64("id"), blocks)
@@ -182,7 +192,9 @@ def near_embeddings(embeddings: DataFrame, how: CosineMatch = CosineMatch(), *,
     null id takes part only through equal vectors with an id. Other columns are ignored.
     """
     vector = F.col("vector")
-    rows = embeddings.select(F.col(id_col).cast("bigint").alias("id"), F.col(vector_col).cast("array<double>").alias("vector"))
+    # Single-precision vectors travel as they are; their cosines are worked out in double.
+    kind = "array<float>" if embeddings.select(vector_col).dtypes[0][1] == "array<float>" else "array<double>"
+    rows = embeddings.select(F.col(id_col).cast("bigint").alias("id"), F.col(vector_col).cast(kind).alias("vector"))
     digest = F.when(_usable(vector), F.struct(F.xxhash64("vector"), F.xxhash64(F.lit(1), "vector")))
     usable = rows.withColumn("digest", digest).filter("digest is not null")
     classes = usable.groupBy("digest").agg(F.min("id").alias("id"), F.count(F.lit(1)).alias("copies"), F.first("vector").alias("vector"))
