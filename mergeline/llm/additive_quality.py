@@ -50,7 +50,7 @@ def _features(texts: pd.Series) -> pd.Series:
 
 @dataclass(frozen=True)
 class Boosting:
-    """``sample_rows`` bounds the labelled rows that the tables are learnt from."""
+    """``sample_rows`` is about how many labelled rows the tables are learnt from, at most."""
 
     sample_rows: int = 20_000
     bins: int = 32
@@ -165,9 +165,9 @@ def score_quality(docs: DataFrame, labels: DataFrame, how: Boosting = Boosting()
     """Score all documents with a model learnt from ``labels`` (``id_col``, ``quality``).
 
     The model sees the text alone, and only labelled documents that are not held
-    out: all of them, or the ``sample_rows`` with the smallest hashes. Returns
-    ``id_col``, ``held_out``, ``score`` (0 to 1) and ``predicted`` (1 from 0.5 on),
-    and with ``whole`` the input row as the struct ``document``. One row per input
+    out: all of them, or a share drawn by hash that gives about ``sample_rows``.
+    Returns ``id_col``, ``held_out``, ``score`` (0 to 1) and ``predicted`` (1 from 0.5
+    on), and with ``whole`` the input row as the struct ``document``. One row per input
     row; null and empty texts are scored alike. Without any label the score is 0.5.
     """
     measured = write_and_reread(
@@ -178,10 +178,11 @@ def score_quality(docs: DataFrame, labels: DataFrame, how: Boosting = Boosting()
         "features",
     )
     known = labels.filter(F.col("quality").isNotNull()).select(F.col(id_col).alias("id"), F.col("quality").cast("double").alias("y"))
-    sample = (
-        measured.filter(~F.col("held_out")).select("id", "features").join(known, "id")
-        .orderBy(F.xxhash64("id"), "y", "features").limit(how.sample_rows).collect()
-    )
+    known = known.filter(~held_out("id"))
+    # The share is settled by counting, so the driver gets the sample and nothing more.
+    share = min(1.0, how.sample_rows / max(1, known.count()))
+    drawn = known.filter(F.pmod(F.xxhash64("id"), F.lit(1 << 32)) < int(share * (1 << 32)))
+    sample = sorted(measured.filter(~F.col("held_out")).select("id", "features").join(drawn, "id").collect(), key=lambda r: (r["id"], r["y"], r["features"]))
     x = np.array([r["features"] for r in sample], float).reshape(-1, len(FEATURES))
     model = fit(x, np.array([r["y"] for r in sample]), how)
 
