@@ -26,6 +26,8 @@ from mergeline.session import write_and_reread
 
 _MEMBER = b"\x1f\x8b\x08"
 _STEP = 1 << 15
+#: Archives are read in as many tasks as they have splits, up to this number.
+MOST_TASKS = 20_000
 _REVISIT = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 
 
@@ -160,7 +162,9 @@ def read_archives(archives: DataFrame, folder: str, *, split_bytes: int = 16 <<
     of the full payload, and with ``payloads`` the stored ``payload``.
     """
     splits = archives.select("file", F.explode(F.sequence(F.lit(0), F.col("size") - 1, F.lit(split_bytes))).alias("start"), "size")
-    splits = splits.select("file", "start", F.least(F.col("start") + split_bytes, "size").alias("end")).repartition("file", "start")
+    splits = splits.select("file", "start", F.least(F.col("start") + split_bytes, "size").alias("end"))
+    # The rows are tiny and their work is not, so the number of tasks must not follow their size.
+    splits = splits.repartition(max(1, min(splits.count(), MOST_TASKS)))
     shape = [("page_id", pa.int64()), ("url", pa.string()), ("record_type", pa.string()), ("refers_to", pa.int64()), ("payload_bytes", pa.int64()), ("payload_digest", pa.string())]
     schema = "page_id bigint, url string, record_type string, refers_to bigint, payload_bytes bigint, payload_digest string"
     if payloads:

@@ -78,6 +78,16 @@ def test_archives_return_every_page(spark, scratch, split, least):
     assert all(bytes(r.payload) == (dict((p, h) for p, _, h in pages())[r.page_id] or "").encode() for r in records if r.record_type == "response")
 
 
+def test_splits_are_read_side_by_side(spark, scratch):
+    from pyspark.sql import functions as F
+
+    table = spark.createDataFrame(pages(), "page_id long, url string, html string")
+    archives = write_archives(table.coalesce(1), scratch)
+    size = archives.agg(F.sum("size")).first()[0]
+    records = read_archives(archives, scratch, split_bytes=size // 8)
+    assert records.select(F.spark_partition_id()).distinct().count() > 3
+
+
 def test_an_empty_table_has_no_archives(spark, scratch):
     none = spark.createDataFrame([], "page_id long, url string, html string")
     assert read_archives(write_archives(none, scratch), scratch).count() == 0
