@@ -77,10 +77,11 @@ def spelling_model(known: DataFrame) -> DataFrame:
     """``gram`` and ``difference``: its log-likelihood among allowed URLs less that
     among blocked ones, for every possible gram."""
     seen = _grams(known).groupBy("gram").agg(F.count_if("allowed").alias("allow"), F.count_if(~F.col("allowed")).alias("block"))
+    seen = write_and_reread(seen, "grams")
     table = known.sparkSession.range(_SYMBOLS**3).withColumnRenamed("id", "gram").join(seen, "gram", "left").fillna(0)
     table = table.withColumn("last", F.col("gram") % _SYMBOLS).withColumn("pair", F.col("gram") % _SYMBOLS**2)
     table = table.withColumn("before", F.floor(F.col("pair") / _SYMBOLS)).withColumn("context", F.floor(F.col("gram") / _SYMBOLS))
-    total = write_and_reread(seen, "grams").agg(F.sum("allow").alias("allow"), F.sum("block").alias("block")).first()
+    total = seen.agg(F.sum("allow").alias("allow"), F.sum("block").alias("block")).first()
     logs = []
     for kind in ("allow", "block"):
         over = lambda *keys: F.sum(kind).over(Window.partitionBy(*keys))
