@@ -77,6 +77,20 @@ def measures(text: Column) -> Column:
     )
 
 
+def prior_strength(chance: float, spread: float, hosts_per_document: float) -> float | None:
+    """How many documents the corpus counts for when a host's rate is estimated.
+
+    ``chance`` is the variance of one document's failure and ``spread`` that of the rates
+    of hosts, weighted by their documents. None if hosts differ by no more than chance.
+    """
+    # What samples of the hosts' sizes would differ by anyway is taken off.
+    beyond = spread - chance * hosts_per_document
+    if beyond <= 0 or hosts_per_document >= 1:
+        return None
+    between = beyond / (1 - hosts_per_document)
+    return max(chance / between - 1, 0.0)
+
+
 def rejected_hosts(measured: DataFrame, rules: HostRules) -> DataFrame:
     """``host`` of every host whose shrunk failure rate is too high for a rule."""
     m = F.col("measures")
@@ -98,9 +112,8 @@ def rejected_hosts(measured: DataFrame, rules: HostRules) -> DataFrame:
     spread = hosts.agg(*[(F.sum(n * F.pow(F.col(r) / n - means[r], 2)) / F.sum(n)).alias(r) for r in failures]).first()
     for rule, mean in means.items():
         chance = mean * (1 - mean)
-        # What hosts differ by beyond the chance differences of samples of their sizes.
-        between = spread[rule] - chance * overall["hosts"] / overall["n"]
-        prior[rule] = chance / between if between > 0 else float(overall["n"])
+        strength = prior_strength(chance, spread[rule], overall["hosts"] / overall["n"])
+        prior[rule] = float(overall["n"]) if strength is None else strength
     too_high = [
         (F.col(rule) + prior[rule] * mean) / (n + prior[rule]) > max(rules.max_host_rate, rules.max_times_corpus_rate * mean)
         for rule, mean in means.items()

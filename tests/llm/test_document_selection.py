@@ -10,7 +10,7 @@ import pytest
 from made_documents import empty_table, odd_documents, odd_table, prose
 
 from mergeline.llm.additive_quality import Boosting, fit, score_quality
-from mergeline.llm.host_rules import MEASURES, apply_quality_rules
+from mergeline.llm.host_rules import MEASURES, apply_quality_rules, prior_strength
 from mergeline.llm.source_mix import MixPlan, mix_sources
 
 
@@ -46,6 +46,18 @@ def test_a_host_full_of_failures_is_rejected_with_its_good_documents(spark):
     assert kept == {*range(400), 2001, 3010}
 
 
+def test_the_prior_of_made_hosts_is_recovered():
+    """Two documents for each host, whose failure rates come from a known beta distribution."""
+    rng = np.random.default_rng(4)
+    for strength in (1.0, 5.0, 20.0):
+        rates = rng.beta(0.2 * strength, 0.8 * strength, 400_000)
+        failed = rng.binomial(2, rates) / 2
+        mean = failed.mean()
+        assert abs(prior_strength(mean * (1 - mean), ((failed - mean) ** 2).mean(), 0.5) / strength - 1) < 0.1
+    assert prior_strength(0.16, 0.08, 0.5) is None and prior_strength(0.16, 0.16, 1.0) is None
+    assert prior_strength(0.16, 0.16, 0.5) == 0
+
+
 def test_rules_carry_whole_rows_and_bear_empty_tables(spark):
     docs = odd_table(spark)
     back = apply_quality_rules(docs, whole=True).select("document.*")
