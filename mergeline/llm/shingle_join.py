@@ -138,8 +138,8 @@ def join_near_duplicates(docs: DataFrame, how: ShingleMatch = ShingleMatch(), *,
 
     Returns ``id_col`` (as a 64-bit integer), ``n_shingles`` and ``component_id``,
     the smallest id that is reachable over links. One row per input row. Null and
-    empty texts have no shingles and stand alone. Rows that repeat an id are judged
-    by their own texts; a null id belongs to its text's group, or to none. Other
+    empty texts have no shingles and stand alone. Rows that repeat an id
+    connect the groups of all their texts; a null id belongs to its text's group, or to none. Other
     columns are ignored.
     """
     docs = docs.select(F.col(id_col).cast("bigint").alias("id"), F.col(text_col).cast("string").alias("text"))
