@@ -29,13 +29,16 @@ def rule_abiding_documents(spark: SparkSession, docs: DataFrame, base_dir: str)
 
 
 def distinct_documents(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
-    """One document of each group of near copies, the one with the smallest id.
+    """One document of each group of near copies.
 
-    Rows that repeat an id are one document; rows without an id are kept.
+    Documents are told apart by id and text together, so different texts under one id,
+    or without an id, are judged each for itself.
     """
-    groups = join_near_duplicates(docs, ShingleMatch(width=5, percent=80, bands=32))
-    first = groups.filter("doc_id = component_id").select("doc_id").distinct()
-    return docs.join(first.hint("shuffle_hash"), "doc_id", "left_semi").dropDuplicates(["doc_id"]).unionByName(docs.filter("doc_id is null"))
+    keyed = docs.withColumn("_key", F.xxhash64("doc_id", "text"))
+    groups = join_near_duplicates(keyed, ShingleMatch(width=5, percent=80, bands=32), id_col="_key")
+    first = groups.filter("_key = component_id").select("_key").distinct()
+    # Documents are dealt out by key at every size; only the keys are held in memory.
+    return keyed.join(first.hint("shuffle_hash"), "_key", "left_semi").dropDuplicates(["_key", "doc_id"]).drop("_key")
 
 
 def mixed_documents(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
