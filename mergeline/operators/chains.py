@@ -1,11 +1,10 @@
 """Graph jobs over retirement edges.
 
-Every retired id has one edge, so each connected component of the crosswalk either
-drains into a single id without an edge or holds exactly one cycle. Finding the
-components first therefore settles where every chain ends and which never do; only
-distances and cycle members are then worked out, by pointer doubling: each round
-every id jumps to its pointer's pointer, so a chain of length L takes log2(L) rounds.
-Rounds are written to the shared work folder and read back.
+Every retired id has one edge. Chains are followed by pointer doubling: each round
+every id that is still on its way jumps to its pointer's pointer, so a chain of length
+L takes log2(L) rounds, and ids whose chain is one edge long take none. A round that
+brings no id to an end shows that all those left run in cycles. Rounds are written to
+the shared work folder and read back.
 """
 
 from __future__ import annotations
@@ -21,18 +20,6 @@ from mergeline.operators.identity import retirement_rows
 from mergeline.session import write_and_reread
 
 
-def _walks(edges: DataFrame) -> DataFrame:
-    """``node``, ``ptr`` (its successor), ``group`` (its component), the ``members``
-    of that component and its ``end``, the id without an edge (null in a cycle)."""
-    labels = write_and_reread(component_labels(edges, "retired_id", "successor_id"), "chain-groups")
-    labels = labels.withColumnRenamed("label", "group")
-    steps = edges.select(F.col("retired_id").alias("node"), F.col("successor_id").alias("ptr"))
-    groups = labels.join(steps, "node", "left").groupBy("group").agg(
-        F.count(F.lit(1)).alias("members"), F.max(F.when(F.col("ptr").isNull(), F.col("node"))).alias("end")
-    )
-    return write_and_reread(steps.join(labels, "node").join(groups, "group"), "chains")
-
-
 def follow_id_chains(edges: DataFrame) -> DataFrame:
     """Walk every retired id's chain of successors to its end.
 
@@ -41,24 +28,25 @@ def follow_id_chains(edges: DataFrame) -> DataFrame:
     edge), ``hops`` (edges taken, at least 1) and ``endless`` (the walk never
     ends; then ``final_id`` and ``hops`` are null).
     """
-    walks = _walks(edges)
-    ending = walks.filter("end is not null").select("node", "ptr", F.lit(1).cast("bigint").alias("hops"), "end")
-    arrived, moving = [ending.filter("ptr = end")], ending.filter("ptr != end")
+    onward = edges.select(F.col("retired_id").alias("ptr"), F.lit(False).alias("ended"))
+    steps = edges.select(F.col("retired_id").alias("node"), F.col("successor_id").alias("ptr"), F.lit(1).cast("bigint").alias("hops"))
+    steps = write_and_reread(steps.join(onward, "ptr", "left").fillna(True, "ended").select("node", "ptr", "hops", "ended"), "chains")
+    arrived, moving = [steps.filter("ended")], steps.filter("not ended")
     while not moving.isEmpty():
         ahead = reduce(DataFrame.unionByName, arrived, moving)
-        ahead = ahead.select(F.col("node").alias("ptr"), F.col("ptr").alias("next"), F.col("hops").alias("more"))
-        moved = moving.join(ahead, "ptr").select("node", F.col("next").alias("ptr"), (F.col("hops") + F.col("more")).alias("hops"), "end")
-        moved = write_and_reread(moved, "chain-steps")
-        arrived.append(moved.filter("ptr = end"))
-        moving = moved.filter("ptr != end")
-    ended = reduce(DataFrame.unionByName, arrived).select(
-        F.col("node").alias("retired_id"), F.col("end").alias("final_id"), "hops", F.lit(False).alias("endless")
-    )
-    endless = walks.filter("end is null").select(
-        F.col("node").alias("retired_id"), F.lit(None).cast("string").alias("final_id"),
-        F.lit(None).cast("bigint").alias("hops"), F.lit(True).alias("endless"),
+        ahead = ahead.select(F.col("node").alias("ptr"), F.col("ptr").alias("next"), F.col("hops").alias("more"), "ended")
+        moved = moving.drop("ended").join(ahead, "ptr")
+        moved = write_and_reread(moved.select("node", F.col("next").alias("ptr"), (F.col("hops") + F.col("more")).alias("hops"), "ended"), "chains")
+        if moved.filter("ended").isEmpty():
+            # Of the ids that still have an end ahead, the nearest would have reached it.
+            break
+        arrived.append(moved.filter("ended"))
+        moving = moved.filter("not ended")
+    walks = reduce(DataFrame.unionByName, arrived, moving)
+    return walks.select(
+        F.col("node").alias("retired_id"), F.when(F.col("ended"), F.col("ptr")).alias("final_id"),
+        F.when(F.col("ended"), F.col("hops")).alias("hops"), (~F.col("ended")).alias("endless"),
     )
-    return ended.unionByName(endless)
 
 
 def chain_end_edges(chains: DataFrame) -> DataFrame:
@@ -100,15 +88,18 @@ def retirement_cycles(edges: DataFrame) -> DataFrame:
     """Every id that lies on a retirement cycle: ``(cycle_id, record_id,
     cycle_length)``, ``cycle_id`` being the smallest id of its cycle.
 
-    A component without an end holds one cycle. Once its ids have jumped at least as
-    far as it has members, their pointers are on that cycle and cover all of it.
+    Only endless chains are looked at. As their ids jump on, fewer and fewer ids are
+    reached; once a round reaches as many as the one before, those are the cycles.
     """
-    state = write_and_reread(_walks(edges).filter("end is null").select("node", "ptr", "group", "members"), "cycle-steps")
-    largest, jumped = state.agg(F.max("members")).first()[0] or 0, 1
-    while jumped < largest:
-        ahead = state.select(F.col("node").alias("ptr"), F.col("ptr").alias("next"))
-        state = write_and_reread(state.join(ahead, "ptr").select("node", F.col("next").alias("ptr"), "group", "members"), "cycle-steps")
-        jumped *= 2
-    on_cycle = state.select("group", F.col("ptr").alias("record_id")).distinct()
-    cycles = on_cycle.groupBy("group").agg(F.min("record_id").alias("cycle_id"), F.count(F.lit(1)).alias("cycle_length"))
-    return on_cycle.join(cycles, "group").select("cycle_id", "record_id", "cycle_length")
+    endless = follow_id_chains(edges).filter("endless").select("retired_id")
+    steps = edges.join(endless, "retired_id", "left_semi").select(F.col("retired_id").alias("node"), F.col("successor_id").alias("ptr"))
+    jumps = steps = write_and_reread(steps, "endless-chains")
+    before, reached = None, steps.select("ptr").distinct().count()
+    while reached != before:
+        ahead = jumps.select(F.col("node").alias("ptr"), F.col("ptr").alias("next"))
+        jumps = write_and_reread(jumps.join(ahead, "ptr").select("node", F.col("next").alias("ptr")), "endless-chains")
+        before, reached = reached, jumps.select("ptr").distinct().count()
+    rings = steps.join(jumps.select(F.col("ptr").alias("node")), "node", "left_semi")
+    members = write_and_reread(component_labels(rings, "node", "ptr"), "cycles")
+    lengths = members.groupBy("label").agg(F.count(F.lit(1)).alias("cycle_length"))
+    return members.join(lengths, "label").select(F.col("label").alias("cycle_id"), F.col("node").alias("record_id"), "cycle_length")
