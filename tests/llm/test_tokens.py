@@ -16,6 +16,7 @@ from mergeline.llm.bpe_count import MergeCounter, count_tokens
 from mergeline.llm.packing import pack_documents
 from mergeline.llm.token_ids import IdEncoder
 from mergeline.llm.training_order import permuted, read_training_order, write_training_order
+from mergeline.session import write_and_reread
 
 
 @pytest.fixture(scope="module")
@@ -106,6 +107,21 @@ def test_shards_hold_all_tokens_and_can_be_read_from_any_slot(spark, library, to
     assert len(later) == len(stored) - 130 and (later[0] == stored[130]).all()
 
 
+def test_undoing_the_order_gives_the_documents_one_after_the_other(spark, library, tokenizer_file, scratch):
+    docs = write_and_reread(odd_table(spark).repartition(3), "odd-documents")
+    rows = {r.slot: r for r in write_training_order(docs, tokenizer_file, scratch, key=5, window=64, shard_sequences=100).collect()}
+    stored = list(read_training_order(scratch))
+    slots = permuted(np.arange(len(stored)), len(stored), 5).tolist()
+    tokens = [t for slot in slots for t in stored[slot][: rows[slot].n_tokens].tolist()]
+    owners = [(doc, t) for doc, text in docs.select("doc_id", "text").collect() for t in [*ids_of(library, text), 1]]
+    assert tokens == [t for _, t in owners]
+    at = 0
+    for slot in slots:
+        inside = [doc for doc, _ in owners[at : at + rows[slot].n_tokens]]
+        assert set(rows[slot].doc_ids) == set(inside) and rows[slot].doc_ids[0] == inside[0] and rows[slot].doc_ids[-1] == inside[-1]
+        at += rows[slot].n_tokens
+
+
 def test_an_empty_table_has_no_shards(spark, tokenizer_file, scratch):
     assert write_training_order(empty_table(spark), tokenizer_file, scratch, key=1).count() == 0
     assert list(read_training_order(scratch)) == []
