@@ -4,6 +4,9 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -60,6 +63,32 @@ def fresh_work_path(spark: SparkSession, label: str) -> str:
     return f"{shared_work_dir(spark)}/{label}-{uuid.uuid4().hex}"
 
 
+#: Intermediate tables written in the current :func:`passing_tables` block, oldest first.
+_WRITTEN: ContextVar[list[str] | None] = ContextVar("written", default=None)
+
+
+@contextmanager
+def passing_tables(spark: SparkSession) -> Iterator[Callable[[], None]]:
+    """For jobs of several steps that each end in a written table.
+
+    Yields a function to call after a step: it removes all intermediate tables that
+    were written in this block, except the last one. Call it only when nothing but
+    the last table is read any more.
+    """
+    written: list[str] = []
+
+    def keep_last() -> None:
+        while len(written) > 1:
+            path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(written.pop(0))
+            path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)
+
+    token = _WRITTEN.set(written)
+    try:
+        yield keep_last
+    finally:
+        _WRITTEN.reset(token)
+
+
 def write_and_reread(df: DataFrame, label: str, **options: str) -> DataFrame:
     """``df`` written as Parquet in the shared work folder and read back;
     ``options`` go to the writer.
@@ -69,4 +98,7 @@ def write_and_reread(df: DataFrame, label: str, **options: str) -> DataFrame:
     """
     path = fresh_work_path(df.sparkSession, label)
     df.write.options(**options).parquet(path)
+    written = _WRITTEN.get()
+    if written is not None:
+        written.append(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
