@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,7 +11,7 @@ from mergeline.llm.packing import pack_documents
 from mergeline.llm.queries import tokenizer_file
 from mergeline.llm.shingle_join import ShingleMatch, join_near_duplicates
 from mergeline.llm.source_mix import mix_sources
-from mergeline.session import write_and_reread
+from mergeline.session import passing_tables, write_and_reread
 from mergeline.sources.tables import table_path
 
 
@@ -62,6 +60,13 @@ STAGES = [
 
 
 def run(spark: SparkSession, base_dir: str) -> DataFrame:
-    """All stages over the documents; each is written before the next one starts."""
+    """All stages over the documents; each is written before the next one starts.
+
+    Once a stage is written, what it and the stage before it wrote on the way is removed.
+    """
     docs = spark.read.parquet(table_path(base_dir, "documents"))
-    return reduce(lambda kept, stage: write_and_reread(stage[1](spark, kept, base_dir), "stage"), STAGES, docs)
+    with passing_tables(spark) as keep_last:
+        for _, stage in STAGES:
+            docs = write_and_reread(stage(spark, docs, base_dir), "stage")
+            keep_last()
+    return docs

@@ -13,6 +13,7 @@ from made_documents import prose
 sys.path.insert(0, os.path.dirname(os.path.dirname(os.path.dirname(os.path.abspath(__file__)))))
 
 import corpus_pipeline as pipeline
+from mergeline.session import shared_work_dir
 
 GOOD = {i: prose(i, 120) for i in range(200)}
 NEAR = " ".join([*GOOD[5].split()[:-1], "changed"])
@@ -51,7 +52,10 @@ def test_every_stage_keeps_what_it_should(spark, corpus):
 
 def test_the_whole_way(spark, corpus):
     assert [name for name, _ in pipeline.STAGES] == ["quality classifier", "quality rules", "near duplicates", "source mix", "packing"]
+    before = set(os.listdir(shared_work_dir(spark)))
     packed = pipeline.run(spark, corpus)
+    left = set(os.listdir(shared_work_dir(spark))) - before
+    assert [name.partition("-")[0] for name in left] == ["stage"]
     used = packed.groupBy("sequence_id").sum("length").toPandas()
     assert (used["sum(length)"] <= 2048).all()
     ids = {r.doc_id for r in packed.select("doc_id").distinct().collect()}
