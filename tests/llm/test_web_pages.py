@@ -5,13 +5,14 @@ from __future__ import annotations
 import base64
 import gzip
 import hashlib
+import math
 import random
 from collections import Counter, defaultdict
 
 import pytest
 from pyarrow import fs
 
-from mergeline.llm.url_filter import HostRule, judge_urls
+from mergeline.llm.url_filter import ALPHABET, LONGEST, HostRule, judge_urls
 from mergeline.llm.web_archive import read_archives, records_in, write_archives
 
 RULES = [HostRule("org/", True), HostRule("example.org/es/", False), HostRule("com/de/", False)]
@@ -40,6 +41,46 @@ def test_hosts_paths_and_rules(spark):
     assert judge_urls(pages.limit(0), RULES).count() == 0
 
 
+def spelled_chances(urls: list[str]):
+    """The logarithm of a URL's mean chance for each character, counted one by one."""
+    seen = Counter()
+    for url in urls:
+        text = f"^{url}$"
+        for at in range(1, len(text)):
+            seen.update((text[at - n : at], text[at]) for n in range(min(at, LONGEST - 1) + 1))
+    after, kinds = Counter(), Counter()
+    for (context, _), n in seen.items():
+        after[context] += n
+        kinds[context] += 1
+
+    def chance(context, char):
+        if not context:
+            return (seen["", char] + 1) / (after[""] + len(ALPHABET) + 1)
+        shorter = chance(context[1:], char)
+        return (seen[context, char] + kinds[context] * shorter) / (after[context] + kinds[context]) if after[context] else shorter
+
+    def mean(url):
+        text = f"^{url}$"
+        return sum(math.log(chance(text[max(0, at - LONGEST + 1) : at], text[at])) for at in range(1, len(text))) / (len(text) - 1)
+
+    return mean
+
+
+def test_scores_equal_a_plain_count(spark):
+    # Made-up addresses; those under .org and .net are known, the others are not.
+    good = [f"site{i % 3}.org/articles/the-{w}" for i, w in enumerate(["river", "garden", "river", "bridge", "library"])]
+    bad = [f"win{i}.net/free-{w}/{i}{i}" for i, w in enumerate(["cash", "casino", "prizes", "cash"])]
+    other = ["else.com/articles/the-garden", "win.com/free-casino/77", "x.io", "_~%/zzz"]
+    rows = [(i, f"http://{url}") for i, url in enumerate([*good, *bad, *other])]
+    rules = [HostRule("org/", True), HostRule("net/", False)]
+    scores = {r.page_id: r.score for r in judge_urls(spark.createDataFrame(rows, "page_id long, url string"), rules).collect()}
+    allow, block = spelled_chances(good), spelled_chances(bad)
+    expected = [allow(url) - block(url) for url in [*good, *bad, *other]]
+    # Scores are differences from a threshold that all URLs share.
+    for i, value in enumerate(expected):
+        assert scores[i] - scores[0] == pytest.approx(value - expected[0], abs=1e-9)
+
+
 def test_unknown_urls_are_judged_by_their_spelling(spark):
     pick = random.Random(1)
     name = lambda parts: "".join(pick.choice(parts) for _ in range(4))
