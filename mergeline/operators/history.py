@@ -237,15 +237,24 @@ def consent_history(resolved_answers: DataFrame, *, hot_masters: DataFrame | Non
     ``answer`` (as given), ``opted_out``, ``collected_on`` and ``received_at``.
     ``position`` runs from 1 by collection date, then meaning, then load time; nulls
     come first. The last position is ``in_force``.
+
+    ``hot_masters`` names the few masters with too many answers for one task; theirs
+    are numbered by many tasks.
     """
     columns = ("record_id", "answer", "opted_out", "collected_on", "received_at")
     answers = resolved_answers.filter(F.col("master_id").isNotNull()).select("master_id", *columns)
     order = [F.col(c).asc_nulls_first() for c in ("collected_on", "opted_out", "received_at", "record_id", "answer")]
-    numbered = number_rows(answers, ["master_id"], order, "position", hot_group_rows=None, hot_keys=hot_masters)
-    answered = answers.groupBy("master_id").agg(F.count(F.lit(1)).alias("_last"))
-    return numbered.join(answered, "master_id").select(
-        "master_id", "position", *columns, (F.col("position") == F.col("_last")).alias("in_force")
-    )
+    told = lambda numbered: numbered.select("master_id", "position", *columns, (F.col("position") == F.col("_last")).alias("in_force"))
+    hot = None if hot_masters is None else F.broadcast(hot_masters.select("master_id"))
+    usual = answers if hot is None else answers.join(hot, "master_id", "left_anti")
+    # The count uses the rows as they were dealt out and sorted for numbering.
+    usual = number_rows(usual, ["master_id"], order, "position", hot_group_rows=None)
+    usual = told(usual.withColumn("_last", F.count(F.lit(1)).over(Window.partitionBy("master_id"))))
+    if hot is None:
+        return usual
+    many = answers.join(hot, "master_id", "left_semi")
+    numbered = number_rows(many, ["master_id"], order, "position", hot_keys=hot_masters)
+    return usual.unionByName(told(numbered.join(F.broadcast(many.groupBy("master_id").agg(F.count(F.lit(1)).alias("_last"))), "master_id")))
 
 
 def attach_addresses(persons: DataFrame, nested: DataFrame) -> DataFrame:

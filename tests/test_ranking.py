@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import random
 from collections import Counter
 
 from pyspark.sql import Window
@@ -74,3 +75,19 @@ def test_nest_kept_matches_label_then_nest(spark, sf001):
     a = {r.master_id: r.addresses for r in direct.collect()}
     b = {r.master_id: r.addresses for r in via_rank.collect()}
     assert a == b
+
+
+def test_consent_history_of_hot_masters(spark):
+    # Made-up answers: one person has most of them, some repeated and some without a date.
+    draw = random.Random(3)
+    rows = [
+        ("hot" if i % 3 else f"p{i % 20}", f"r{i % 4}", "O", draw.random() < 0.5, draw.choice([None, "2020-01-01", "2021-05-05", "2022-02-02"]), i % 50)
+        for i in range(600)
+    ]
+    answers = spark.createDataFrame(rows, "master_id string, record_id string, answer string, opted_out boolean, collected_on string, received_at int")
+    hot = spark.createDataFrame([("hot",)], "master_id string")
+    split = history.consent_history(answers, hot_masters=hot)
+    usual = history.consent_history(answers)
+    assert Counter(split.collect()) == Counter(usual.collect())
+    in_force = {r.master_id: r.position for r in split.filter("in_force").collect()}
+    assert in_force == Counter(r[0] for r in rows)
