@@ -132,7 +132,9 @@ def judge_urls(pages: DataFrame, rules: Sequence[HostRule], *, id_col: str = "pa
     urls = urls.withColumn("rule", pick(lambda r: r.rule).cast("string")).withColumn("allowed", pick(lambda r: r.allow).cast("boolean"))
 
     # Equal rows are judged once and return as often as they came.
-    urls = write_and_reread(urls.groupBy("id", "host", "path", "rule", "allowed").agg(F.count(F.lit(1)).alias("copies")), "urls")
+    urls = urls.groupBy("id", "host", "path", "rule", "allowed").agg(F.count(F.lit(1)).alias("copies"))
+    # URLs are short, yet taking them apart is work for all tasks, whatever their bytes.
+    urls = write_and_reread(urls.repartition(urls.sparkSession.sparkContext.defaultParallelism), "urls")
 
     model, unseen = spelling_model(urls.filter("allowed is not null"))
     strings = urls.withColumn("string", F.explode(_strings(F.col("host"), F.col("path"))))
