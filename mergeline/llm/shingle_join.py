@@ -3,13 +3,15 @@
 Documents with equal shingle sets are one class from the start. Classes that agree
 in a band of minimum hashes become candidates, and candidates that hang together
 form a cluster, which one task joins exactly with a signature tree. A cluster too
-large for a task is dealt out in blocks, every two of which meet in some task.
+large for a task is dealt out in blocks of similar set sizes; two blocks meet in a task
+only if their sizes allow a link.
 """
 
 from __future__ import annotations
 
 import functools
 import hashlib
+import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -91,24 +93,54 @@ def _sketched(docs: DataFrame, how: ShingleMatch) -> DataFrame:
 
 
 def _clusters(classes: DataFrame, how: ShingleMatch) -> DataFrame:
-    """``id`` of every class with a candidate, its ``cluster`` and the cluster's
-    number of ``blocks``."""
+    """``id`` of every class with a candidate, its ``cluster`` and ``n_shingles``."""
     keyed = classes.select("id", F.explode("bands").alias("band"))
     shared = keyed.groupBy("band").agg(F.min("id").alias("first"), F.count(F.lit(1)).alias("n")).filter("n > 1")
     candidates = keyed.join(shared, "band").filter(F.col("id") != F.col("first")).select("id", "first")
     clusters = component_labels(candidates, "id", "first").select(F.col("node").alias("id"), F.col("label").alias("cluster"))
-    sized = write_and_reread(clusters.join(classes.select("id", "n_shingles"), "id"), "clusters")
-    blocks = sized.groupBy("cluster").agg(F.ceil(F.sum("n_shingles") / how.block_shingles).cast("int").alias("blocks"))
-    return sized.join(blocks, "cluster").select("id", "cluster", "blocks")
+    return write_and_reread(clusters.join(classes.select("id", "n_shingles"), "id"), "clusters")
+
+
+def meetings(clusters: DataFrame, how: ShingleMatch) -> DataFrame:
+    """``id``, ``cluster`` and ``meetings``: the pairs of blocks (``low``, ``high``) that
+    a class takes part in.
+
+    A cluster that fits a task is one block. A larger one is layered by set size, so
+    that linked sets lie in the same layer or in neighbouring ones, and each layer is
+    dealt out in as many blocks as it needs.
+    """
+    # Slightly thicker than the largest ratio of linked sizes, to be safe from rounding.
+    thickness = 1.0001 * math.log(100 / how.percent)
+    layers = clusters.groupBy("cluster", F.floor(F.log("n_shingles") / thickness).cast("int").alias("layer")).agg(F.sum("n_shingles").alias("held"))
+    # At most one entry for each layer, of which even sets of a billion shingles have few.
+    sizes = layers.groupBy("cluster").agg(
+        F.sum("held").alias("held"),
+        F.map_from_entries(F.collect_list(F.struct("layer", F.ceil(F.col("held") / how.block_shingles).cast("int")))).alias("blocks"),
+    )
+    whole = F.col("held") <= how.block_shingles
+    sizes = sizes.select("cluster", F.when(~whole, F.col("blocks")).otherwise(F.create_map(F.lit(0), F.lit(1))).alias("blocks"), whole.alias("whole"))
+    layer = F.when(F.col("whole"), 0).otherwise(F.floor(F.log("n_shingles") / thickness)).cast("int")
+    block = lambda of, part: F.struct(of.alias("layer"), part.cast("int").alias("part"))
+    parts = lambda of: F.coalesce(F.try_element_at("blocks", of), F.lit(0))
+    near = F.flatten(F.transform(
+        F.array(*[F.col("layer") + step for step in (-1, 0, 1)]),
+        lambda of: F.when(parts(of) > 0, F.transform(F.sequence(F.lit(0), parts(of) - 1), lambda part: block(of, part))).otherwise(F.array().cast("array<struct<layer:int,part:int>>")),
+    ))
+    dealt = clusters.join(sizes, "cluster").withColumn("layer", layer)
+    dealt = dealt.withColumn("own", block(F.col("layer"), F.pmod(F.xxhash64("id"), parts(F.col("layer"))))).withColumn("near", near)
+    # Members of one block meet wherever it meets another.
+    others = F.filter("near", lambda other: other != F.col("own"))
+    met = F.when(F.size(others) > 0, others).otherwise(F.array("own"))
+    pair = lambda other: F.struct(F.least("own", other).alias("low"), F.greatest("own", other).alias("high"))
+    return dealt.select("id", "cluster", F.transform(met, pair).alias("meetings"))
 
 
 def _links(docs: DataFrame, clusters: DataFrame, how: ShingleMatch) -> DataFrame:
     """Linked pairs of classes, enough to connect all that are connected."""
-    own = F.pmod(F.xxhash64("id"), F.col("blocks"))
-    meetings = F.transform(F.sequence(F.lit(0), F.col("blocks") - 1), lambda b: F.struct(F.least(own, b).alias("low"), F.greatest(own, b).alias("high")))
     met = (
         # Texts are dealt out by id at any size; only the slim side is held in memory.
-        docs.join(clusters.hint("shuffle_hash"), "id").select("id", "cluster", F.explode(meetings).alias("meeting"), shingles(F.col("text"), how.width).alias("shingles"))
+        docs.join(meetings(clusters, how).hint("shuffle_hash"), "id").select("id", "cluster", "meetings", shingles(F.col("text"), how.width).alias("shingles"))
+        .select("id", "cluster", F.explode("meetings").alias("meeting"), "shingles")
         .select("id", F.xxhash64("cluster", "meeting").alias("task"), "shingles")
     )
 

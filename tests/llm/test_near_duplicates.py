@@ -10,7 +10,7 @@ import numpy as np
 from made_documents import WORDS, empty_table, odd_documents, odd_table, prose
 
 from mergeline.llm.embedding_neighbors import CosineMatch, near_embeddings
-from mergeline.llm.shingle_join import ShingleMatch, join_near_duplicates
+from mergeline.llm.shingle_join import ShingleMatch, join_near_duplicates, meetings
 from mergeline.llm.signature_tree import SignatureJoin
 
 
@@ -61,6 +61,24 @@ def test_groups_of_edited_copies(spark):
     assert Counter(map(tuple, join_near_duplicates(docs, blocks).collect())) == expected
 
 
+def test_only_blocks_of_similar_sizes_meet(spark):
+    """A family of half-similar texts from 20 to 20,000 shingles, far too large for a task."""
+    sizes = [int(20 * 1.0077**i) for i in range(900)]
+    family = spark.createDataFrame([(i, 7, n) for i, n in enumerate(sizes)], "id long, cluster long, n_shingles long")
+    how = ShingleMatch(block_shingles=150_000)
+    tasks, blocks = {}, set()
+    for row in meetings(family, how).collect():
+        assert len(set(row.meetings)) == len(row.meetings)
+        for low, high in row.meetings:
+            tasks.setdefault((low, high), set()).add(row.id)
+            blocks |= {low, high}
+    met = {(a, b) for members in tasks.values() for a in members for b in members}
+    assert all((a, b) in met for a, x in enumerate(sizes) for b, y in enumerate(sizes) if 85 * max(x, y) <= 100 * min(x, y))
+    assert len(tasks) < len(blocks) * (len(blocks) - 1) / 8
+    assert all(sum(sizes[i] for i in members) < 4 * how.block_shingles for members in tasks.values())
+    assert {len(r.meetings) for r in meetings(family, ShingleMatch(block_shingles=10**9)).collect()} == {1}
+
+
 def test_groups_of_odd_documents(spark):
     rows = [(doc, text) for doc, text, _ in odd_documents() if doc is not None]
     got = Counter(map(tuple, join_near_duplicates(odd_table(spark).filter("doc_id is not null")).collect()))
