@@ -6,10 +6,14 @@ cyclic boosting: feature after feature, a shallow tree on that feature alone is
 fitted to the remaining error and a small part of it added to the feature's table;
 then the same with trees that cut each of two features once. Scoring is a few
 vectorised lookups, and every table can be read as a curve.
+
+Most features describe the surface of a text. One describes its wording: how much more
+often its words occur in good documents than in bad ones, by the labelled sample.
 """
 
 from __future__ import annotations
 
+import zlib
 from dataclasses import dataclass, field
 from itertools import combinations
 
@@ -17,20 +21,36 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, FloatType
+from pyspark.sql.types import ArrayType, FloatType, IntegerType
 
 from mergeline.session import write_and_reread
 
 FEATURES = (
     "bytes", "words", "word_length", "distinct_words", "lines", "distinct_lines", "upper", "digits",
-    "symbols", "exclamations", "bars", "stops", "commas", "not_ascii",
+    "symbols", "exclamations", "bars", "stops", "commas", "not_ascii", "wording",
 )
 _SYMBOLS = b"#*$%&<>"
+#: Words are told apart by a hash of this many values.
+_SLOTS = 1 << 16
+
+
+def word_slots(text: str | None) -> list[int]:
+    """Hashes of the distinct words of a text in lower case."""
+    return list({zlib.crc32(word) % _SLOTS for word in set((text or "").encode("utf-8", "replace").lower().split())})
 
 
-def text_features(text: str | None) -> list[float]:
-    """:data:`FEATURES` of a whole text: logarithms of sizes, and shares of bytes,
-    words or lines. A null text counts as empty."""
+def word_weights(good: np.ndarray, bad: np.ndarray, n_good: int, n_bad: int, prior: float = 2.0) -> np.ndarray:
+    """How much more often each word occurs in good documents than in bad ones, as
+    logarithms; 0 for words that occur in neither, or with labels of one kind only."""
+    if not n_good or not n_bad:
+        return np.zeros(len(good))
+    share = n_good / (n_good + n_bad)
+    return np.log((good + prior * share) / (bad + prior * (1 - share)) * (n_bad / n_good))
+
+
+def surface_features(text: str | None) -> list[float]:
+    """:data:`FEATURES` of a whole text but for its wording: logarithms of sizes, and
+    shares of bytes, words or lines. A null text counts as empty."""
     data = (text or "").encode("utf-8", "replace")
     n = len(data) or 1
     words, lines = data.split(), data.split(b"\n")
@@ -43,9 +63,29 @@ def text_features(text: str | None) -> list[float]:
     ]
 
 
-@F.pandas_udf(ArrayType(FloatType()))
-def _features(texts: pd.Series) -> pd.Series:
-    return texts.map(text_features)
+@F.pandas_udf(ArrayType(IntegerType()))
+def _word_slots(texts: pd.Series) -> pd.Series:
+    return texts.map(word_slots)
+
+
+def _half(text: Column) -> Column:
+    """Which half of the sample a text belongs to; equal texts are in the same."""
+    return F.coalesce(F.pmod(F.xxhash64(text), F.lit(2)), F.lit(0)).cast("int")
+
+
+def _learn_words(texts: DataFrame) -> np.ndarray:
+    """The weights of words by either half of the labelled ``texts`` (``text``, ``y``).
+
+    What reaches the driver is one row per half and word hash at most.
+    """
+    half = _half(F.col("text")).alias("half")
+    # Hash -1 counts the documents themselves.
+    slots = F.explode(F.concat(_word_slots("text"), F.array(F.lit(-1)))).alias("slot")
+    counts = texts.select(half, "y", slots).groupBy("half", "slot").agg(F.sum("y").alias("good"), F.sum(1 - F.col("y")).alias("bad"))
+    table = np.zeros((2, 2, _SLOTS + 1))
+    for row in counts.collect():
+        table[row["half"], :, row["slot"]] = row["good"], row["bad"]
+    return np.stack([word_weights(*seen[:, :-1], *seen[:, -1]) for seen in table]).astype(np.float32)
 
 
 @dataclass(frozen=True)
@@ -170,25 +210,44 @@ def score_quality(docs: DataFrame, labels: DataFrame, how: Boosting = Boosting()
     on), and with ``whole`` the input row as the struct ``document``. One row per input
     row; null and empty texts are scored alike. Without any label the score is 0.5.
     """
+    text = F.col(text_col).cast("string")
+    known = labels.filter(F.col("quality").isNotNull()).select(F.col(id_col).alias("id"), F.col("quality").cast("double").alias("y"))
+    known = known.filter(~held_out("id"))
+    # The share is settled by counting, so the driver gets the sample and nothing more.
+    share = min(1.0, how.sample_rows / max(1, known.count()))
+    drawn = write_and_reread(known.filter(F.pmod(F.xxhash64("id"), F.lit(1 << 32)) < int(share * (1 << 32))), "drawn-labels")
+    weights = _learn_words(docs.select(F.col(id_col).alias("id"), text.alias("text")).join(drawn, "id"))
+
+    @F.pandas_udf(ArrayType(FloatType()))
+    def features(texts: pd.Series) -> pd.Series:
+        """Surface features, then the mean weight of the words by either half."""
+
+        def of(text: str | None) -> list[float]:
+            slots = word_slots(text)
+            return surface_features(text) + (weights[:, slots].mean(1).tolist() if slots else [0.0, 0.0])
+
+        return texts.map(of)
+
     measured = write_and_reread(
         docs.select(
-            F.col(id_col).alias("id"), held_out(id_col).alias("held_out"), _features(F.col(text_col).cast("string")).alias("features"),
+            F.col(id_col).alias("id"), held_out(id_col).alias("held_out"), _half(text).alias("half"), features(text).alias("features"),
             *([F.struct("*").alias("document")] if whole else []),
         ),
         "features",
     )
-    known = labels.filter(F.col("quality").isNotNull()).select(F.col(id_col).alias("id"), F.col("quality").cast("double").alias("y"))
-    known = known.filter(~held_out("id"))
-    # The share is settled by counting, so the driver gets the sample and nothing more.
-    share = min(1.0, how.sample_rows / max(1, known.count()))
-    drawn = known.filter(F.pmod(F.xxhash64("id"), F.lit(1 << 32)) < int(share * (1 << 32)))
-    sample = sorted(measured.filter(~F.col("held_out")).select("id", "features").join(drawn, "id").collect(), key=lambda r: (r["id"], r["y"], r["features"]))
-    x = np.array([r["features"] for r in sample], float).reshape(-1, len(FEATURES))
-    model = fit(x, np.array([r["y"] for r in sample]), how)
+    sample = measured.filter(~F.col("held_out")).select("id", "half", "features").join(drawn, "id").collect()
+    sample.sort(key=lambda r: (r["id"], r["y"], r["features"]))
+    x = np.array([r["features"] for r in sample], float).reshape(-1, len(FEATURES) + 1)
+    # Texts that words were learnt from are judged by the words of the other half.
+    wording = np.where([r["half"] == 0 for r in sample], x[:, -1], x[:, -2])
+    model = fit(np.column_stack([x[:, :-2], wording]), np.array([r["y"] for r in sample]), how)
 
     @F.pandas_udf("double")
-    def score(features: pd.Series) -> pd.Series:
-        return pd.Series(model.score(np.stack(features.to_numpy()).astype(float)) if len(features) else [], dtype=float)
+    def score(measures: pd.Series) -> pd.Series:
+        if not len(measures):
+            return pd.Series([], dtype=float)
+        x = np.stack(measures.to_numpy()).astype(float)
+        return pd.Series(model.score(np.column_stack([x[:, :-2], x[:, -2:].mean(1)])))
 
     return measured.select(F.col("id").alias(id_col), "held_out", score("features").alias("score"), *(["document"] if whole else [])).withColumn(
         "predicted", (F.col("score") >= 0.5).cast("int")

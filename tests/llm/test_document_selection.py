@@ -9,7 +9,7 @@ import numpy as np
 import pytest
 from made_documents import empty_table, odd_documents, odd_table, prose
 
-from mergeline.llm.additive_quality import Boosting, fit, score_quality
+from mergeline.llm.additive_quality import Boosting, fit, score_quality, word_weights
 from mergeline.llm.host_rules import MEASURES, apply_quality_rules, prior_strength
 from mergeline.llm.source_mix import MixPlan, mix_sources
 
@@ -91,6 +91,25 @@ def test_quality_scores_on_held_out_documents(spark):
     assert {(r.doc_id, r.score) for r in score_quality(docs, fewer).collect()} == {(r.doc_id, r.score) for r in scored}
 
 
+def test_quality_is_learnt_from_wording(spark):
+    """Texts of one shape; good ones use a few words that bad ones never do, and the reverse."""
+    telling = {1: ["theorem", "harvest", "violin"], 0: ["jackpot", "casino", "bonus"]}
+    quality = {i: i // 3 % 2 for i in range(900)}
+    texts = {i: " ".join(w[:5] + "." if k % 9 == 8 else w for k, w in enumerate((prose(i, 40).lower().replace(".", "") + " " + telling[quality[i]][i % 3]).split())) for i in range(900)}
+    docs = spark.createDataFrame(list(texts.items()), "doc_id long, text string")
+    labels = spark.createDataFrame(list(quality.items()), "doc_id long, quality int")
+    new = [r for r in score_quality(docs, labels).collect() if r.held_out]
+    assert len(new) > 200
+    assert sum(r.predicted == quality[r.doc_id] for r in new) > 0.95 * len(new)
+
+
+def test_word_weights_match_their_definition():
+    weights = word_weights(np.array([0, 30, 0, 3]), np.array([0, 0, 10, 1]), 30, 10)
+    assert weights[0] == pytest.approx(0) and weights[3] == pytest.approx(0)
+    assert weights[1] == pytest.approx(np.log((31.5 / 30) / (0.5 / 10))) and weights[2] < -2
+    assert not word_weights(np.ones(4), np.zeros(4), 5, 0).any()
+
+
 def test_quality_without_labels_or_documents(spark):
     none = spark.createDataFrame([], "doc_id long, quality int")
     assert {r.score for r in score_quality(odd_table(spark), none).collect()} == {0.5}
