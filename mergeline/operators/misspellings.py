@@ -1,9 +1,14 @@
 """Persons registered twice with a slip of the pen in a name or birth date.
 
-No column has to be equal, so persons are found through an index of what is left of
-their spelling when letters are left out: two spellings that differ by at most two
-edits have a common remainder after at most two deletions on each side. This holds for
-their first characters too, so long names need no more entries than short ones.
+No column has to be equal, so persons are found through an index of what two spellings
+that are at most two edits apart must share. The edits fall into one of three cases:
+
+* One name is equal and the birth dates differ in one digit at most.
+* The birth dates are equal and the birth names are at most one edit apart.
+* Both names are equal and the birth dates are two edits apart.
+
+Texts that are one or two edits apart are equal once as many characters are left out
+of each, so what is left of them is indexed.
 """
 
 from __future__ import annotations
@@ -12,8 +17,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 MAX_EDITS = 2
-#: Characters of a spelling that are indexed: the birth date's digits and most of the names.
-INDEXED = 20
 _SPELLING = ("birth_name", "first_given", "birth_day")
 
 
@@ -21,19 +24,34 @@ def _without(text: Column, i: Column) -> Column:
     return F.concat(F.substring(text, F.lit(1), i - 1), F.substring(text, i + 1, F.length(text)))
 
 
-def remainders(text: Column) -> Column:
-    """``text`` and what is left of it without any one or two of its characters, hashed.
+def without_one(text: Column) -> Column:
+    """What is left of ``text`` without any one of its characters."""
+    return F.transform(F.sequence(F.lit(1), F.greatest(F.length(text), F.lit(1))), lambda i: _without(text, i))
 
-    ``text`` has at least two characters.
-    """
-    last = F.length(text)
-    once = F.transform(F.sequence(F.lit(1), last), lambda i: F.xxhash64(_without(text, i)))
+
+def without_two(text: Column) -> Column:
+    """What is left of ``text``, of two characters or more, without any two of them."""
     # The second character to go comes after the first, whose place it has then taken.
-    twice = F.transform(
-        F.sequence(F.lit(1), last - 1),
-        lambda i: F.transform(F.sequence(i, last - 1), lambda j: F.xxhash64(_without(_without(text, i), j))),
-    )
-    return F.array_distinct(F.concat(F.array(F.xxhash64(text)), once, F.flatten(twice)))
+    last = F.length(text) - 1
+    return F.flatten(F.transform(F.sequence(F.lit(1), last), lambda i: F.transform(F.sequence(i, last), lambda j: _without(_without(text, i), j))))
+
+
+def index_keys() -> Column:
+    """Hashes of which persons at most two edits apart have one in common."""
+    name, given, day = F.col("birth_name"), F.col("first_given"), F.translate("birth_day", "-", "")
+    keys = [
+        F.transform(without_one(day), lambda d: F.xxhash64(F.lit("birth name"), name, d)),
+        F.transform(without_one(day), lambda d: F.xxhash64(F.lit("given name"), given, d)),
+        F.transform(F.concat(F.array(name), without_one(name)), lambda n: F.xxhash64(F.lit("birth date"), day, n)),
+        F.transform(without_two(day), lambda d: F.xxhash64(F.lit("names"), name, given, d)),
+    ]
+    return F.array_distinct(F.concat(*keys))
+
+
+def letters(text: Column) -> Column:
+    """The characters that ``text`` has, as a set of 64 bits. An edit changes two at most."""
+    bits = F.transform(F.split(text, ""), lambda c: F.call_function("shiftleft", F.lit(1).cast("bigint"), F.pmod(F.xxhash64(c), F.lit(64)).cast("int")))
+    return F.aggregate(bits, F.lit(0).cast("bigint"), lambda seen, bit: seen.bitwiseOR(bit))
 
 
 def misspelt_persons(persons: DataFrame) -> DataFrame:
@@ -47,10 +65,11 @@ def misspelt_persons(persons: DataFrame) -> DataFrame:
         "master_id", "birth_name", F.get("given_names", 0).alias("first_given"), F.date_format("birth_date", "yyyy-MM-dd").alias("birth_day")
     ).dropna()
     spellings = spelt.groupBy(*_SPELLING).agg(F.min("master_id").alias("spelling"))
-    text = F.concat(F.translate("birth_day", "-", ""), "birth_name", "first_given")
-    index = spellings.withColumn("start", F.substring(text, 1, INDEXED)).select("spelling", F.explode(remainders(F.col("start"))).alias("key"))
+    index = spellings.select("spelling", letters(F.concat("birth_name", "first_given")).alias("letters"), F.explode(index_keys()).alias("key"))
     side = lambda df, name: df.select(*[F.col(c).alias(c if c == "key" else f"{name}_{c}") for c in df.columns])
-    met = side(index, "left").join(side(index, "right"), "key").filter("left_spelling < right_spelling")
+    # The index has dozens of rows for every person, which the planner does not foresee: it must not be broadcast.
+    met = side(index, "left").hint("merge").join(side(index, "right"), "key").filter("left_spelling < right_spelling")
+    met = met.filter(F.bit_count(F.col("left_letters").bitwiseXOR(F.col("right_letters"))) <= 2 * MAX_EDITS)
     met = met.select("left_spelling", "right_spelling").distinct()
 
     compared = met.join(side(spellings, "left"), "left_spelling").join(side(spellings, "right"), "right_spelling")

@@ -62,6 +62,13 @@ def test_misspelt_persons_equal_comparing_all(spark):
     assert Counter(map(tuple, misspelt_persons(spark.createDataFrame(rows, PERSON)).collect())) == expected
 
 
+def test_misspelling_index_is_never_broadcast(spark, capsys):
+    """However small the persons look, their index may not fit into memory."""
+    persons = spark.createDataFrame([("1", "DOE", ["Al"], dt.date(1950, 1, 1), "male")], PERSON)
+    misspelt_persons(persons).explain()
+    assert "SortMergeJoin [key#" in capsys.readouterr().out
+
+
 STAY = "master_id string, line string, postal_code string, city string, start_date date, end_date date"
 
 
