@@ -94,3 +94,9 @@ def test_match_scores_rank_held_out_reviews(spark, sf001):
     assert held.count() == reviews.filter(matching.is_holdout("review_id")).count()
     auc = BinaryClassificationEvaluator(rawPredictionCol="score", labelCol="label").evaluate(held)
     assert auc >= 0.95
+
+
+def test_match_scores_need_no_model_in_tasks(spark, sf0001, capsys):
+    """Scores are plain arithmetic on the features, so no fitted model is sent to tasks."""
+    catalog.match_scores(spark, sf0001).explain()
+    assert "UDF" not in capsys.readouterr().out
