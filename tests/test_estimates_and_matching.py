@@ -100,3 +100,9 @@ def test_match_scores_need_no_model_in_tasks(spark, sf0001, capsys):
     """Scores are plain arithmetic on the features, so no fitted model is sent to tasks."""
     catalog.match_scores(spark, sf0001).explain()
     assert "UDF" not in capsys.readouterr().out
+
+
+def test_match_scores_compare_every_pair_once(spark, sf0001):
+    """What is scored is read from the written features, not compared again."""
+    files = catalog.match_scores(spark, sf0001).inputFiles()
+    assert files and all("/pair-features-" in f for f in files)
