@@ -299,7 +299,7 @@ class Registry:
             self.persons_with_children, as_of=s.as_of, system=s.identifier_system, url=s.optout_url
         )
 
-    def publish(self, output: str, *, num_files: int | None = None) -> int:
+    def publish(self, output: str, *, num_files: int | None = None, compression: str | None = None) -> int:
         """Write the documents as NDJSON at ``output``, replacing it
         atomically. Returns the number of documents, observed during the
         write itself rather than by a second pass.
@@ -308,7 +308,7 @@ class Registry:
         names the rules and the earlier output stays."""
         observed = Observation("published")
         docs = self.documents.observe(observed, F.count(F.lit(1)).alias("documents"))
-        publish_lines(docs, output, "patient_fhir", num_files=num_files, check=require_valid_documents)
+        publish_lines(docs, output, "patient_fhir", num_files=num_files, check=require_valid_documents, compression=compression)
         return int(observed.get["documents"])
 
     def stage_counts(self, documents: int | None = None) -> DataFrame:
@@ -364,14 +364,16 @@ def run_registry(
     paths: ExtractPaths,
     output: str,
     settings: RegistrySettings | None = None,
+    compression: str | None = None,
 ) -> list[tuple[str, int]]:
     """The registry job: read the extracts, cleanse, resolve and merge,
     build histories, publish one document per person at ``output``.
 
     The previous content of ``output`` is replaced atomically; a run stopped
     part-way leaves it untouched, and running again publishes a complete
-    set. Returns the stage counts ``[(stage, n_rows), ...]``.
+    set. ``compression`` names a codec for the published files. Returns the stage
+    counts ``[(stage, n_rows), ...]``.
     """
     registry = Registry(read_extracts(spark, paths), settings)
-    documents = registry.publish(output)
+    documents = registry.publish(output, compression=compression)
     return [(r["stage"], r["n_rows"]) for r in registry.stage_counts(documents).collect()]

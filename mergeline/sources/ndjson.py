@@ -27,6 +27,7 @@ def publish_lines(
     *,
     num_files: int | None = None,
     check: Callable[[DataFrame], None] | None = None,
+    compression: str | None = None,
 ) -> str:
     """Write one string column as text lines and publish it at ``output``.
 
@@ -34,7 +35,8 @@ def publish_lines(
     for a fixed number of part files (a shuffle-free ``coalesce``); by default
     every task writes its own file, which keeps the write parallel. ``check`` gets
     the written lines before they are published; if it raises an error, the earlier
-    output stays in place.
+    output stays in place. ``compression`` names a codec for the files, such as
+    ``gzip``; :func:`read_lines` reads them like plain ones.
     """
     spark = df.sparkSession
     output = output.rstrip("/")
@@ -45,7 +47,7 @@ def publish_lines(
     lines = lines.filter(F.col("value").isNotNull())
     if num_files is not None:
         lines = lines.coalesce(num_files)
-    lines.write.mode("errorifexists").text(staging)
+    lines.write.mode("errorifexists").text(staging, compression=compression)
     if check is not None:
         check(read_lines(spark, staging))
     swap_into_place(spark, staging, output, token)

@@ -268,3 +268,12 @@ def test_daily_arrivals_stream_counts_every_row(spark, sf0001, scratch):
         for r in df.groupBy(F.to_date("received_at").alias("day")).count().collect():
             expected[(label, r.day, r["count"])] += 1
     assert got == expected
+
+
+def test_compressed_lines_read_like_plain_ones(spark, scratch):
+    df = spark.createDataFrame([(f"line {i} é",) for i in range(50)], "patient_fhir string")
+    for _ in range(2):
+        publish_lines(df, f"{scratch}/lines", compression="gzip")
+    names = [n for n in os.listdir(f"{scratch}/lines") if n.startswith("part-")]
+    assert names and all(n.endswith(".gz") for n in names)
+    assert sorted(r.value for r in read_lines(spark, f"{scratch}/lines").collect()) == sorted(r.patient_fhir for r in df.collect())
