@@ -11,6 +11,8 @@ from pyspark.sql import functions as F
 from mergeline.operators import history
 from mergeline.operators.ranking import asc_nulls_last, first_per_group, number_rows
 from mergeline.plans import catalog
+from mergeline.plans.registry import Registry
+from mergeline.sources.tables import Feeds
 
 
 def skewed(spark):
@@ -91,3 +93,10 @@ def test_consent_history_of_hot_masters(spark):
     assert Counter(split.collect()) == Counter(usual.collect())
     in_force = {r.master_id: r.position for r in split.filter("in_force").collect()}
     assert in_force == Counter(r[0] for r in rows)
+
+
+def test_an_id_with_half_a_million_rows_is_spread(spark):
+    """One task would need over a gigabyte of memory for the rows of a larger placeholder id."""
+    rows = spark.range(600_000).select(F.when(F.col("id") < 550_000, " 999999999").otherwise(F.col("id").cast("string")).alias("record_id"))
+    registry = Registry(Feeds(rows, rows, rows, rows))
+    assert [r.record_id for r in registry._hot_ids_of("addresses").collect()] == ["999999999"]
