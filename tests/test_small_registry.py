@@ -239,6 +239,18 @@ def test_research_extract_hides_small_groups(spark):
     assert {tuple(r) for r in extract.collect()} == {(name(i), 1980, "male", "75" if i < 6 else None) for i in range(12)}
 
 
+def test_large_feeds_take_more_tasks(registry, monkeypatch):
+    from mergeline.operators import ranking
+
+    stages = ("residences",)
+    monkeypatch.setattr(ranking, "TASK_ROWS", 1)
+    dealt = Registry(registry.feeds, registry.settings)
+    for stage in stages:
+        found = getattr(dealt, stage)
+        assert found.rdd.getNumPartitions() == len(ADDRESSES), stage
+        assert rows(found, *found.columns) == rows(getattr(registry, stage), *found.columns), stage
+
+
 def test_person_history(spark, registry, scratch):
     from mergeline.plans.incremental import person_history
 
