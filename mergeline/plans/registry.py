@@ -196,24 +196,24 @@ class Registry:
     @cached_property
     def addresses_resolved(self) -> DataFrame:
         resolved = identity.resolve_master_id(
-            self.addresses_clean, self.edges, hot_ids=self._hot_ids_of("addresses")
+            self.addresses_clean, self.edges, hot_ids=self._hot_ids_of("addresses"), tasks=self._tasks_of("addresses")
         )
         return resolved.select("record_id", "master_id", *[c for c in cleanse.CLEAN_ADDRESS_COLUMNS if c != "record_id"])
 
     @cached_property
     def addresses_kept(self) -> DataFrame:
         """Address rows after merging duplicate open periods, all masters."""
-        return history.dedup_open_periods(self.addresses_resolved)
+        return history.dedup_open_periods(self.addresses_resolved, tasks=self._tasks_of("addresses"))
 
     @cached_property
     def open_periods_merged(self) -> DataFrame:
         """Address rows with one open row per place, ranking open rows only."""
-        return history.open_period_merge(self.addresses_resolved)
+        return history.open_period_merge(self.addresses_resolved, tasks=self._tasks_of("addresses"))
 
     @cached_property
     def addresses_labelled(self) -> DataFrame:
         return history.label_current(
-            self.addresses_kept, hot_group_rows=None, hot_masters=self.hot_address_masters
+            self.addresses_kept, hot_group_rows=None, hot_masters=self.hot_address_masters, tasks=self._tasks_of("addresses")
         )
 
     @cached_property
