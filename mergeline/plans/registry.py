@@ -178,7 +178,9 @@ class Registry:
     @cached_property
     def persons(self) -> DataFrame:
         """Merged persons: survivor identity plus ``known_ids``."""
-        return identity.merge_records(self.patient_rows_resolved)
+        # Dealt out like the address rows, so that documents are put together where both lie.
+        tasks = self._tasks_of("addresses") if self._hot_ids_of("patients") is None else None
+        return identity.merge_records(deal_out(self.patient_rows_resolved, tasks, "master_id"))
 
     @cached_property
     def person_ids(self) -> DataFrame:
@@ -229,7 +231,7 @@ class Registry:
         """Kept address rows of persons only; other masters never reach the
         per-person steps."""
         rows = keep_rows_of(
-            self.addresses_resolved, self.person_ids, hot_keys=self.hot_address_masters
+            self.addresses_resolved, self.person_ids, hot_keys=self.hot_address_masters, tasks=self._tasks_of("addresses")
         )
         return history.dedup_open_periods(rows)
 

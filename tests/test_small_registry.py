@@ -242,7 +242,7 @@ def test_research_extract_hides_small_groups(spark):
 def test_large_feeds_take_more_tasks(registry, monkeypatch):
     from mergeline.operators import ranking
 
-    stages = ("residences", "addresses_kept", "open_periods_merged", "addresses_labelled")
+    stages = ("persons", "residences", "addresses_kept", "open_periods_merged", "addresses_labelled", "person_addresses", "documents")
     monkeypatch.setattr(ranking, "TASK_ROWS", 1)
     dealt = Registry(registry.feeds, registry.settings)
     for stage in stages:
