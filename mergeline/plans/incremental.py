@@ -10,7 +10,9 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
+from mergeline.operators.ranking import deal_out, tasks_for
 from mergeline.plans.registry import Registry, RegistrySettings
+from mergeline.plans.versions import document_versions
 from mergeline.sources.changelog import ChangelogTable
 from mergeline.sources.tables import Feeds
 
@@ -61,17 +63,20 @@ def person_history(
 ) -> DataFrame:
     """Every version of every person's document over ascending load cutoffs.
 
-    The document table at ``table_path`` is brought up to each cutoff in turn and
-    keeps what changed. ``cutoff`` is the one that brought a version, ``replaced_at``
+    The document table at ``table_path`` gets a version for each cutoff, which holds
+    what changed since the one before. ``cutoff`` is the one that brought a version, ``replaced_at``
     the one at which it changed or vanished (null while it is published).
     """
     table = document_table(table_path)
     cutoffs = yearly_cutoffs(feeds) if cutoffs is None else list(cutoffs)
-    for version, cutoff in enumerate(cutoffs, 1):
-        table.commit(spark, documents_at(feeds, cutoff, settings), version)
+    if cutoffs:
+        changes = document_versions(feeds, cutoffs, settings)
+        table.write_versions(changes.withColumn("deleted", F.col("patient_fhir").isNull()), range(1, len(cutoffs) + 1))
     times = F.array(*[F.lit(c).cast("timestamp_ntz") for c in cutoffs]) if cutoffs else F.array().cast("array<timestamp_ntz>")
     later = F.lead("version").over(Window.partitionBy("master_id").orderBy("version"))
-    return table.versions(spark).withColumn("_next", later).filter(~F.col("deleted")).select(
+    versions = table.versions(spark)
+    versions = deal_out(versions, tasks_for(spark, versions.count()), "master_id")
+    return versions.withColumn("_next", later).filter(~F.col("deleted")).select(
         "master_id", F.get(times, F.col("version").cast("int") - 1).alias("cutoff"),
         F.get(times, F.col("_next").cast("int") - 1).alias("replaced_at"), "patient_fhir",
     )

@@ -6,10 +6,12 @@ All persons, ids and addresses are made up for the test.
 from __future__ import annotations
 
 import dataclasses
+import functools
 import json
 from datetime import date, datetime
 
 import pytest
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from mergeline import Feeds, Registry, RegistrySettings
@@ -263,6 +265,42 @@ def test_person_history(spark, registry, scratch):
     assert got == [("100", end(2024), None), ("200", end(2024), None), ("300", end(2022), end(2024)), ("300", end(2024), None), ("400", end(2024), None)]
 
 
+def landed_over_years(registry):
+    """The small registry with its rows landed in different years."""
+    year = lambda df: F.pmod(F.hash(*[c for c in df.columns if c != "received_at"]), F.lit(5)) + 2019
+    return Feeds(*(df.withColumn("received_at", F.make_timestamp_ntz(year(df), *[F.lit(n) for n in (5, 5, 0, 0, 0)]))
+                   for df in registry.feeds.as_dict().values()))
+
+
+@pytest.mark.parametrize("changed", [{}, {"hot_group_rows": 1}, {"follow_chains": True}])
+def test_versions_in_force_are_the_documents_of_each_cutoff(spark, registry, changed):
+    from mergeline.plans.incremental import documents_at
+    from mergeline.plans.versions import document_versions
+
+    settings = dataclasses.replace(registry.settings, **changed)
+    feeds = landed_over_years(registry)
+    cutoffs = [datetime(year, 12, 31) for year in (2020, 2023)]
+    versions = sorted(document_versions(feeds, cutoffs, settings).collect(), key=lambda r: r.version)
+    in_force = {}
+    for version, cutoff in enumerate(cutoffs, 1):
+        in_force |= {r.master_id: r.patient_fhir for r in versions if r.version == version}
+        assert {k: v for k, v in in_force.items() if v} == dict(map(tuple, documents_at(feeds, cutoff, settings).collect()))
+
+
+def test_person_history_is_built_in_one_pass(spark, registry, scratch):
+    from mergeline.plans.incremental import person_history
+
+    one = registry.feeds.patients.filter("record_id = '300'")
+    renamed = [one.withColumn("birth_name", F.lit(f"a{2030 - y}")).withColumn("received_at", F.lit(f"{y}-01-01").cast("timestamp_ntz")) for y in range(2014, 2020)]
+    feeds = dataclasses.replace(registry.feeds, patients=functools.reduce(DataFrame.unionByName, renamed))
+    jobs = {}
+    for n in (2, 6):
+        spark.sparkContext.setJobGroup(f"{scratch}-{n}", "history")
+        assert person_history(spark, feeds, f"{scratch}/{n}", registry.settings, [datetime(2014 + i, 12, 31) for i in range(n)]).count() == n
+        jobs[n] = len(spark.sparkContext.statusTracker().getJobIdsForGroup(f"{scratch}-{n}"))
+    assert jobs[6] < 2 * jobs[2]
+
+
 def test_valid_documents(spark):
     from mergeline.operators.fhir import valid_documents
 
