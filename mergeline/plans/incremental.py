@@ -10,9 +10,10 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
-from mergeline.operators.ranking import deal_out, tasks_for
+from mergeline.operators.ranking import deal_out, first_per_group, tasks_for
 from mergeline.plans.registry import Registry, RegistrySettings
 from mergeline.plans.versions import document_versions
+from mergeline.session import write_and_reread
 from mergeline.sources.changelog import ChangelogTable
 from mergeline.sources.tables import Feeds
 
@@ -82,6 +83,19 @@ def person_history(
     )
 
 
+def documents_around(feeds: Feeds, before: datetime | str, after: datetime | str, settings: RegistrySettings) -> tuple[DataFrame, DataFrame]:
+    """The documents at two ascending load cutoffs, built in one pass and dealt out
+    alike, so that they are compared where both lie."""
+    versions = write_and_reread(document_versions(feeds, [before, after], settings), "document-versions")
+    dealt = deal_out(versions, tasks_for(versions.sparkSession, versions.count()), "master_id")
+
+    def at(version: int) -> DataFrame:
+        latest = first_per_group(dealt.filter(F.col("version") <= version), ["master_id"], [-F.col("version")], ["patient_fhir"])
+        return latest.filter(F.col("patient_fhir").isNotNull())
+
+    return at(1), at(2)
+
+
 def changed_documents(before: DataFrame, after: DataFrame) -> DataFrame:
     """Persons whose document was ``added``, ``removed`` or ``changed``
     between two document sets; ``patient_fhir`` is the later document.

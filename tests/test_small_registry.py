@@ -301,6 +301,17 @@ def test_person_history_is_built_in_one_pass(spark, registry, scratch):
     assert jobs[6] < 2 * jobs[2]
 
 
+def test_documents_of_two_cutoffs_are_compared_where_they_lie(spark, registry, monkeypatch):
+    from mergeline.plans import incremental
+
+    monkeypatch.setattr(incremental, "tasks_for", lambda spark, rows: 7)
+    feeds, first, second = landed_over_years(registry), datetime(2020, 12, 31), datetime(2023, 12, 31)
+    changes = incremental.changed_documents(*incremental.documents_around(feeds, first, second, registry.settings))
+    assert changes.rdd.getNumPartitions() == 7
+    old, new = (dict(map(tuple, incremental.documents_at(feeds, c, registry.settings).collect())) for c in (first, second))
+    assert {r.master_id: r.patient_fhir for r in changes.collect()} == {k: new.get(k) for k in old | new if old.get(k) != new.get(k)}
+
+
 def test_valid_documents(spark):
     from mergeline.operators.fhir import valid_documents
 
