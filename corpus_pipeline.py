@@ -14,9 +14,20 @@ from mergeline.llm.source_mix import mix_sources
 from mergeline.session import passing_tables, write_and_reread
 from mergeline.sources.tables import table_path
 
+#: Texts and their shingles are long, so fewer rows than usual go to a Python worker at a time.
+BATCH_ROWS = 1_000
+
+
+def send_small_batches(spark: SparkSession) -> None:
+    """Bound the memory that batches take on both sides; a smaller setting of the session stays."""
+    key = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    if not 0 < int(spark.conf.get(key)) <= BATCH_ROWS:
+        spark.conf.set(key, str(BATCH_ROWS))
+
 
 def good_documents(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
     """Documents that the quality classifier accepts."""
+    send_small_batches(spark)
     labels = spark.read.parquet(table_path(base_dir, "labels"))
     return score_quality(docs, labels, whole=True).filter("predicted = 1").select("document.*")
 
@@ -32,6 +43,7 @@ def distinct_documents(spark: SparkSession, docs: DataFrame, base_dir: str) -> D
     Documents are told apart by id and text together, so different texts under one id,
     or without an id, are judged each for itself.
     """
+    send_small_batches(spark)
     keyed = docs.withColumn("_key", F.xxhash64("doc_id", "text"))
     groups = join_near_duplicates(keyed, ShingleMatch(width=5, percent=80, bands=32), id_col="_key")
     first = groups.filter("_key = component_id").select("_key").distinct()
@@ -47,6 +59,7 @@ def mixed_documents(spark: SparkSession, docs: DataFrame, base_dir: str) -> Data
 
 def training_sequences(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
     """The place of every token in the training sequences."""
+    send_small_batches(spark)
     return pack_documents(docs, tokenizer_file())
 
 

@@ -3,7 +3,7 @@
 Byte-level byte-pair encodings never join characters across a single space that
 stands between two visible characters: the space opens the next word. A text can
 therefore be cut at such spaces, and what was once worked out for a piece (its
-token count, its token ids) can be reused wherever the piece returns.
+token count) can be reused wherever the piece returns.
 """
 
 from __future__ import annotations

@@ -9,17 +9,17 @@ import numpy as np
 import tiktoken
 
 from mergeline.llm.byte_level import WORD_PATTERN, byte_level_merges, byte_symbols
-from mergeline.llm.pieces import PieceMemo
 
 #: Ids travel as little-endian unsigned 32-bit numbers.
 ID_TYPE = np.dtype("<u4")
 
 
 class IdEncoder:
-    """Encodes texts as the ``tokenizers`` library does, each new piece once.
+    """Encodes texts as the ``tokenizers`` library does.
 
-    The merges run in ``tiktoken``, which takes a fraction of the time for short
-    pieces; its ranks are then translated into the description's ids.
+    The merges run in ``tiktoken``, which takes a fraction of the time; its ranks are
+    then translated into the description's ids. Nothing of a text is remembered, so a
+    worker's memory does not grow with the texts it has seen.
     """
 
     def __init__(self, description: str):
@@ -31,20 +31,16 @@ class IdEncoder:
         self.merger = tiktoken.Encoding("merges", pat_str=WORD_PATTERN, mergeable_ranks=ranks, special_tokens={})
         self.id_of_rank = [parsed["model"]["vocab"][token] for token in tokens]
         self.added = {t["content"]: np.array([t["id"]], ID_TYPE).tobytes() for t in parsed["added_tokens"]}
-        self.pieces = PieceMemo(self.encode_plain)
 
-    def encode_plain(self, text: str) -> bytes:
-        """Ids of a text in which an added token's string is that token."""
+    def encode(self, text: str) -> bytes:
+        """The ids of a whole text, without added begin or end tokens. The string of an
+        added token is that token."""
         for token, its_id in self.added.items():
             if token in text:
-                return its_id.join(map(self.encode_plain, text.split(token)))
+                return its_id.join(map(self.encode, text.split(token)))
         ids = map(self.id_of_rank.__getitem__, self.merger.encode_ordinary(text))
         return np.fromiter(ids, ID_TYPE).tobytes()
 
-    def encode(self, text: str) -> bytes:
-        """The ids of a whole text, without added begin or end tokens."""
-        return b"".join(self.pieces.of_text(text))
-
 
 @functools.lru_cache(maxsize=1)
 def id_encoder(description: str) -> IdEncoder:

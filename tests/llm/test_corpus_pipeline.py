@@ -60,3 +60,15 @@ def test_the_whole_way(spark, corpus):
     assert (used["sum(length)"] <= 2048).all()
     ids = {r.doc_id for r in packed.select("doc_id").distinct().collect()}
     assert ids <= {*GOOD, 2002, 2003} and len(ids) > 50
+
+
+@pytest.mark.parametrize(("before", "after"), [("10000", "1000"), ("0", "1000"), ("20", "20")])
+def test_python_workers_get_few_texts_at_a_time(spark, before, after):
+    key = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    earlier = spark.conf.get(key)
+    try:
+        spark.conf.set(key, before)
+        pipeline.send_small_batches(spark)
+        assert spark.conf.get(key) == after
+    finally:
+        spark.conf.set(key, earlier)

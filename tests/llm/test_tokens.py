@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import tracemalloc
 import zlib
 from collections import Counter, defaultdict
 
@@ -47,6 +48,18 @@ def test_any_text_is_counted_and_encoded_as_the_library_does(library, both, text
     assert np.frombuffer(encoder.encode(text), "<u4").tolist() == expected
 
 
+def test_encoding_keeps_nothing_of_the_texts(both):
+    encoder = both[1]
+    tracemalloc.start()
+    try:
+        for i in range(5_000):
+            encoder.encode(f"lot {i}a {i}b {i}c")
+        kept, _ = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert kept < 100_000
+
+
 def test_counts_of_odd_rows(spark, library, tokenizer_file):
     got = Counter(map(tuple, count_tokens(odd_table(spark), tokenizer_file, limit=100).collect()))
     expected = Counter()
