@@ -153,3 +153,9 @@ STREETS = [
 @pytest.mark.parametrize("raw,expected", STREETS)
 def test_expand_street(spark, raw, expected):
     assert one_column(spark, [raw], expand_street) == [expected]
+
+
+def test_a_street_line_is_title_cased_once_per_row(spark):
+    lines = spark.createDataFrame([("12 bd x",)], "line string")
+    plan = lines.select(expand_street("line").alias("line"))._jdf.queryExecution().analyzed().toString()
+    assert plan.count("initcap(") == 1
