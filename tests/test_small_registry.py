@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from mergeline import Feeds, Registry, RegistrySettings
+from mergeline.operators.identity import merge_records
 
 LANDED = datetime(2024, 6, 1)
 
@@ -334,3 +335,20 @@ def test_valid_documents(spark):
     assert {k: (r.outcome, r.reason) for k, r in got.items()} == expected
     assert json.loads(got["blank"].patient_fhir) == {"id": "blank", "name": [{"use": "official", "given": ["Ana"]}]}
     assert all(json.loads(got[k].patient_fhir) == json.loads(documents[k]) for k in documents if k != "blank")
+
+
+def _aggregate_of(df) -> str:
+    """The plan's lines that group rows."""
+    df.sparkSession.conf.set("spark.sql.debug.maxToStringFields", "1000")
+    try:
+        plan = df._jdf.queryExecution().analyzed().toString()
+    finally:
+        df.sparkSession.conf.unset("spark.sql.debug.maxToStringFields")
+    return "".join(line for line in plan.splitlines() if "Aggregate [" in line)
+
+
+def test_merging_carries_identity_columns_once(spark):
+    rows = spark.createDataFrame([], "master_id string, record_id string, birth_name string, usual_name string, given_names array<string>, "
+                                     "birth_date date, gender string, death_date date, valid_until date")
+    # Once for its null flag and once for its value.
+    assert _aggregate_of(merge_records(rows)).count("birth_name#") == 2
