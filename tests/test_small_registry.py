@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from mergeline import Feeds, Registry, RegistrySettings
+from mergeline.operators.history import nest_kept
 from mergeline.operators.identity import merge_records
 
 LANDED = datetime(2024, 6, 1)
@@ -352,3 +353,9 @@ def test_merging_carries_identity_columns_once(spark):
                                      "birth_date date, gender string, death_date date, valid_until date")
     # Once for its null flag and once for its value.
     assert _aggregate_of(merge_records(rows)).count("birth_name#") == 2
+
+
+def test_nesting_carries_address_columns_once(spark):
+    rows = spark.createDataFrame([], "master_id string, record_id string, line string, postal_code string, city string, country string, "
+                                     "start_date date, end_date date")
+    assert _aggregate_of(nest_kept(rows)).count("city#") == 2
